@@ -183,8 +183,8 @@ WHERE f.catalog_price IS NOT NULL AND s.price <> f.catalog_price
 
 _REQUESTS_SQL = """
 req AS (
-  SELECT request_id, arg_min(body, received_at) AS body, arg_min(entity, received_at) AS entity
-  FROM requests GROUP BY request_id),
+  SELECT request_id, entity, arg_min(body, received_at) AS body
+  FROM requests GROUP BY request_id, entity),
 ok AS (SELECT request_id, entity, body FROM req WHERE json_valid(body) AND json_type(body) = 'OBJECT')"""
 
 SEARCH_CATALOG_SQL = "WITH " + _ITEMS_SQL + "," + _REQUESTS_SQL + """,
