@@ -11,7 +11,7 @@ from clinicforge.functions.text import strip
 def parse_date(col: Column) -> Column:
     """A real year-month-day date (unpadded month and day allowed), else NULL."""
     s = strip(col)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, "yyyy-M-d"))
 
 
 _HM = r"^([0-9]{1,2}):([0-9]{1,2})$"

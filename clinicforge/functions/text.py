@@ -35,9 +35,10 @@ def empty_to_null(col: Column) -> Column:
 
 
 def phone_ok(col: Column) -> Column:
-    """Blank, or ASCII digits once spaces and leading ``+`` signs are removed."""
-    compact = F.regexp_replace(F.regexp_replace(F.coalesce(col, F.lit("")), " ", ""), r"^\++", "")
-    return (compact == "") | compact.rlike("^[0-9]+$")
+    """Blank, or ASCII digits once spaces and leading ``+`` signs are removed (a lone ``+`` is not)."""
+    raw = F.coalesce(col, F.lit(""))
+    compact = F.regexp_replace(F.regexp_replace(raw, " ", ""), r"^\++", "")
+    return (strip(raw) == "") | compact.rlike("^[0-9]+$")
 
 
 def fold_ascii(col: Column) -> Column:
