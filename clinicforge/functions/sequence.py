@@ -14,57 +14,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keys_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(right[c]) for c in cols], F.lit(True))
-
-
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
                 sums: dict[str, Column] | None = None,
                 maxes: dict[str, Column] | None = None) -> DataFrame:
     """Add inclusive running sums and maxima within ``keys`` in ``order``.
 
     ``chunk`` must never decrease along ``order`` (for example
-    ``floor(request_id / 2**20)`` for rows ordered by request id).
+    ``floor(request_id / 2**20)`` for rows ordered by request id). Chunk
+    totals are taken from the chunk-local running values, so the input is
+    shuffled once and both branches reuse that exchange.
     """
     sums = sums or {}
     maxes = maxes or {}
-    base = df.withColumn("_chunk", chunk)
-    for name, expr in {**sums, **maxes}.items():
-        base = base.withColumn(f"_v_{name}", expr)
+    names = list(sums) + list(maxes)
+    base = df.select("*", chunk.alias("_chunk"),
+                     *[expr.alias(f"_v_{n}") for n, expr in {**sums, **maxes}.items()])
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base
-    for name in sums:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_w))
-    for name in maxes:
-        local = local.withColumn(f"_l_{name}", F.max(f"_v_{name}").over(local_w))
-
-    aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums] + \
-           [F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes]
-    totals = base.groupBy(*keys, "_chunk").agg(*aggs)
+    local = base.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in sums],
+                        *[F.max(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in maxes])
+    totals = local.groupBy(*keys, "_chunk").agg(
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
+        *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes])
     prev_w = (Window.partitionBy(*keys).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
-    prev = totals
-    for name in sums:
-        prev = prev.withColumn(f"_p_{name}", F.coalesce(F.sum(f"_t_{name}").over(prev_w), F.lit(0)))
-    for name in maxes:
-        prev = prev.withColumn(f"_p_{name}", F.max(f"_t_{name}").over(prev_w))
-    prev = prev.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
-                       *[f"_p_{n}" for n in {**sums, **maxes}])
-
+    prev = totals.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
+        *[F.coalesce(F.sum(f"_t_{n}").over(prev_w), F.lit(0)).alias(f"_p_{n}") for n in sums],
+        *[F.max(f"_t_{n}").over(prev_w).alias(f"_p_{n}") for n in maxes])
     cond = reduce(lambda a, b: a & b,
                   [local[k].eqNullSafe(prev[f"_k_{k}"]) for k in keys],
                   local["_chunk"] == prev["_k_chunk"])
     joined = local.join(prev, cond, "inner")
-    for name in sums:
-        joined = joined.withColumn(name, F.col(f"_p_{name}") + F.col(f"_l_{name}"))
-    for name in maxes:
-        joined = joined.withColumn(name, F.greatest(F.col(f"_p_{name}"), F.col(f"_l_{name}")))
-    drop = ["_chunk", "_k_chunk"] + [f"_k_{k}" for k in keys]
-    for name in {**sums, **maxes}:
-        drop += [f"_v_{name}", f"_l_{name}", f"_p_{name}"]
-    return joined.drop(*drop)
+    out = [F.col(c) for c in df.columns]
+    out += [(F.col(f"_p_{n}") + F.col(f"_l_{n}")).alias(n) for n in sums]
+    out += [F.greatest(F.col(f"_p_{n}"), F.col(f"_l_{n}")).alias(n) for n in maxes]
+    return joined.select(*out)
 
 
 def row_positions(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
@@ -88,5 +73,5 @@ def assign_ids(df: DataFrame, order: list[Column], chunk: Column, start_after: C
     ``start_after`` is a one-value column expression such as a scalar
     subquery result joined in; rows keep their other columns.
     """
-    numbered = row_positions(df, [], order, chunk, out="_pos")
-    return numbered.withColumn(out, (start_after + F.col("_pos")).cast("long")).drop("_pos")
+    numbered = row_positions(df, [], order, chunk, out="_row_position")
+    return numbered.withColumn(out, (start_after + F.col("_row_position")).cast("long")).drop("_row_position")

@@ -121,21 +121,23 @@ def find_patients(requests: DataFrame, patients: DataFrame, users: DataFrame) ->
     return joined.where(allowed).select("request_id", "patient_id", "anketa_number", "branch")
 
 
-def session_lifetimes(activity: DataFrame, idle_minutes: int = SESSION_IDLE_MINUTES) -> DataFrame:
-    """Per token: login, last accepted time, accepted count and expiry under the idle rule.
+def activity_buckets(activity: DataFrame, idle_minutes: int = SESSION_IDLE_MINUTES) -> DataFrame:
+    """Per (token, idle-length bucket): first and last time and the number of distinct times.
 
-    Times are first reduced to per-(token, 15-minute bucket) summaries: inside
-    one bucket consecutive times are always less than the idle limit apart,
-    so a session can only end between buckets. The ordered scan then runs over
-    buckets, bounded by the time span, not over raw rows, so a token with a
-    huge share of all activity is still summarised by many tasks.
+    Inside one bucket consecutive times are always less than the idle limit
+    apart, so a session can only end between buckets. Partial aggregation
+    summarises a hot token in every task before the shuffle.
     """
     width = idle_minutes * 60
     bucket = F.floor(F.unix_micros(F.col("at").cast("timestamp")) / F.lit(width * 1_000_000))
-    buckets = (activity.where(F.col("at").isNotNull())
-               .groupBy("token", bucket.alias("bucket"))
-               .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"),
-                    F.count_distinct("at").alias("n")))
+    return (activity.where(F.col("at").isNotNull())
+            .groupBy("token", bucket.alias("bucket"))
+            .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"),
+                 F.count_distinct("at").alias("n")))
+
+
+def lifetimes_from_buckets(buckets: DataFrame, idle_minutes: int = SESSION_IDLE_MINUTES) -> DataFrame:
+    """Apply the idle rule over a token's buckets in time order (bounded by its time span)."""
     w = Window.partitionBy("token").orderBy("bucket")
     gap = F.col("first_at") - F.lag("last_at").over(w)
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(idle_minutes))
@@ -148,6 +150,18 @@ def session_lifetimes(activity: DataFrame, idle_minutes: int = SESSION_IDLE_MINU
             .withColumn("expires_at", F.col("last_at") + limit))
 
 
+def session_lifetimes(activity: DataFrame, idle_minutes: int = SESSION_IDLE_MINUTES) -> DataFrame:
+    """Per token: login, last accepted time, accepted count and expiry under the idle rule.
+
+    The earliest distinct time is the login; later times are accepted while
+    each is less than ``idle_minutes`` after the previous accepted one, and
+    the first longer gap ends the session for good. The ordered scan runs
+    over per-bucket summaries, not raw rows, so a token with a huge share of
+    all activity is still summarised by many tasks.
+    """
+    return lifetimes_from_buckets(activity_buckets(activity, idle_minutes), idle_minutes)
+
+
 SESSION_LIFETIMES_SQL = """
 WITH d AS (SELECT DISTINCT token, "at" AS t FROM activity WHERE "at" IS NOT NULL),
 g AS (SELECT token, t, CASE WHEN t - lag(t) OVER (PARTITION BY token ORDER BY t) >= INTERVAL 15 MINUTE THEN 1 ELSE 0 END AS brk FROM d),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clinicforge.config import (BRANCHES, DELETABLE_TABLES, HOLTER_DURATIONS, NOTE_TYPES, RESULT_NOTE_TYPES,
                                 ROLES, SERVICE_KINDS)
-from clinicforge.functions.dates import hhmm, parse_date, time_minute
+from clinicforge.functions.dates import at_minute, hhmm, parse_date, time_minute
 from clinicforge.functions.hours import is_open
 from clinicforge.functions.sequence import assign_ids, prefix_scan, request_chunk
 from clinicforge.functions.text import is_blank, phone_ok, strip, trailing_number
@@ -47,6 +47,13 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Cut lineage after validation: the judged requests feed several branches
+    (outcomes, numbering, rows, audit), and a reliable checkpoint in the
+    session's checkpoint folder computes them once instead of per branch."""
+    return df.checkpoint(eager=True)
+
+
 def with_submitter(reqs: DataFrame, users: DataFrame) -> DataFrame:
     u = users.select(F.col("id").alias("user_id"), F.col("role").alias("u_role"),
                      F.col("branch").alias("u_branch"), F.col("active").alias("u_active"),
@@ -113,7 +120,7 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
         ("bad_birth_date", ~is_blank(c("birth_date")) & parse_date(c("birth_date")).isNull()),
         ("bad_phone", ~phone_ok(c("phone"))),
     ])
-    judged = reqs.withColumn("reason", pre)
+    judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     valid = judged.where(F.col("reason").isNull())
 
     prefixes = valid.sparkSession.createDataFrame(BRANCHES, "f_branch string, _prefix string")
@@ -142,9 +149,10 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
     # A number is taken when stored already or carried by an earlier request.
     taken_w = Window.partitionBy("_number").orderBy("request_id")
     stored = stored_numbers.select(F.col("f_anketa_number").alias("_number"), F.lit(True).alias("_stored"))
-    v = (v.join(stored, "_number", "left")
-         .withColumn("_first", F.row_number().over(taken_w) == 1)
-         .withColumn("reason", F.when(F.col("_stored").isNotNull() | ~F.col("_first"), F.lit("number_taken"))))
+    v = settle(v.join(stored, "_number", "left")
+               .withColumn("_first", F.row_number().over(taken_w) == 1)
+               .withColumn("reason", F.when(F.col("_stored").isNotNull() | ~F.col("_first"),
+                                            F.lit("number_taken"))))
     accepted = v.where(F.col("reason").isNull())
     numbered = assign_ids(accepted.crossJoin(_max_id(patients)), order, chunk, F.col("_base"), "id")
     new_ids = numbered.select("request_id", F.col("id").alias("_id"), F.col("_number").alias("_acc_number"))
@@ -189,7 +197,9 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
     reqs = reqs.select("*", field_text("appointment_date").alias("f_date"),
                        field_text("appointment_time").alias("f_time"), field_text("branch").alias("f_branch"),
                        field_text("phone").alias("f_phone"), _doctor_list().alias("_doctors"),
-                       field_text("status").alias("f_status"))
+                       field_text("status").alias("f_status"), field_text("anketa_number").alias("f_number"),
+                       field_text("patient_name").alias("f_patient_name"), field_text("passport").alias("f_passport"),
+                       field_text("notes").alias("f_notes"))
     day = parse_date(F.col("f_date"))
     minute = time_minute(F.col("f_time"))
     reqs = reqs.withColumn("_day", day).withColumn("_minute", minute) \
@@ -203,7 +213,7 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
         ("forbidden", ~may_write(F.col("f_branch"))),
         ("closed", ~is_open(F.col("f_branch"), F.col("_day"), F.col("_minute"))),
     ])
-    judged = reqs.withColumn("reason", pre)
+    judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     valid = judged.where(F.col("reason").isNull())
 
     wanted = valid.select("request_id", "_day", "_time", F.explode("_doctors").alias("_doctor"))
@@ -238,11 +248,11 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
                                              F.col("_time").alias("appointment_time"))))
     rows = numbered.select(
         "id", F.col("_day").alias("appointment_date"), F.col("_time").alias("appointment_time"),
-        F.col("f_branch").alias("branch"), "doctor", field_text("anketa_number").alias("anketa_number"),
-        field_text("patient_name").alias("patient_name"), field_text("passport").alias("passport"),
+        F.col("f_branch").alias("branch"), "doctor", F.col("f_number").alias("anketa_number"),
+        F.col("f_patient_name").alias("patient_name"), F.col("f_passport").alias("passport"),
         F.col("f_phone").alias("phone"),
         F.when(is_blank(F.col("f_status")), F.lit("scheduled")).otherwise(F.col("f_status")).alias("status"),
-        field_text("notes").alias("notes"), F.col("received_at").alias("created_at"),
+        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
@@ -268,20 +278,22 @@ def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | No
     reqs = reqs.select("*", field_text("branch").alias("f_branch"),
                        parse_date(field("provided_date")).alias("_day"),
                        time_minute(field("provided_time")).alias("_minute"),
-                       field_text("phone").alias("f_phone"), duration.alias("_duration"))
+                       field_text("phone").alias("f_phone"), duration.alias("_duration"),
+                       present.alias("_present"), is_int.alias("_is_int"),
+                       *[field_text(c).alias(f"f_{c}") for c in ["anketa_number", "patient_name", "provided_status",
+                                                                  "return_status", "actual_return", "notes"]])
     reason = first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("unknown_branch", ~F.col("f_branch").isin(BRANCH_NAMES) | F.col("f_branch").isNull()),
         ("forbidden", ~may_write(F.col("f_branch"))),
         ("bad_date", F.col("_day").isNull()),
         ("bad_time", F.col("_minute").isNull()),
-        ("not_integer", present & ~is_int),
+        ("not_integer", F.col("_present") & ~F.col("_is_int")),
         ("bad_phone", ~phone_ok(F.col("f_phone"))),
         ("bad_duration", ~F.coalesce(F.col("_duration").isin(HOLTER_DURATIONS), F.lit(False))),
     ])
-    judged = reqs.withColumn("reason", reason)
+    judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     ok = F.col("reason").isNull()
-    from clinicforge.functions.dates import at_minute
     due = at_minute(F.col("_day"), F.col("_minute")) + F.make_dt_interval(F.lit(0), F.col("_duration"))
     outcomes = judged.select(
         "request_id", ok.alias("accepted"), "reason",
@@ -294,12 +306,12 @@ def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | No
     numbered = assign_ids(accepted.crossJoin(base), [F.col("request_id")], request_chunk(F.col("request_id")),
                           F.col("_base"), "id")
     rows = numbered.select(
-        "id", field_text("anketa_number").alias("anketa_number"), field_text("patient_name").alias("patient_name"),
+        "id", F.col("f_anketa_number").alias("anketa_number"), F.col("f_patient_name").alias("patient_name"),
         F.col("f_phone").alias("phone"), F.col("f_branch").alias("branch"), F.col("_day").alias("provided_date"),
         hhmm(F.col("_minute")).alias("provided_time"), F.col("_duration").cast("int").alias("duration_hours"),
-        due.alias("return_at"), field_text("provided_status").alias("provided_status"),
-        field_text("return_status").alias("return_status"), field_text("actual_return").alias("actual_return"),
-        field_text("notes").alias("notes"), F.col("received_at").alias("created_at"),
+        due.alias("return_at"), F.col("f_provided_status").alias("provided_status"),
+        F.col("f_return_status").alias("return_status"), F.col("f_actual_return").alias("actual_return"),
+        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
     audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "holters"), audit_log)
     return IntakeResult(outcomes, rows, audit)
@@ -337,7 +349,8 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
                 | ((x["price_type"] == "STRING") & x["price_text"].rlike(r"^[+-]?[0-9]+$")))
 
     reqs = reqs.select("*", field_text("kind").alias("f_kind"), field_text("branch").alias("f_branch"),
-                       field_text("anketa_number").alias("f_number"), F.coalesce(kept, F.array()).alias("_lines"))
+                       field_text("anketa_number").alias("f_number"), F.coalesce(kept, F.array()).alias("_lines"),
+                       field_text("status").alias("f_status"), field_text("notes").alias("f_notes"))
     reason = first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("bad_kind", ~F.col("f_kind").isin(SERVICE_KINDS) | F.col("f_kind").isNull()),
@@ -348,7 +361,7 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
         ("bad_price", F.exists("_lines", lambda x: ~price_ok(x))),
         ("no_lines", F.size("_lines") == 0),
     ])
-    judged = reqs.withColumn("reason", reason)
+    judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     accepted = judged.where(F.col("reason").isNull()).select("*", F.explode("_lines").alias("_line"))
     price = F.when(F.col("_line.price_text").isNull() | (F.col("_line.price_text") == ""), F.lit(0)) \
         .otherwise(F.col("_line.price_text").try_cast("long")).cast("long")
@@ -368,7 +381,7 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
         "id", F.col("f_number").alias("anketa_number"), F.col("f_kind").alias("kind"),
         F.col("f_branch").alias("branch"), F.col("_line.doctor").alias("doctor"),
         F.col("_line.category").alias("category"), F.col("_line.service_name").alias("service_name"),
-        F.col("_price").alias("price"), field_text("status").alias("status"), field_text("notes").alias("notes"),
+        F.col("_price").alias("price"), F.col("f_status").alias("status"), F.col("f_notes").alias("notes"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
@@ -383,7 +396,10 @@ def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFram
     """Validate clinical notes by doctors; author and doctor name come from the account."""
     reqs = with_submitter(requests_of(requests, "note"), users)
     note_type = F.when(is_blank(field("note_type")), F.lit("diagnosis")).otherwise(field_text("note_type"))
-    reqs = reqs.select("*", note_type.alias("_type"), field_text("anketa_number").alias("f_number"))
+    reqs = reqs.select("*", note_type.alias("_type"), field_text("anketa_number").alias("f_number"),
+                       is_blank(field("diagnosis")).alias("_no_diagnosis"),
+                       (is_blank(field("prescription")) & is_blank(field("notes"))).alias("_no_result"),
+                       *[field_text(c).alias(f"f_{c}") for c in ["complaints", "diagnosis", "prescription", "notes"]])
     known = patients.select(F.col("anketa_number").alias("f_number")).distinct().withColumn("_known", F.lit(True))
     reqs = reqs.join(known, "f_number", "left")
     reason = first_failure([
@@ -391,12 +407,11 @@ def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFram
         ("forbidden", ~_active("doctor")),
         ("bad_type", ~F.col("_type").isin(NOTE_TYPES)),
         ("missing_patient", is_blank(F.col("f_number"))),
-        ("missing_diagnosis", is_blank(field("diagnosis"))),
-        ("missing_result", F.col("_type").isin(RESULT_NOTE_TYPES) & is_blank(field("prescription"))
-         & is_blank(field("notes"))),
+        ("missing_diagnosis", F.col("_no_diagnosis")),
+        ("missing_result", F.col("_type").isin(RESULT_NOTE_TYPES) & F.col("_no_result")),
         ("unknown_patient", F.col("_known").isNull()),
     ])
-    judged = reqs.withColumn("reason", reason)
+    judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     ok = F.col("reason").isNull()
     doctor = F.when(~is_blank(F.col("u_doctor_name")), F.col("u_doctor_name")).otherwise(F.col("u_username"))
     outcomes = judged.select("request_id", ok.alias("accepted"), "reason", F.col("f_number").alias("anketa_number"),
@@ -408,8 +423,8 @@ def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFram
                           F.col("_base"), "id")
     rows = numbered.select(
         "id", F.col("f_number").alias("anketa_number"), doctor.alias("doctor"), F.col("_type").alias("note_type"),
-        field_text("complaints").alias("complaints"), field_text("diagnosis").alias("diagnosis"),
-        field_text("prescription").alias("prescription"), field_text("notes").alias("notes"),
+        F.col("f_complaints").alias("complaints"), F.col("f_diagnosis").alias("diagnosis"),
+        F.col("f_prescription").alias("prescription"), F.col("f_notes").alias("notes"),
         F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
     audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "doctor_notes"),
@@ -433,7 +448,7 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
         ("missing_branch", (F.col("_role") == "staff") & is_blank(F.col("f_branch"))),
         ("missing_doctor_name", (F.col("_role") == "doctor") & is_blank(F.col("f_doctor_name"))),
     ])
-    judged = reqs.withColumn("reason", pre)
+    judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     names = users.select(F.col("username").alias("f_username")).distinct().withColumn("_stored", F.lit(True))
     w = Window.partitionBy("f_username").orderBy("request_id")
     late = (judged.where(F.col("reason").isNull()).join(names, "f_username", "left")
@@ -493,7 +508,7 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
         ("forbidden", ~admin & ~F.col("_row_branch").eqNullSafe(F.col("u_branch"))),
         ("authored_notes", (F.col("f_table") == "users") & F.col("_author").isNotNull()),
     ])
-    judged = reqs.withColumn("_early", early).withColumn("_own", late)
+    judged = settle(reqs.withColumn("_early", early).withColumn("_own", late).drop("body_json"))
     w = Window.partitionBy("f_table", "f_id")
     first_ok = F.min(F.when(F.col("_early").isNull() & F.col("_own").isNull(), F.col("request_id"))).over(w)
     judged = judged.withColumn("_first_ok", F.when(F.col("_early").isNull(), first_ok))
@@ -516,3 +531,61 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
                              F.col("received_at").alias("created_at"), "request_id")
     audit = _number_audit(audit_rows, audit_log)
     return IntakeResult(outcomes, None, audit), next_tables
+
+
+def per_request_outcomes(outcomes: DataFrame, entity: str) -> DataFrame:
+    """One (request_id, entity, accepted, reason) row per request of an intake job's outcomes."""
+    flag = "deleted" if "deleted" in outcomes.columns else "accepted"
+    return (outcomes.groupBy("request_id").agg(F.first(flag).alias("accepted"), F.first("reason").alias("reason"))
+            .select("request_id", F.lit(entity).alias("entity"), "accepted", "reason"))
+
+
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request id once, at its earliest delivery, whatever its entity."""
+    return (requests.groupBy("request_id")
+            .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
+            .select("request_id", "r.*"))
+
+
+WRITE_ENTITIES = ["patient", "appointment", "holter", "service_order", "note", "user", "delete"]
+
+
+def judge_all(requests: DataFrame, tables: dict[str, DataFrame]):
+    """Run the seven intake jobs over one set of requests against one state of the tables.
+
+    Returns per-request outcomes, rows to append per table, ids deleted per
+    table, and audit entries (numbered after the stored audit log).
+    """
+    users = tables["users"]
+    reg = register_patients(requests, tables["patients"], users)
+    book = book_appointments(requests, tables["appointments"], users)
+    hol = issue_holters(requests, users, tables["holters"])
+    orders = order_services(requests, users, tables["service_orders"])
+    notes = write_doctor_notes(requests, tables["patients"], users, tables["doctor_notes"])
+    accounts = create_users(requests, users)
+    deletions, next_tables = apply_deletions(
+        requests, users, {n: tables[n] for n in DELETABLE_TABLES}, tables["doctor_notes"], tables["sessions"])
+    outcomes = reduce(DataFrame.unionByName, [
+        per_request_outcomes(reg.outcomes, "patient"), per_request_outcomes(book.outcomes, "appointment"),
+        per_request_outcomes(hol.outcomes, "holter"), per_request_outcomes(orders.outcomes, "service_order"),
+        per_request_outcomes(notes.outcomes, "note"), per_request_outcomes(accounts.outcomes, "user"),
+        per_request_outcomes(deletions.outcomes, "delete")])
+    appends = {"patients": reg.rows, "appointments": book.rows, "holters": hol.rows,
+               "service_orders": orders.rows, "doctor_notes": notes.rows, "users": accounts.rows}
+    gone = deletions.outcomes.where("deleted")
+    deletes = {n: gone.where(F.col("entity") == n).select(F.col("entity_id").alias("id")) for n in DELETABLE_TABLES}
+    dropped_users = gone.where(F.col("entity") == "users").select(F.col("entity_id").alias("user_id"))
+    deletes["sessions"] = tables["sessions"].join(dropped_users, "user_id", "left_semi").select("token")
+    audit_rows = reduce(DataFrame.unionByName,
+                        [r.audit for r in [reg, book, hol, orders, notes, accounts, deletions]])
+    audit = renumber_audit(audit_rows, tables["audit_log"])
+    return outcomes, appends, deletes, audit
+
+
+def renumber_audit(audit: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Give audit entries from several jobs one increasing id sequence after the stored log."""
+    keyed = audit.withColumn("_order", F.col("id"))
+    numbered = assign_ids(keyed.crossJoin(_max_id(audit_log)),
+                          [F.col("created_at"), F.col("entity"), F.col("_order")],
+                          F.to_date("created_at"), F.col("_base"), "id")
+    return numbered.select("id", "user_id", "action", "entity", "entity_id", "created_at")

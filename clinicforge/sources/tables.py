@@ -25,6 +25,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def stream_source_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path for a file stream over a table: its folder, or a one-file glob for a single Parquet file."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with its declared schema.
 
@@ -78,6 +89,26 @@ class TableStore:
         done = [(n, p) for n, ok, p in self._folders(table) if ok]
         return done[-1][1] if done else None
 
+    def read_version(self, table: str, version: int) -> DataFrame:
+        """A given complete version; an empty table with the declared schema when there is none."""
+        done = [p for n, ok, p in self._folders(table) if ok and n == version]
+        schema = TABLE_SCHEMAS.get(table)
+        if not done:
+            if schema is None:
+                raise KeyError(f"no version {version} of {table} in {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(done[0])
+
+    def read_version_or(self, table: str, version: int, default: DataFrame) -> DataFrame:
+        """A given complete version, or ``default`` when it does not exist."""
+        done = [p for n, ok, p in self._folders(table) if ok and n == version]
+        if not done:
+            return default
+        return self.spark.read.parquet(done[0])
+
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
         schema = TABLE_SCHEMAS.get(table)
