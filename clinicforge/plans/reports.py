@@ -115,3 +115,13 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def next_record_numbers(spark: SparkSession, root: str) -> DataFrame:
     return pt.next_record_numbers(spark, _t(spark, root, "patients"))
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from clinicforge.operators.identity import identity_clusters
+    return identity_clusters(_t(spark, root, "patients"))
+
+
+def no_show_risk(spark: SparkSession, root: str) -> DataFrame:
+    from clinicforge.operators.risk import no_show_risk as score
+    return score(_t(spark, root, "appointments"), _t(spark, root, "service_orders"), AS_OF)
