@@ -98,8 +98,7 @@ def visible_documents(users: DataFrame, notes: DataFrame, holters: DataFrame, pa
     """Every (account, document) pair the access rules allow, for notes and loans."""
     active = users.where(F.col("active") == 1)
     doc_name = F.when(F.col("role") == "doctor",
-                      F.coalesce(F.when(F.col("doctor_name").isNotNull() & (F.col("doctor_name") != ""),
-                                        F.col("doctor_name")), F.col("username")))
+                      F.when(~is_blank(F.col("doctor_name")), F.col("doctor_name")).otherwise(F.col("username")))
     viewers = active.select(F.col("id").alias("user_id"), "role", "branch", doc_name.alias("acting"))
 
     # Notes: admins through the "*" key, doctors through their acting name.
@@ -135,7 +134,8 @@ def visible_documents(users: DataFrame, notes: DataFrame, holters: DataFrame, pa
 
 VISIBLE_DOCUMENTS_SQL = """
 WITH v AS (SELECT id AS user_id, role, branch,
-                  CASE WHEN role = 'doctor' THEN coalesce(nullif(doctor_name, ''), username) END AS acting
+                  CASE WHEN role = 'doctor' THEN CASE WHEN trim(coalesce(doctor_name, '')) <> '' THEN doctor_name
+                                                      ELSE username END END AS acting
            FROM users WHERE active = 1),
 care AS (SELECT DISTINCT doctor, anketa_number FROM (
            SELECT doctor, anketa_number FROM appointments UNION ALL SELECT doctor, anketa_number FROM service_orders)

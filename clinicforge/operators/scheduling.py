@@ -252,3 +252,25 @@ SELECT doctor, CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS mo
        count(*) AS lines, CAST(sum(price) AS BIGINT) AS revenue
 FROM service_orders GROUP BY ALL
 """
+
+
+def overdue_holters(holters: DataFrame, as_of) -> DataFrame:
+    """Loans due before the reporting day and not returned, with whole days overdue.
+
+    A loan counts as returned when its return status is ``returned`` or its
+    ``actual_return`` flag is ``yes``.
+    """
+    day = _d(as_of)
+    returned = (F.coalesce(F.col("return_status"), F.lit("")) == "returned") | \
+        (F.coalesce(F.col("actual_return"), F.lit("")) == "yes")
+    return (holters.where((F.col("return_at") < F.lit(dt.datetime.combine(day, dt.time()))) & ~returned)
+            .select("id", "branch", "anketa_number", "return_at",
+                    F.datediff(F.lit(day), F.to_date("return_at")).alias("days_overdue")))
+
+
+OVERDUE_HOLTERS_SQL = """
+SELECT id, branch, anketa_number, return_at, CAST(DATE '2024-01-17' - CAST(return_at AS DATE) AS INTEGER) AS days_overdue
+FROM holters
+WHERE return_at < TIMESTAMP '2024-01-17 00:00:00'
+  AND coalesce(return_status, '') <> 'returned' AND coalesce(actual_return, '') <> 'yes'
+"""

@@ -40,3 +40,8 @@ def daily_branch_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_doctor_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sch.monthly_doctor_revenue(read_table(spark, root, "service_orders"))
+
+
+def overdue_holters(spark: SparkSession, root: str) -> DataFrame:
+    from clinicforge.plans.defaults import AS_OF
+    return sch.overdue_holters(read_table(spark, root, "holters"), AS_OF)

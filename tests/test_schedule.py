@@ -18,6 +18,7 @@ CASES = [
     (schedule.holters_out_by_day, sch.HOLTERS_OUT_BY_DAY_SQL),
     (schedule.daily_branch_metrics, sch.DAILY_BRANCH_METRICS_SQL),
     (schedule.monthly_doctor_revenue, sch.MONTHLY_DOCTOR_REVENUE_SQL),
+    (schedule.overdue_holters, sch.OVERDUE_HOLTERS_SQL),
 ]
 
 
