@@ -540,14 +540,23 @@ def per_request_outcomes(outcomes: DataFrame, entity: str) -> DataFrame:
             .select("request_id", F.lit(entity).alias("entity"), "accepted", "reason"))
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request id once, at its earliest delivery, whatever its entity."""
-    return (requests.groupBy("request_id")
-            .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
-            .select("request_id", "r.*"))
+WRITE_ENTITIES = ["patient", "appointment", "holter", "service_order", "note", "user", "delete"]
 
 
-WRITE_ENTITIES = ["patient", "appointment", "holter", "service_order", "note", "user", "delete"]
+def judge_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per-request outcomes of the seven intake jobs over one log and one state of the tables."""
+    users = tables["users"]
+    parts = [
+        per_request_outcomes(register_patients(requests, tables["patients"], users).outcomes, "patient"),
+        per_request_outcomes(book_appointments(requests, tables["appointments"], users).outcomes, "appointment"),
+        per_request_outcomes(issue_holters(requests, users).outcomes, "holter"),
+        per_request_outcomes(order_services(requests, users).outcomes, "service_order"),
+        per_request_outcomes(write_doctor_notes(requests, tables["patients"], users).outcomes, "note"),
+        per_request_outcomes(create_users(requests, users).outcomes, "user"),
+        per_request_outcomes(apply_deletions(requests, users, {n: tables[n] for n in DELETABLE_TABLES},
+                                             tables["doctor_notes"], tables["sessions"])[0].outcomes, "delete"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def judge_all(requests: DataFrame, tables: dict[str, DataFrame]):

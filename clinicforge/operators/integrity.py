@@ -80,37 +80,41 @@ def _dupes(df: DataFrame, table: str, rule: str, keys: list[str], row_key: str)
                     F.col(row_key).cast("string").alias("row_key")))
 
 
+_VALUE_RULES = {
+    "holters": [("duration", lambda: ~F.col("duration_hours").isin(HOLTER_DURATIONS))],
+    "service_orders": [("kind", lambda: ~F.col("kind").isin(SERVICE_KINDS))],
+    "users": [("role", lambda: ~F.col("role").isin(ROLES))],
+}
+
+_UNIQUE_RULES = {
+    "patients": [("unique_number", ["anketa_number"])],
+    "appointments": [("unique_slot", ["appointment_date", "appointment_time", "doctor"])],
+    "doctors": [("unique_name", ["name"])],
+    "users": [("unique_username", ["username"])],
+}
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, offending row) against the register's declared constraints.
 
-    Key rules use a window per key value; keys that should be unique have
-    tiny groups, so no task holds more than the duplicates of one value.
+    Row-level rules (missing key, NOT NULL columns, allowed values) are
+    evaluated in one scan per table: each row yields the array of rules it
+    breaks, exploded. Key rules use a window per key value; keys that should
+    be unique have tiny groups, so no task holds more than the duplicates of
+    one value. References are anti-joins against distinct user ids.
     """
     parts = []
     for table, df in tables.items():
         key = "token" if table == "sessions" else "id"
+        broken = [F.when(F.col(key).isNull(), F.lit("pk"))]
+        broken += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(table, [])]
+        broken += [F.when(cond(), F.lit(rule)) for rule, cond in _VALUE_RULES.get(table, [])]
+        parts.append(df.select(F.lit(table).alias("table_name"),
+                               F.explode(F.filter(F.array(*broken), lambda r: r.isNotNull())).alias("rule"),
+                               F.col(key).cast("string").alias("row_key")))
         parts.append(_dupes(df, table, "pk", [key], key))
-        parts.append(df.where(F.col(key).isNull()).select(
-            F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.col(key).cast("string").alias("row_key")))
-        for col in NOT_NULL.get(table, []):
-            parts.append(df.where(F.col(col).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(f"not_null:{col}").alias("rule"),
-                F.col(key).cast("string").alias("row_key")))
-
-    def rows(table, rule, cond, key="id"):
-        return tables[table].where(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                                F.col(key).cast("string").alias("row_key"))
-
-    parts += [
-        _dupes(tables["patients"], "patients", "unique_number", ["anketa_number"], "id"),
-        _dupes(tables["appointments"], "appointments", "unique_slot",
-               ["appointment_date", "appointment_time", "doctor"], "id"),
-        _dupes(tables["doctors"], "doctors", "unique_name", ["name"], "id"),
-        _dupes(tables["users"], "users", "unique_username", ["username"], "id"),
-        rows("holters", "duration", ~F.col("duration_hours").isin(HOLTER_DURATIONS)),
-        rows("service_orders", "kind", ~F.col("kind").isin(SERVICE_KINDS)),
-        rows("users", "role", ~F.col("role").isin(ROLES)),
-    ]
+        for rule, keys in _UNIQUE_RULES.get(table, []):
+            parts.append(_dupes(df, table, rule, keys, "id"))
     user_ids = tables["users"].select(F.col("id").alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
     notes = tables["doctor_notes"].where(F.col("created_by").isNotNull())
     parts.append(notes.join(user_ids, notes["created_by"] == user_ids["_uid"], "left_anti").select(
@@ -121,3 +125,41 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("sessions").alias("table_name"), F.lit("fk_user").alias("rule"),
         F.col("token").cast("string").alias("row_key")))
     return reduce(DataFrame.unionByName, parts)
+
+
+CHECK_CONSTRAINTS_SQL = """
+WITH
+pk AS (
+  SELECT 'patients' AS t, CAST(id AS VARCHAR) AS k, count(*) OVER (PARTITION BY id) AS n FROM patients
+  UNION ALL SELECT 'appointments', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM appointments
+  UNION ALL SELECT 'holters', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM holters
+  UNION ALL SELECT 'service_orders', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM service_orders
+  UNION ALL SELECT 'doctors', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM doctors
+  UNION ALL SELECT 'doctor_notes', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM doctor_notes
+  UNION ALL SELECT 'users', CAST(id AS VARCHAR), count(*) OVER (PARTITION BY id) FROM users
+  UNION ALL SELECT 'sessions', token, count(*) OVER (PARTITION BY token) FROM sessions)
+SELECT t AS table_name, 'pk' AS rule, k AS row_key FROM pk WHERE k IS NULL OR n > 1
+UNION ALL
+SELECT 'patients', 'unique_number', CAST(id AS VARCHAR) FROM (
+  SELECT id, count(*) OVER (PARTITION BY anketa_number) AS n FROM patients WHERE anketa_number IS NOT NULL) WHERE n > 1
+UNION ALL
+SELECT 'appointments', 'unique_slot', CAST(id AS VARCHAR) FROM (
+  SELECT id, count(*) OVER (PARTITION BY appointment_date, appointment_time, doctor) AS n FROM appointments
+  WHERE appointment_date IS NOT NULL AND appointment_time IS NOT NULL AND doctor IS NOT NULL) WHERE n > 1
+UNION ALL
+SELECT 'doctors', 'unique_name', CAST(id AS VARCHAR) FROM (
+  SELECT id, count(*) OVER (PARTITION BY name) AS n FROM doctors WHERE name IS NOT NULL) WHERE n > 1
+UNION ALL
+SELECT 'users', 'unique_username', CAST(id AS VARCHAR) FROM (
+  SELECT id, count(*) OVER (PARTITION BY username) AS n FROM users WHERE username IS NOT NULL) WHERE n > 1
+UNION ALL SELECT 'holters', 'duration', CAST(id AS VARCHAR) FROM holters WHERE duration_hours NOT IN (24, 48, 72)
+UNION ALL SELECT 'service_orders', 'kind', CAST(id AS VARCHAR) FROM service_orders WHERE kind NOT IN ('general', 'lab')
+UNION ALL SELECT 'users', 'role', CAST(id AS VARCHAR) FROM users WHERE role NOT IN ('admin', 'manager', 'staff', 'doctor')
+UNION ALL SELECT 'doctor_notes', 'fk_created_by', CAST(id AS VARCHAR) FROM doctor_notes
+  WHERE created_by IS NOT NULL AND created_by NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+UNION ALL SELECT 'sessions', 'fk_user', token FROM sessions
+  WHERE user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) OR user_id IS NULL
+""" + "".join(
+    f"UNION ALL SELECT '{t}', 'not_null:{c}', CAST({'token' if t == 'sessions' else 'id'} AS VARCHAR) "
+    f"FROM {t} WHERE {c} IS NULL\n"
+    for t, cols in NOT_NULL.items() for c in cols)

@@ -18,8 +18,11 @@ def requests_of(requests: DataFrame, *entities: str) -> DataFrame:
 
     Adds ``body_json`` (variant, NULL when unparseable) and ``body_ok``
     (parsed and a JSON object). Deduplication is a partial-aggregated
-    ``min_by`` per id, so repeated deliveries never meet in one task.
+    ``min_by`` per id, so repeated deliveries never meet in one task. A log
+    that ``parse_requests`` already deduplicated and parsed is only filtered.
     """
+    if "body_json" in requests.columns:
+        return requests.where(F.col("entity").isin(list(entities)))
     picked = requests.where(F.col("entity").isin(list(entities)))
     once = (picked.groupBy("request_id")
             .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
@@ -48,3 +51,17 @@ def field_type(name: str) -> Column:
 def has_field(name: str) -> Column:
     """Whether the body has the key, even with a null value."""
     return field_type(name).isNotNull()
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request id once (earliest delivery, whatever its entity) with its body parsed.
+
+    Jobs that judge several entities of one log share this parse.
+    """
+    once = (requests.groupBy("request_id")
+            .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
+            .select("request_id", "r.*"))
+    v = F.try_parse_json(F.col("body"))
+    return (once.withColumn("body_json", v)
+            .withColumn("body_ok", F.coalesce(F.schema_of_variant(F.col("body_json")).startswith("OBJECT"),
+                                              F.lit(False))))

@@ -7,13 +7,12 @@ rejects and the audit entries as new versions of a ``TableStore``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.config import DELETABLE_TABLES
 from clinicforge.operators import intake
+from clinicforge.operators.requests import parse_requests
 from clinicforge.sources.tables import TableStore, read_table
 
 
@@ -64,37 +63,17 @@ def apply_deletions(spark: SparkSession, root: str) -> DataFrame:
     return apply_deletions_result(spark, root)[0].outcomes
 
 
-def _per_request(df: DataFrame, entity: str) -> DataFrame:
-    """One outcome per request (bookings and orders report several rows for an accepted request)."""
-    flag = "deleted" if "deleted" in df.columns else "accepted"
-    return (df.groupBy("request_id").agg(F.first(flag).alias("accepted"), F.first("reason").alias("reason"))
-            .select("request_id", F.lit(entity).alias("entity"), "accepted", "reason"))
-
-
 def intake_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every write request of the seven intake entities.
 
     Each request id is taken once, at its earliest delivery whatever its
-    entity; each entity is judged by its intake job against the stored tables.
+    entity, and parsed once; each entity is judged by its intake job against
+    the stored tables.
     """
-    requests = _t(spark, root, "requests")
-    first = (requests.groupBy("request_id")
-             .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
-             .select("request_id", "r.*"))
-    users = _t(spark, root, "users")
-    parts = [
-        _per_request(intake.register_patients(first, _t(spark, root, "patients"), users).outcomes, "patient"),
-        _per_request(intake.book_appointments(first, _t(spark, root, "appointments"), users).outcomes,
-                     "appointment"),
-        _per_request(intake.issue_holters(first, users).outcomes, "holter"),
-        _per_request(intake.order_services(first, users).outcomes, "service_order"),
-        _per_request(intake.write_doctor_notes(first, _t(spark, root, "patients"), users).outcomes, "note"),
-        _per_request(intake.create_users(first, users).outcomes, "user"),
-        _per_request(intake.apply_deletions(first, users, {n: _t(spark, root, n) for n in DELETABLE_TABLES},
-                                            _t(spark, root, "doctor_notes"), _t(spark, root, "sessions"))[0]
-                     .outcomes, "delete"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    first = parse_requests(_t(spark, root, "requests")).where(F.col("entity").isin(*intake.WRITE_ENTITIES))
+    tables = {n: _t(spark, root, n) for n in ["patients", "appointments", "holters", "service_orders",
+                                                "doctor_notes", "users", "sessions", "audit_log"]}
+    return intake.judge_outcomes(first, tables)
 
 
 def intake_reject_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicforge.operators.intake import first_deliveries, judge_all
+from clinicforge.operators.intake import WRITE_ENTITIES, judge_all
+from clinicforge.operators.requests import parse_requests
 from clinicforge.sources.log import LogTable
 from clinicforge.streaming.common import file_stream, run_available
 
@@ -32,9 +33,8 @@ def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame],
         if outcomes_log._done("append", batch_id):
             return
         judged_before = outcomes_log.state(batch_id).select("request_id")
-        fresh = (first_deliveries(batch).where(F.col("entity").isin(
-            "patient", "appointment", "holter", "service_order", "note", "user", "delete"))
-            .join(judged_before, "request_id", "left_anti")).cache()
+        fresh = (parse_requests(batch).where(F.col("entity").isin(*WRITE_ENTITIES))
+                 .join(judged_before, "request_id", "left_anti")).cache()
         state = {n: log.state(batch_id) for n, log in logs.items()}
         outcomes, appends, deletes, audit = judge_all(fresh, state)
         # Each result is written once; keep it so later writes of the batch reuse it.

@@ -23,6 +23,7 @@ CASES = [
     (views.session_lifetimes, access.SESSION_LIFETIMES_SQL),
     (views.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     (views.id_watermarks, integrity.ID_WATERMARKS_SQL),
+    (views.check_constraints, integrity.CHECK_CONSTRAINTS_SQL),
 ]
 
 
