@@ -11,16 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicforge.sources.tables import path_exists
 
 
 class LogTable:
-    def __init__(self, spark: SparkSession, root: str, name: str, base: DataFrame, key: str = "id"):
+    def __init__(self, spark: SparkSession, root: str, name: str, base: DataFrame, key: str = "id",
+                 partition_by: str | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.base = base
         self.key = key
+        self.partition_by = partition_by
 
     def _done(self, kind: str, batch: int) -> bool:
         return path_exists(self.spark, f"{self.path}/{kind}/batch={batch}/_SUCCESS")
@@ -28,7 +31,20 @@ class LogTable:
     def _log(self, kind: str) -> DataFrame | None:
         if not path_exists(self.spark, f"{self.path}/{kind}"):
             return None
-        return self.spark.read.option("basePath", f"{self.path}/{kind}").parquet(f"{self.path}/{kind}/batch=*")
+        reader = self.spark.read.option("basePath", f"{self.path}/{kind}")
+        if kind == "append":
+            reader = reader.schema(self._append_schema())
+        return reader.parquet(f"{self.path}/{kind}/batch=*")
+
+    def _append_schema(self) -> T.StructType:
+        """Data columns, then the partition columns in folder order (batch, then the optional one)."""
+        fields = [f for f in self.base.schema.fields if f.name != self.partition_by]
+        part = [f for f in self.base.schema.fields if f.name == self.partition_by]
+        return T.StructType(fields + [T.StructField("batch", T.LongType())] + part)
+
+    def entries(self) -> DataFrame | None:
+        """All appended rows with the ``batch`` that wrote them (None before the first append)."""
+        return self._log("append")
 
     def state(self, before_batch: int | None = None) -> DataFrame:
         """Rows as of the start of ``before_batch`` (all batches when None)."""
@@ -37,7 +53,7 @@ class LogTable:
         if appended is not None:
             if before_batch is not None:
                 appended = appended.where(F.col("batch") < before_batch)
-            rows = rows.unionByName(appended.drop("batch"))
+            rows = rows.unionByName(appended.drop("batch").select(*self.base.columns))
         deleted = self._log("delete")
         if deleted is not None:
             if before_batch is not None:
@@ -47,7 +63,10 @@ class LogTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         if not self._done("append", batch):
-            rows.select(*self.base.columns).write.mode("append").parquet(f"{self.path}/append/batch={batch}")
+            writer = rows.select(*self.base.columns).write.mode("append")
+            if self.partition_by:
+                writer = writer.partitionBy(self.partition_by)
+            writer.parquet(f"{self.path}/append/batch={batch}")
 
     def delete(self, batch: int, keys: DataFrame) -> None:
         if not self._done("delete", batch):

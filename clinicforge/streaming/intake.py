@@ -10,6 +10,8 @@ state and skips entries it already completed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ TABLES = ["patients", "appointments", "holters", "service_orders", "doctor_notes
 def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame], store_root: str,
                   checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Run the request stream over everything available; return the outcome of every request judged."""
-    logs = {n: LogTable(spark, store_root, n, base[n], key="token" if n == "sessions" else "id") for n in TABLES}
+    logs = {n: LogTable(spark, store_root, n, base[n], key=_key(n)) for n in TABLES}
+    removed = _removed_log(spark, store_root)
     empty_outcomes = spark.createDataFrame([], "request_id long, entity string, accepted boolean, reason string")
     outcomes_log = LogTable(spark, store_root, "intake_outcomes", empty_outcomes, key="request_id")
 
@@ -35,14 +38,15 @@ def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame],
         judged_before = outcomes_log.state(batch_id).select("request_id")
         fresh = (parse_requests(batch).where(F.col("entity").isin(*WRITE_ENTITIES))
                  .join(judged_before, "request_id", "left_anti")).cache()
-        state = {n: log.state(batch_id) for n, log in logs.items()}
+        state = {n: _state(logs[n], removed, n, batch_id) for n in TABLES}
         outcomes, appends, deletes, audit = judge_all(fresh, state)
         # Each result is written once; keep it so later writes of the batch reuse it.
-        kept = [df.persist() for df in [outcomes, audit, *appends.values(), *deletes.values()]]
+        kept = [df.persist() for df in [outcomes, audit, *appends.values()]]
         for name, rows in appends.items():
             logs[name].append(batch_id, rows)
-        for name, keys in deletes.items():
-            logs[name].delete(batch_id, keys)
+        removed.append(batch_id, reduce(DataFrame.unionByName, [
+            keys.select(F.lit(name).alias("table_name"), F.col(_key(name)).cast("string").alias("key"))
+            for name, keys in deletes.items()]))
         logs["audit_log"].append(batch_id, audit)
         outcomes_log.append(batch_id, outcomes)
         for df in kept:
@@ -53,6 +57,24 @@ def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame],
     return outcomes_log.state()
 
 
+def _key(table: str) -> str:
+    return "token" if table == "sessions" else "id"
+
+
+def _removed_log(spark: SparkSession, store_root: str) -> LogTable:
+    """One log of deleted keys for all tables, so a batch records its deletions in one write."""
+    return LogTable(spark, store_root, "removed", spark.createDataFrame([], "table_name string, key string"),
+                    key="key")
+
+
+def _state(log: LogTable, removed: LogTable, name: str, before_batch: int | None) -> DataFrame:
+    rows = log.state(before_batch)
+    gone = (removed.state(before_batch).where(F.col("table_name") == name)
+            .select(F.col("key").alias("_gone")).distinct())
+    return rows.join(gone, rows[_key(name)].cast("string") == gone["_gone"], "left_anti")
+
+
 def current_table(spark: SparkSession, store_root: str, name: str, base: DataFrame) -> DataFrame:
     """A table as the stream has left it: stored rows plus appends minus deletions."""
-    return LogTable(spark, store_root, name, base, key="token" if name == "sessions" else "id").state()
+    log = LogTable(spark, store_root, name, base, key=_key(name))
+    return _state(log, _removed_log(spark, store_root), name, None)

@@ -7,52 +7,54 @@ from pyspark.sql import functions as F
 
 from clinicforge.operators.access import activity_buckets, lifetimes_from_buckets
 from clinicforge.sources.log import LogTable
-from clinicforge.sources.tables import TableStore
 from clinicforge.streaming.common import file_stream, run_available
 
-BUCKETS = "session_buckets"
-LIFETIMES = "session_lifetimes"
-
 
 def stream_session_lifetimes(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                              max_files: int | None = None) -> DataFrame:
     """Run the activity stream over everything available and return the lifetimes table.
 
-    Each batch keeps only (token, time) pairs not seen before (a log of seen
-    pairs partitioned by day, so the check touches the days a late row can
-    fall on), folds them into per-(token, bucket) summaries and recomputes
-    lifetimes for the tokens it touched. Order of arrival does not matter:
-    the summaries are those of the distinct times seen so far.
+    Each batch writes only what it adds: the (token, time) pairs not seen
+    before (a log partitioned by day, so the duplicate check reads only the
+    days the batch's rows fall on), their per-(token, bucket) partial
+    summaries, and recomputed lifetimes of the tokens it touched. The current
+    lifetime of a token is its row from the latest batch that touched it.
+    Arrival order does not matter: summaries are those of the distinct times
+    seen so far, so late rows change earlier results until all have arrived.
     """
-    store = TableStore(spark, store_root)
-    empty_seen = spark.createDataFrame([], "token string, at timestamp_ntz, day date")
-    seen = LogTable(spark, store_root, "activity_seen", empty_seen, key="token")
-    empty_buckets = spark.createDataFrame(
-        [], "token string, bucket long, first_at timestamp_ntz, last_at timestamp_ntz, n long")
-    empty_life = spark.createDataFrame(
-        [], "token string, login_at timestamp_ntz, last_at timestamp_ntz, accepted long, expires_at timestamp_ntz")
+    seen = LogTable(spark, store_root, "activity_seen",
+                    spark.createDataFrame([], "token string, at timestamp_ntz, day date"), key="token",
+                    partition_by="day")
+    partials = LogTable(spark, store_root, "session_buckets", spark.createDataFrame(
+        [], "token string, bucket long, first_at timestamp_ntz, last_at timestamp_ntz, n long"), key="token")
+    lifetimes = LogTable(spark, store_root, "session_lifetimes", spark.createDataFrame(
+        [], "token string, login_at timestamp_ntz, last_at timestamp_ntz, accepted long, expires_at timestamp_ntz"),
+        key="token")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = store.current_version(LIFETIMES)
-        if current is not None and current >= batch_id + 1:
-            return
         pairs = (batch.where(F.col("at").isNotNull() & F.col("token").isNotNull())
                  .select("token", "at", F.to_date("at").alias("day")).distinct())
-        fresh = pairs.join(seen.state(batch_id), ["token", "at", "day"], "left_anti").cache()
+        known = seen.state(batch_id)
+        fresh = pairs.join(F.broadcast(known.join(pairs.select("day").distinct(), "day", "left_semi")),
+                           ["token", "at", "day"], "left_anti").cache()
         seen.append(batch_id, fresh)
-        old = store.read(BUCKETS) if store.current_version(BUCKETS) is not None else empty_buckets
-        merged = (old.unionByName(activity_buckets(fresh).withColumn("n", F.col("n").cast("long")))
-                  .groupBy("token", "bucket")
-                  .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-                       F.sum("n").cast("long").alias("n")))
-        store.write(BUCKETS, merged, version=batch_id + 1)
-        buckets = store.read_version_or(BUCKETS, batch_id + 1, empty_buckets)
+        partials.append(batch_id, activity_buckets(fresh).withColumn("n", F.col("n").cast("long")))
         touched = fresh.select("token").distinct()
-        recomputed = lifetimes_from_buckets(buckets.join(touched, "token", "left_semi"))
-        before = store.read(LIFETIMES) if current is not None else empty_life
-        store.write(LIFETIMES, before.join(touched, "token", "left_anti").unionByName(recomputed),
-                    version=batch_id + 1)
+        buckets = (partials.state(batch_id + 1).join(touched, "token", "left_semi")
+                   .groupBy("token", "bucket")
+                   .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+                        F.sum("n").cast("long").alias("n")))
+        lifetimes.append(batch_id, lifetimes_from_buckets(buckets))
         fresh.unpersist()
 
     run_available(file_stream(spark, source, "activity", max_files), handle, checkpoint, "session_lifetimes")
-    return store.read(LIFETIMES) if store.current_version(LIFETIMES) is not None else empty_life
+    return current_lifetimes(lifetimes)
+
+
+def current_lifetimes(lifetimes: LogTable) -> DataFrame:
+    """Per token, the lifetime written by the latest batch that touched it."""
+    entries = lifetimes.entries()
+    if entries is None:
+        return lifetimes.base
+    latest = entries.groupBy("token").agg(F.max_by(F.struct(*lifetimes.base.columns), "batch").alias("r"))
+    return latest.select("r.*")
