@@ -270,36 +270,66 @@ def dashboard(spark: SparkSession, patients: DataFrame, appointments: DataFrame,
               services: DataFrame, holters: DataFrame, as_of, list_limit: int = 8) -> DataFrame:
     """Management dashboard as one nested row.
 
-    Every part is a bounded aggregate (a few scalar figures, one row per
-    status or kind, two branches, eight doctors, fourteen days, eight loans,
-    eight bookings), so nesting them costs nothing at any table size. Each
-    table's scalar figures come from one scan.
+    Each fact table is reduced once to a small per-(branch, day[, kind or
+    status]) aggregate, and totals, today's counts, revenue, the status mix,
+    the scorecard and the trend are all read from those aggregates; Spark
+    reuses each aggregate's shuffle within the plan. Only the busiest doctors,
+    upcoming loans and recent bookings need their own (filtered or top-k)
+    scans. Every part is bounded, so nesting them costs nothing at any size.
     """
     day = _d(as_of)
-    month_start = dt.datetime.combine(day.replace(day=1), dt.time())
-    p_tot = patients.agg(_count("patients"),
-                         F.count_if(F.col("visit_date") == F.lit(day)).alias("today_visits"))
-    a_tot = appointments.agg(_count("appointments"),
-                             F.count_if(F.col("appointment_date") == F.lit(day)).alias("today_appointments"))
-    s_tot = services.agg(_count("services"), _money(F.col("price"), "total_revenue"),
-                         _money(F.when(F.col("created_at") >= F.lit(month_start), F.col("price")),
-                                "month_revenue"))
-    h_tot = holters.agg(_count("holters"))
-    figures = p_tot.crossJoin(a_tot).crossJoin(s_tot).crossJoin(h_tot).select(
-        F.struct("patients", "appointments", "services", "holters").alias("totals"),
-        F.struct(F.col("today_visits").alias("visits"),
-                 F.col("today_appointments").alias("appointments")).alias("today"),
-        F.struct("total_revenue", "month_revenue").alias("revenue"))
+    month_start = day.replace(day=1)
+    first = day - dt.timedelta(days=13)
+    names = [b for b, _ in BRANCHES]
+    svc = (services.groupBy("kind", "branch", service_day(F.col("created_at")).alias("day"))
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")))
+    appt = (appointments.groupBy("status", "branch", F.col("appointment_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    pat = patients.groupBy("branch", F.col("visit_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+    def total(col, cond=None, name=None):
+        value = F.col(col) if cond is None else F.when(cond, F.col(col))
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name or col)
+
+    figures = (pat.agg(total("n", name="patients"),
+                       total("n", F.col("day") == F.lit(day), "today_visits"))
+               .crossJoin(appt.agg(total("n", name="appointments"),
+                                   total("n", F.col("day") == F.lit(day), "today_appointments")))
+               .crossJoin(svc.agg(total("lines", name="services"), total("revenue", name="total_revenue"),
+                                  total("revenue", F.col("day") >= F.lit(month_start), "month_revenue")))
+               .crossJoin(holters.agg(_count("holters")))
+               .select(F.struct("patients", "appointments", "services", "holters").alias("totals"),
+                       F.struct(F.col("today_visits").alias("visits"),
+                                F.col("today_appointments").alias("appointments")).alias("today"),
+                       F.struct("total_revenue", "month_revenue").alias("revenue")))
+    by_kind = svc.groupBy("kind").agg(F.sum("lines").cast("long").alias("lines"),
+                                      F.sum("revenue").cast("long").alias("revenue"))
+    by_status = appt.groupBy("status").agg(F.sum("n").cast("long").alias("count"))
+    branches = spark.createDataFrame([(b,) for b in names], "branch string")
+    scorecard = (branches
+                 .join(pat.where(F.col("branch").isin(names)).groupBy("branch").agg(F.sum("n").alias("patients")),
+                       "branch", "left")
+                 .join(appt.where(F.col("branch").isin(names)).groupBy("branch")
+                       .agg(F.sum("n").alias("appointments")), "branch", "left")
+                 .join(svc.where(F.col("branch").isin(names)).groupBy("branch")
+                       .agg(F.sum("revenue").alias("revenue")), "branch", "left")
+                 .select("branch", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                     for c in ["patients", "appointments", "revenue"]]))
+    window = F.col("day").between(F.lit(first), F.lit(day))
+    trend = (_days(spark, first, day)
+             .join(pat.where(window).groupBy("day").agg(F.sum("n").alias("visits")), "day", "left")
+             .join(appt.where(window).groupBy("day").agg(F.sum("n").alias("appointments")), "day", "left")
+             .join(svc.where(window).groupBy("day").agg(F.sum("revenue").alias("revenue")), "day", "left")
+             .select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                              for c in ["visits", "appointments", "revenue"]]))
     parts = [
         figures,
-        _collect_rows(revenue_by_kind(services), "revenue_by_kind", ["kind"]),
-        _collect_rows(appointments_by_status(appointments)
-                      .withColumn("_neg", -F.col("count")), "appointments_by_status", ["_neg", "status"]),
-        _collect_rows(branch_scorecard(spark, patients, appointments, services), "branch_scorecard",
-                      ["branch"]),
+        _collect_rows(by_kind, "revenue_by_kind", ["kind"]),
+        _collect_rows(by_status.withColumn("_neg", -F.col("count")), "appointments_by_status", ["_neg", "status"]),
+        _collect_rows(scorecard, "branch_scorecard", ["branch"]),
         _collect_rows(doctor_workload(appointments, day, list_limit)
                       .withColumn("_neg", -F.col("appointments")), "doctor_workload", ["_neg", "doctor"]),
-        _collect_rows(daily_trend(spark, patients, appointments, services, day), "daily_trend", ["day"]),
+        _collect_rows(trend, "daily_trend", ["day"]),
         _collect_rows(upcoming_holters(holters, day, list_limit), "upcoming_holters", ["return_at", "id"]),
         _collect_rows(recent_appointments(appointments, list_limit)
                       .withColumn("_k", F.struct(F.col("appointment_date"), F.col("appointment_time"),

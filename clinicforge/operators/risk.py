@@ -70,7 +70,7 @@ def fit_no_show_model(training: DataFrame, reg: float = 0.01):
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=25),
     ])
     return pipeline.fit(training)
 

@@ -1,8 +1,8 @@
 """Intake jobs over a register folder: outcomes of every logged write request.
 
 Each job judges the whole request log against the stored tables and returns
-one outcome per request. ``commit_intake`` writes the accepted rows, the
-rejects and the audit entries as new versions of a ``TableStore``.
+one outcome per request. ``clinicforge.streaming.intake.commit_requests``
+records accepted rows, deletions, audit entries and outcomes in a store.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clinicforge.config import DELETABLE_TABLES
 from clinicforge.operators import intake
 from clinicforge.operators.requests import parse_requests
-from clinicforge.sources.tables import TableStore, read_table
+from clinicforge.sources.tables import read_table
 
 
 def _t(spark, root, name):
@@ -79,12 +79,3 @@ def intake_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def intake_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return (intake_outcomes(spark, root).groupBy("entity", "reason")
             .agg(F.count(F.lit(1)).alias("requests")))
-
-
-def commit_intake(store: TableStore, table: str, result: intake.IntakeResult, current: DataFrame) -> None:
-    """Append accepted rows to ``table`` and record rejects and audit entries, each as a new version."""
-    if result.rows is not None:
-        store.write(table, current.unionByName(result.rows.select(*current.columns)))
-    store.write(f"{table}_rejects", result.outcomes.where(F.col("reason").isNotNull()))
-    if result.audit is not None:
-        store.write("audit_log", store.read("audit_log").unionByName(result.audit))

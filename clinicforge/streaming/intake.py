@@ -24,37 +24,68 @@ TABLES = ["patients", "appointments", "holters", "service_orders", "doctor_notes
           "audit_log"]
 
 
-def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame], store_root: str,
-                  checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Run the request stream over everything available; return the outcome of every request judged."""
-    logs = {n: LogTable(spark, store_root, n, base[n], key=_key(n)) for n in TABLES}
-    removed = _removed_log(spark, store_root)
-    empty_outcomes = spark.createDataFrame([], "request_id long, entity string, accepted boolean, reason string")
-    outcomes_log = LogTable(spark, store_root, "intake_outcomes", empty_outcomes, key="request_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if outcomes_log._done("append", batch_id):
+class IntakeStore:
+    """The register's tables as logs below one folder, with the outcome of every judged request."""
+
+    def __init__(self, spark: SparkSession, base: dict[str, DataFrame], store_root: str):
+        self.spark = spark
+        self.logs = {n: LogTable(spark, store_root, n, base[n], key=_key(n)) for n in TABLES}
+        self.removed = _removed_log(spark, store_root)
+        self.outcomes = LogTable(spark, store_root, "intake_outcomes", spark.createDataFrame(
+            [], "request_id long, entity string, accepted boolean, reason string"), key="request_id")
+
+    def table(self, name: str, before_batch: int | None = None) -> DataFrame:
+        return _state(self.logs[name], self.removed, name, before_batch)
+
+    def next_batch(self) -> int:
+        entries = self.outcomes.entries()
+        if entries is None:
+            return 0
+        last = entries.agg(F.max("batch")).collect()[0][0]
+        return 0 if last is None else last + 1
+
+    def apply(self, requests: DataFrame, batch_id: int) -> None:
+        """Judge the requests not judged before and record the batch's appends, deletions, audit and outcomes."""
+        if self.outcomes._done("append", batch_id):
             return
-        judged_before = outcomes_log.state(batch_id).select("request_id")
-        fresh = (parse_requests(batch).where(F.col("entity").isin(*WRITE_ENTITIES))
+        judged_before = self.outcomes.state(batch_id).select("request_id")
+        fresh = (parse_requests(requests).where(F.col("entity").isin(*WRITE_ENTITIES))
                  .join(judged_before, "request_id", "left_anti")).cache()
-        state = {n: _state(logs[n], removed, n, batch_id) for n in TABLES}
+        state = {n: self.table(n, batch_id) for n in TABLES}
         outcomes, appends, deletes, audit = judge_all(fresh, state)
         # Each result is written once; keep it so later writes of the batch reuse it.
         kept = [df.persist() for df in [outcomes, audit, *appends.values()]]
         for name, rows in appends.items():
-            logs[name].append(batch_id, rows)
-        removed.append(batch_id, reduce(DataFrame.unionByName, [
+            self.logs[name].append(batch_id, rows)
+        self.removed.append(batch_id, reduce(DataFrame.unionByName, [
             keys.select(F.lit(name).alias("table_name"), F.col(_key(name)).cast("string").alias("key"))
             for name, keys in deletes.items()]))
-        logs["audit_log"].append(batch_id, audit)
-        outcomes_log.append(batch_id, outcomes)
+        self.logs["audit_log"].append(batch_id, audit)
+        self.outcomes.append(batch_id, outcomes)
         for df in kept:
             df.unpersist()
         fresh.unpersist()
 
-    run_available(file_stream(spark, source, "requests", max_files), handle, checkpoint, "stream_intake")
-    return outcomes_log.state()
+
+def stream_intake(spark: SparkSession, source: str, base: dict[str, DataFrame], store_root: str,
+                  checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Run the request stream over everything available; return the outcome of every request judged."""
+    store = IntakeStore(spark, base, store_root)
+    run_available(file_stream(spark, source, "requests", max_files), lambda df, i: store.apply(df, i),
+                  checkpoint, "stream_intake")
+    return store.outcomes.state()
+
+
+def commit_requests(spark: SparkSession, requests: DataFrame, base: dict[str, DataFrame],
+                    store_root: str) -> DataFrame:
+    """Judge a batch of requests outside a stream and record it as the store's next batch.
+
+    Requests judged before are skipped, so committing the same batch again
+    changes nothing. Returns the outcomes recorded so far.
+    """
+    store = IntakeStore(spark, base, store_root)
+    store.apply(requests, store.next_batch())
+    return store.outcomes.state()
 
 
 def _key(table: str) -> str:

@@ -38,11 +38,26 @@ def test_report_matches_sql(spark, sf, job, sql, ordered):
     assert_same(job(spark, root), sql, root, ordered)
 
 
-def test_dashboard_is_one_nested_row(spark, sf01):
+def test_dashboard_agrees_with_its_parts(spark, sf01):
     rows = reports.dashboard(spark, sf01).collect()
     assert len(rows) == 1
     row = rows[0]
-    assert len(row["daily_trend"]) == 14
-    assert [b["branch"] for b in row["branch_scorecard"]] == ["Northgate", "Terrace"]
-    assert len(row["doctor_workload"]) <= 8
-    assert len(row["recent_appointments"]) == 8
+    totals = reports.entity_totals(spark, sf01).collect()[0]
+    assert row["totals"].asDict() == totals.asDict()
+    today = reports.today_counts(spark, sf01).collect()[0]
+    assert (row["today"]["visits"], row["today"]["appointments"]) == (today["visits"], today["appointments"])
+    revenue = reports.revenue_totals(spark, sf01).collect()[0]
+    assert row["revenue"].asDict() == revenue.asDict()
+    assert [r.asDict() for r in row["daily_trend"]] == [r.asDict() for r in reports.daily_trend(spark, sf01).collect()]
+    assert sorted(tuple(r) for r in row["branch_scorecard"]) == \
+        sorted(tuple(r) for r in reports.branch_scorecard(spark, sf01).collect())
+    assert [r.asDict() for r in row["appointments_by_status"]] == \
+        [r.asDict() for r in reports.appointments_by_status(spark, sf01).collect()]
+    assert [r.asDict() for r in row["revenue_by_kind"]] == \
+        [r.asDict() for r in reports.revenue_by_kind(spark, sf01).collect()]
+    assert [r["doctor"] for r in row["doctor_workload"]] == \
+        [r["doctor"] for r in reports.doctor_workload(spark, sf01).collect()]
+    assert [r["id"] for r in row["recent_appointments"]] == \
+        [r["id"] for r in reports.recent_appointments(spark, sf01).collect()]
+    assert [r["id"] for r in row["upcoming_holters"]] == \
+        [r["id"] for r in reports.upcoming_holters(spark, sf01).collect()]

@@ -109,3 +109,16 @@ def test_rollup_any_split_any_order(spark, sf001, scratch):
 
 def test_schema_is_declared():
     assert TABLE_SCHEMAS["requests"]["body"].dataType.typeName() == "string"
+
+
+def test_commit_twice_changes_nothing(spark, sf001, scratch):
+    requests = read_table(spark, sf001, "requests")
+    base = {n: read_table(spark, sf001, n, missing_ok=(n == "audit_log")) for n in intake_stream.TABLES}
+    first = intake_stream.commit_requests(spark, requests, base, f"{scratch}/store").count()
+    patients = intake_stream.current_table(spark, f"{scratch}/store", "patients", base["patients"]).count()
+    audit = intake_stream.current_table(spark, f"{scratch}/store", "audit_log", base["audit_log"]).count()
+    again = intake_stream.commit_requests(spark, requests, base, f"{scratch}/store").count()
+    assert again == first
+    assert intake_stream.current_table(spark, f"{scratch}/store", "patients", base["patients"]).count() == patients
+    assert intake_stream.current_table(spark, f"{scratch}/store", "audit_log", base["audit_log"]).count() == audit
+    assert patients > base["patients"].count() and audit > 0
