@@ -63,7 +63,11 @@ class LogTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         if not self._done("append", batch):
-            writer = rows.select(*self.base.columns).write.mode("append")
+            out = rows.select(*self.base.columns)
+            if self.partition_by:
+                # One writer per partition value keeps the file count to one per folder.
+                out = out.repartition(self.partition_by)
+            writer = out.write.mode("append")
             if self.partition_by:
                 writer = writer.partitionBy(self.partition_by)
             writer.parquet(f"{self.path}/append/batch={batch}")

@@ -15,16 +15,16 @@ def stream_session_lifetimes(spark: SparkSession, source: str, store_root: str,
     """Run the activity stream over everything available and return the lifetimes table.
 
     Each batch writes only what it adds: the (token, time) pairs not seen
-    before (a log partitioned by day, so the duplicate check reads only the
-    days the batch's rows fall on), their per-(token, bucket) partial
+    before (a log partitioned by month, so the duplicate check reads only the
+    months the batch's rows fall on), their per-(token, bucket) partial
     summaries, and recomputed lifetimes of the tokens it touched. The current
     lifetime of a token is its row from the latest batch that touched it.
     Arrival order does not matter: summaries are those of the distinct times
     seen so far, so late rows change earlier results until all have arrived.
     """
     seen = LogTable(spark, store_root, "activity_seen",
-                    spark.createDataFrame([], "token string, at timestamp_ntz, day date"), key="token",
-                    partition_by="day")
+                    spark.createDataFrame([], "token string, at timestamp_ntz, month date"), key="token",
+                    partition_by="month")
     partials = LogTable(spark, store_root, "session_buckets", spark.createDataFrame(
         [], "token string, bucket long, first_at timestamp_ntz, last_at timestamp_ntz, n long"), key="token")
     lifetimes = LogTable(spark, store_root, "session_lifetimes", spark.createDataFrame(
@@ -33,10 +33,10 @@ def stream_session_lifetimes(spark: SparkSession, source: str, store_root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = (batch.where(F.col("at").isNotNull() & F.col("token").isNotNull())
-                 .select("token", "at", F.to_date("at").alias("day")).distinct())
+                 .select("token", "at", F.trunc(F.to_date("at"), "month").alias("month")).distinct())
         known = seen.state(batch_id)
-        fresh = pairs.join(F.broadcast(known.join(pairs.select("day").distinct(), "day", "left_semi")),
-                           ["token", "at", "day"], "left_anti").cache()
+        fresh = pairs.join(known.join(pairs.select("month").distinct(), "month", "left_semi"),
+                           ["token", "at", "month"], "left_anti").cache()
         seen.append(batch_id, fresh)
         partials.append(batch_id, activity_buckets(fresh).withColumn("n", F.col("n").cast("long")))
         touched = fresh.select("token").distinct()
