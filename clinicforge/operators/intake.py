@@ -62,12 +62,13 @@ def with_submitter(reqs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _active(role: str) -> Column:
-    return (F.col("u_active") == 1) & (F.col("u_role") == role)
+    """Whether the submitter is an active account of ``role``; an unknown submitter is not."""
+    return F.coalesce((F.col("u_active") == 1) & (F.col("u_role") == role), F.lit(False))
 
 
 def may_write(branch: Column) -> Column:
     """Active admins write anywhere; active staff only in their own branch."""
-    return _active("admin") | (_active("staff") & (F.col("u_branch") == branch))
+    return _active("admin") | (_active("staff") & F.coalesce(F.col("u_branch") == branch, F.lit(False)))
 
 
 def _max_id(df: DataFrame) -> DataFrame:
