@@ -169,3 +169,191 @@ def book_appointments(requests, appointments, users):
                         taken.update((day, time, d) for d in doctors)
         out[r["request_id"]] = (reason is None, reason, sorted(doctors) if reason is None else [])
     return out
+
+
+def _json_int(value) -> bool:
+    return isinstance(value, int) and not isinstance(value, bool)
+
+
+def issue_holters(requests, users):
+    users_by_id = {u["id"]: u for u in users}
+    out = {}
+    for r in _first_deliveries(requests, "holter"):
+        body = _body(r["body"])
+        reason, due = None, None
+        if body is None:
+            reason = "bad_json"
+        else:
+            branch = _text(body.get("branch"))
+            day, minute = _date(body.get("provided_date")), _minute(body.get("provided_time"))
+            raw = body.get("duration_hours")
+            if raw is None:
+                duration, integer = 24, True
+            elif _json_int(raw):
+                duration, integer = raw, True
+            elif isinstance(raw, str) and re.fullmatch(r"[0-9]+", _text(raw)):
+                duration, integer = int(_text(raw)), True
+            else:
+                duration, integer = None, False
+            if branch not in BRANCH_PREFIX:
+                reason = "unknown_branch"
+            elif not _may_write(users_by_id.get(r["user_id"]), branch):
+                reason = "forbidden"
+            elif day is None:
+                reason = "bad_date"
+            elif minute is None:
+                reason = "bad_time"
+            elif not integer:
+                reason = "not_integer"
+            elif not _phone_ok(body.get("phone")):
+                reason = "bad_phone"
+            elif duration not in (24, 48, 72):
+                reason = "bad_duration"
+            else:
+                due = dt.datetime.combine(day, dt.time()) + dt.timedelta(minutes=minute, hours=duration)
+        out[r["request_id"]] = (reason is None, reason, due)
+    return out
+
+
+def order_services(requests, users):
+    users_by_id = {u["id"]: u for u in users}
+    out = {}
+    for r in _first_deliveries(requests, "service_order"):
+        body = _body(r["body"])
+        reason, lines = None, []
+        if body is None:
+            reason = "bad_json"
+        else:
+            kind, branch = _text(body.get("kind")), _text(body.get("branch"))
+            if kind not in ("general", "lab"):
+                reason = "bad_kind"
+            elif branch not in BRANCH_PREFIX:
+                reason = "unknown_branch"
+            elif not _may_write(users_by_id.get(r["user_id"]), branch):
+                reason = "forbidden"
+            elif _blank(body.get("anketa_number")):
+                reason = "missing_patient"
+            else:
+                if "services" in body:
+                    listed = body["services"] if isinstance(body["services"], list) else []
+                else:
+                    listed = [{k: body.get(k) for k in ["category", "service_name", "price", "doctor"]}]
+                kept = [(i, x) for i, x in enumerate(listed)
+                        if isinstance(x, dict) and not _blank(x.get("service_name"))]
+
+                def price_ok(p):
+                    return (p is None or _json_int(p) or (isinstance(p, str) and (
+                        _text(p) == "" or re.fullmatch(r"[+-]?[0-9]+", _text(p)) is not None)))
+                if any(_blank(x.get("doctor")) for _, x in kept):
+                    reason = "missing_doctor"
+                elif any(not price_ok(x.get("price")) for _, x in kept):
+                    reason = "bad_price"
+                elif not kept:
+                    reason = "no_lines"
+                else:
+                    for i, x in kept:
+                        p = x.get("price")
+                        price = 0 if p is None or (isinstance(p, str) and _text(p) == "") else int(_text(p))
+                        lines.append((i, _text(x.get("service_name")), _text(x.get("doctor")), price))
+        out[r["request_id"]] = (reason is None, reason, sorted(lines))
+    return out
+
+
+def write_doctor_notes(requests, patients, users):
+    users_by_id = {u["id"]: u for u in users}
+    numbers = {p["anketa_number"] for p in patients}
+    out = {}
+    for r in _first_deliveries(requests, "note"):
+        body = _body(r["body"])
+        reason, doctor = None, None
+        author = users_by_id.get(r["user_id"])
+        note_type = None
+        if body is None:
+            reason = "bad_json"
+        else:
+            note_type = "diagnosis" if _blank(body.get("note_type")) else _text(body.get("note_type"))
+            number = _text(body.get("anketa_number"))
+            if author is None or author["active"] != 1 or author["role"] != "doctor":
+                reason = "forbidden"
+            elif note_type not in ("diagnosis", "echo", "holter", "stress"):
+                reason = "bad_type"
+            elif not number:
+                reason = "missing_patient"
+            elif _blank(body.get("diagnosis")):
+                reason = "missing_diagnosis"
+            elif note_type != "diagnosis" and _blank(body.get("prescription")) and _blank(body.get("notes")):
+                reason = "missing_result"
+            elif number not in numbers:
+                reason = "unknown_patient"
+            else:
+                doctor = author["doctor_name"] if not _blank(author["doctor_name"]) else author["username"]
+        out[r["request_id"]] = (reason is None, reason, doctor, note_type if reason is None else None)
+    return out
+
+
+def create_users(requests, users):
+    users_by_id = {u["id"]: u for u in users}
+    names = {u["username"] for u in users}
+    out = {}
+    for r in _first_deliveries(requests, "user"):
+        body = _body(r["body"])
+        reason, role = None, None
+        submitter = users_by_id.get(r["user_id"])
+        if body is None:
+            reason = "bad_json"
+        else:
+            username = _text(body.get("username"))
+            role = "staff" if _blank(body.get("role")) else _text(body.get("role"))
+            if submitter is None or submitter["active"] != 1 or submitter["role"] != "admin":
+                reason = "forbidden"
+            elif not username:
+                reason = "missing_username"
+            elif role not in ("admin", "manager", "staff", "doctor"):
+                reason = "bad_role"
+            elif role == "staff" and _blank(body.get("branch")):
+                reason = "missing_branch"
+            elif role == "doctor" and _blank(body.get("doctor_name")):
+                reason = "missing_doctor_name"
+            elif username in names:
+                reason = "username_taken"
+            else:
+                names.add(username)
+        out[r["request_id"]] = (reason is None, reason, role if reason is None else None)
+    return out
+
+
+def apply_deletions(requests, users, tables, notes):
+    users_by_id = {u["id"]: u for u in users}
+    rows = {name: {row["id"]: row for row in table} for name, table in tables.items()}
+    authors = {n["created_by"] for n in notes if n["created_by"] is not None}
+    out = {}
+    for r in _first_deliveries(requests, "delete"):
+        body = _body(r["body"])
+        submitter = users_by_id.get(r["user_id"])
+        admin = submitter is not None and submitter["active"] == 1 and submitter["role"] == "admin"
+        reason = None
+        if body is None:
+            reason = "bad_json"
+        else:
+            table = _text(body.get("entity"))
+            raw = body.get("entity_id")
+            try:
+                key = int(raw) if raw is not None and not isinstance(raw, bool) and float(raw) == int(float(raw)) else None
+            except (TypeError, ValueError):
+                key = None
+            if table not in rows:
+                reason = "unknown_table"
+            elif table == "users" and not admin:
+                reason = "forbidden"
+            elif table == "users" and admin and key == r["user_id"]:
+                reason = "self"
+            elif key not in rows[table]:
+                reason = "not_found"
+            elif not admin and rows[table][key]["branch"] != (submitter or {}).get("branch"):
+                reason = "forbidden"
+            elif table == "users" and key in authors:
+                reason = "authored_notes"
+            else:
+                del rows[table][key]
+        out[r["request_id"]] = (reason is None, reason)
+    return out

@@ -40,7 +40,8 @@ def test_record_numbers_follow_explicit_numbers(spark):
     base = {"branch": "Terrace", "visit_date": "2024-1-5", "first_name": " Ani\t", "last_name": "K"}
     reqs = _requests(spark, "patient", [base, {**base, "anketa_number": "T-000010"}, base,
                                         {**base, "anketa_number": "T-000002"}, {**base, "visit_date": "2024-02-30"},
-                                        {**base, "phone": "+"}, {**base, "phone": "+000 11 22"}, "{\"branch\": "])
+                                        {**base, "phone": "+"}, {**base, "phone": "+000 11 22"},
+                                        "{\"branch\": "])  # the last body is made-up truncated JSON
     res = intake.register_patients(reqs, patients, _users(spark))
     out = _by_id(res.outcomes)
     assert [out[i]["anketa_number"] for i in (1, 2, 3)] == ["T-000003", "T-000010", "T-000011"]

@@ -29,7 +29,7 @@ def test_upsert_by_id_rules(spark):
         ("patients", {"id": 1, "phone": None, "visit_date": "2023-3-5", "created_at": "2023-03-05 10:00:00.5+00"}),
         ("patients", {"id": 7, "anketa_number": "old7", "updated_at": "2023-03-05T10:00:00+00:00",
                       "birth_date": "1990-02-30"}),
-        ("patients", '{"id": 8, "anketa'),
+        ("patients", '{"id": 8, "anketa'),  # made-up truncated line
     ])
     out = {r["id"]: r for r in bundle_io.upsert_by_id(_patients(spark), bundle, "patients").collect()}
     assert set(out) == {1, 7}
