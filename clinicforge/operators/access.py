@@ -199,3 +199,24 @@ def apply_role_changes(requests: DataFrame, users: DataFrame) -> DataFrame:
         F.when(changed & ~role.isin("doctor", "manager"), F.lit(None)).otherwise(F.col("doctor_name")).alias("doctor_name"),
         "active")
 
+
+
+def scope_rows(df: DataFrame, role: str | None, user_branch: str | None, requested_branch: str | None = None,
+               strict: bool = False) -> DataFrame:
+    """Rows of a branch-scoped table that one viewer's list views show.
+
+    Admins and managers see the requested branch, or everything when none (or
+    an unknown one) is requested; other roles see their own branch. A viewer
+    without a branch sees everything, as the register's views do; with
+    ``strict`` such a viewer sees nothing instead. Tables without a branch
+    column pass through.
+    """
+    from clinicforge.config import BRANCHES, MANAGEMENT_ROLES
+    if "branch" not in df.columns:
+        return df
+    if role in MANAGEMENT_ROLES:
+        names = [b for b, _ in BRANCHES]
+        return df.where(F.col("branch") == requested_branch) if requested_branch in names else df
+    if user_branch is None:
+        return df.limit(0) if strict else df
+    return df.where(F.col("branch") == F.lit(user_branch))

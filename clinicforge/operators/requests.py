@@ -24,9 +24,12 @@ def requests_of(requests: DataFrame, *entities: str) -> DataFrame:
     if "body_json" in requests.columns:
         return requests.where(F.col("entity").isin(list(entities)))
     picked = requests.where(F.col("entity").isin(list(entities)))
-    once = (picked.groupBy("request_id")
-            .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
-            .select("request_id", "r.*"))
+    if "_once" in requests.columns:
+        once = picked.drop("_once")
+    else:
+        once = (picked.groupBy("request_id")
+                .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
+                .select("request_id", "r.*"))
     v = F.try_parse_json(F.col("body"))
     return (once.withColumn("body_json", v)
             .withColumn("body_ok", F.coalesce(F.schema_of_variant(F.col("body_json")).startswith("OBJECT"),
@@ -53,6 +56,17 @@ def has_field(name: str) -> Column:
     return field_type(name).isNotNull()
 
 
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request id once, at its earliest delivery whatever its entity, marked as deduplicated.
+
+    Jobs given this log skip their own deduplication and parse only the
+    bodies of their entity.
+    """
+    return (requests.groupBy("request_id")
+            .agg(F.min_by(F.struct("user_id", "received_at", "entity", "body"), F.col("received_at")).alias("r"))
+            .select("request_id", "r.*", F.lit(True).alias("_once")))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request id once (earliest delivery, whatever its entity) with its body parsed.
 

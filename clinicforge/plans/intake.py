@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicforge.config import DELETABLE_TABLES
 from clinicforge.operators import intake
-from clinicforge.operators.requests import parse_requests
+from clinicforge.operators.requests import first_deliveries
 from clinicforge.sources.tables import read_table
 
 
@@ -67,10 +67,11 @@ def intake_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every write request of the seven intake entities.
 
     Each request id is taken once, at its earliest delivery whatever its
-    entity, and parsed once; each entity is judged by its intake job against
-    the stored tables.
+    entity (deduplicated once and checkpointed); each entity is judged by its
+    intake job against the stored tables.
     """
-    first = parse_requests(_t(spark, root, "requests")).where(F.col("entity").isin(*intake.WRITE_ENTITIES))
+    first = intake.settle(first_deliveries(_t(spark, root, "requests"))
+                          .where(F.col("entity").isin(*intake.WRITE_ENTITIES)))
     tables = {n: _t(spark, root, n) for n in ["patients", "appointments", "holters", "service_orders",
                                                 "doctor_notes", "users", "sessions", "audit_log"]}
     return intake.judge_outcomes(first, tables)

@@ -138,3 +138,40 @@ def backfill_specialties(doctors: DataFrame, bundle: DataFrame) -> DataFrame:
     return (doctors.join(latest, "name", "left")
             .select("id", "name", F.when(missing & F.col("_spec").isNotNull(), F.col("_spec"))
                     .otherwise(F.col("specialty")).alias("specialty"), "active"))
+
+
+def conform_schema(df: DataFrame, table: str) -> DataFrame:
+    """Bring rows of an older column set to the table's declared schema.
+
+    Columns the rows lack become NULL (``note_type`` takes its default),
+    text values are cast to the declared types, and extra columns are dropped.
+    """
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    cols = []
+    for f in TABLE_SCHEMAS[table].fields:
+        if f.name in df.columns:
+            value = parse_text(F.col(f.name).cast("string"), f.dataType)
+            if f.name in defaults:
+                value = F.coalesce(value, F.lit(defaults[f.name]))
+        else:
+            value = F.lit(defaults.get(f.name))
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def read_bundle_file(spark, path: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """Read a ``{table: [row, ...]}`` JSON bundle into one DataFrame per table (never sessions).
+
+    Every value is read as text and conformed to the declared schema; an
+    absent table is empty and an absent key is NULL. A single JSON document
+    cannot be split, so this is an import format for bundles of modest size.
+    """
+    names = [t for t in (tables or IMPORTED_TABLES) if t != "sessions"]
+
+    def row_type(t: str) -> T.ArrayType:
+        return T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in TABLE_SCHEMAS[t].fields]))
+
+    schema = T.StructType([T.StructField(t, row_type(t)) for t in names])
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
+    return {t: conform_schema(doc.select(F.inline(F.coalesce(F.col(t), F.array().cast(row_type(t))))), t)
+            for t in names}

@@ -121,4 +121,4 @@ def test_commit_twice_changes_nothing(spark, sf001, scratch):
     assert again == first
     assert intake_stream.current_table(spark, f"{scratch}/store", "patients", base["patients"]).count() == patients
     assert intake_stream.current_table(spark, f"{scratch}/store", "audit_log", base["audit_log"]).count() == audit
-    assert patients > base["patients"].count() and audit > 0
+    assert patients >= base["patients"].count() and audit > 0

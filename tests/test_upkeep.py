@@ -89,3 +89,20 @@ def test_snapshots_rerun_and_expiry(spark, sf001, scratch):
     rows = later.collect()
     assert len(rows) == 16
     assert {r["expired"] for r in rows if r["snapshot_ts"] == dt.datetime(2024, 1, 1)} == {True}
+
+
+def test_bundle_file_and_conform(spark, scratch):
+    # A made-up bundle file in the older export layout.
+    doc = {"patients": [{"id": 5, "anketa_number": "T-5", "visit_date": "2023-1-5", "branch": "Terrace",
+                         "first_name": "A", "last_name": "B", "created_at": "2023-01-05 10:00:00+00"}],
+           "doctor_notes": [{"id": 9, "anketa_number": "T-5", "doctor": "D"}],
+           "sessions": [{"token": "x"}]}
+    path = f"{scratch}/bundle.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(doc, fh)
+    tables = bundle_io.read_bundle_file(spark, path)
+    assert "sessions" not in tables and tables["users"].count() == 0
+    p = tables["patients"].collect()[0]
+    assert p["visit_date"] == dt.date(2023, 1, 5) and p["created_at"] == dt.datetime(2023, 1, 5, 10)
+    assert p["father_name"] is None
+    assert tables["doctor_notes"].collect()[0]["note_type"] == "diagnosis"

@@ -92,3 +92,16 @@ def test_check_constraints_clean_and_dirty(spark, sf01):
              ["patients", "appointments", "holters", "service_orders", "doctors", "doctor_notes", "sessions"]}
     out = {(r["rule"], r["row_key"]) for r in integrity.check_constraints({**empty, "users": users}).collect()}
     assert ("pk", "1") in out and ("unique_username", "1") in out and ("role", "1") in out
+
+
+def test_scope_rows_by_role(spark, sf01):
+    from clinicforge.sources.tables import read_table
+    patients = read_table(spark, sf01, "patients")
+    total = patients.count()
+    terrace = patients.where("branch = 'Terrace'").count()
+    assert access.scope_rows(patients, "admin", None).count() == total
+    assert access.scope_rows(patients, "manager", None, "Terrace").count() == terrace
+    assert access.scope_rows(patients, "manager", None, "Harbor").count() == total
+    assert access.scope_rows(patients, "staff", "Terrace", "Northgate").count() == terrace
+    assert access.scope_rows(patients, "doctor", None).count() == total
+    assert access.scope_rows(patients, "doctor", None, strict=True).count() == 0
