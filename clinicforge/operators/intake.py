@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicforge.config import (BRANCHES, DELETABLE_TABLES, HOLTER_DURATIONS, NOTE_TYPES, RESULT_NOTE_TYPES,
@@ -133,9 +133,8 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
     v = (valid.join(F.broadcast(prefixes), "f_branch", "left").join(highest, "f_branch", "left")
          .withColumn("_explicit", explicit))
     # Explicit numbers that could be accepted: unused, and first among requests carrying them.
-    first_w = Window.partitionBy("f_anketa_number").orderBy("request_id")
     expl = (v.where("_explicit").join(stored_numbers, "f_anketa_number", "left_anti")
-            .withColumn("_rn", F.row_number().over(first_w)).where("_rn = 1")
+            .groupBy("f_anketa_number").agg(F.min("request_id").alias("request_id"))
             .select("request_id", F.lit(True).alias("_expl_ok")))
     v = v.join(expl, "request_id", "left").withColumn("_expl_ok", F.coalesce("_expl_ok", F.lit(False)))
     order = [F.col("request_id")]
@@ -148,11 +147,11 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
                                 F.col("_c") + F.greatest(F.coalesce("_h", F.lit(0)), F.col("_m")))
     v = v.withColumn("_number", F.when(F.col("_explicit"), F.col("f_anketa_number")).otherwise(generated))
     # A number is taken when stored already or carried by an earlier request.
-    taken_w = Window.partitionBy("_number").orderBy("request_id")
     stored = stored_numbers.select(F.col("f_anketa_number").alias("_number"), F.lit(True).alias("_stored"))
-    v = settle(v.join(stored, "_number", "left")
-               .withColumn("_first", F.row_number().over(taken_w) == 1)
-               .withColumn("reason", F.when(F.col("_stored").isNotNull() | ~F.col("_first"),
+    firsts = v.groupBy("_number").agg(F.min("request_id").alias("_first_request"))
+    v = settle(v.join(stored, "_number", "left").join(firsts, "_number", "left")
+               .withColumn("reason", F.when(F.col("_stored").isNotNull()
+                                            | (F.col("request_id") != F.col("_first_request")),
                                             F.lit("number_taken"))))
     accepted = v.where(F.col("reason").isNull())
     numbered = assign_ids(accepted.crossJoin(_max_id(patients)), order, chunk, F.col("_base"), "id")
@@ -190,9 +189,11 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
 
     Stored bookings block a request through an equi-join on (date, time,
     doctor). Requests competing among themselves can only meet on the same
-    (date, time), so each slot's requests are folded in arrival order,
-    carrying the doctors already taken; a request with any taken doctor fails
-    whole and frees its other doctors for later requests.
+    (date, time) through a shared doctor: one-doctor requests are settled by
+    the earliest request per (slot, doctor), and requests linked through
+    multi-doctor requests are folded per slot in arrival order, carrying the
+    doctors already taken; a request with any taken doctor fails whole and
+    frees its other doctors for later requests.
     """
     reqs = with_submitter(requests_of(requests, "appointment"), users)
     reqs = reqs.select("*", field_text("appointment_date").alias("f_date"),
@@ -222,15 +223,26 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
                                  F.col("doctor").alias("_doctor")).distinct()
     blocked = wanted.join(stored, ["_day", "_time", "_doctor"], "left_semi").select("request_id").distinct()
     open_reqs = valid.join(blocked, "request_id", "left_anti")
+    # Requests can only compete through a shared doctor. A one-doctor request
+    # whose doctor appears in no multi-doctor request of its slot competes
+    # only with other requests for that doctor, so the earliest wins: a
+    # partial-aggregated minimum per (slot, doctor). Only requests linked
+    # through multi-doctor requests are folded in arrival order per slot.
+    slots = open_reqs.select("request_id", "_day", "_time", F.explode("_doctors").alias("_doctor"),
+                             F.size("_doctors").alias("_n"))
+    shared = slots.where(F.col("_n") > 1).select("_day", "_time", "_doctor").distinct()
+    linked = slots.join(shared, ["_day", "_time", "_doctor"], "left_semi").select("request_id").distinct()
+    single = (slots.join(linked, "request_id", "left_anti").groupBy("_day", "_time", "_doctor")
+              .agg(F.min("request_id").alias("request_id")).select("request_id"))
     state0 = F.struct(F.array().cast("array<string>").alias("taken"), F.array().cast("array<bigint>").alias("ok"))
-    folded = (open_reqs.groupBy("_day", "_time")
+    folded = (open_reqs.join(linked, "request_id", "left_semi").groupBy("_day", "_time")
               .agg(F.array_sort(F.collect_list(F.struct("request_id", "_doctors"))).alias("_queue"))
               .select(F.explode(F.aggregate(
                   "_queue", state0,
                   lambda acc, r: F.when(F.arrays_overlap(acc["taken"], r["_doctors"]), acc).otherwise(
                       F.struct(F.concat(acc["taken"], r["_doctors"]).alias("taken"),
                                F.concat(acc["ok"], F.array(r["request_id"])).alias("ok"))))["ok"]).alias("request_id")))
-    winners = folded.withColumn("_won", F.lit(True))
+    winners = folded.unionByName(single).withColumn("_won", F.lit(True))
     decided = (judged.join(winners, "request_id", "left")
                .withColumn("reason", F.when(F.col("reason").isNull() & F.col("_won").isNull(), F.lit("conflict"))
                            .otherwise(F.col("reason"))))
@@ -451,10 +463,11 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
     ])
     judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     names = users.select(F.col("username").alias("f_username")).distinct().withColumn("_stored", F.lit(True))
-    w = Window.partitionBy("f_username").orderBy("request_id")
-    late = (judged.where(F.col("reason").isNull()).join(names, "f_username", "left")
-            .withColumn("_first", F.row_number().over(w) == 1)
-            .select("request_id", F.when(F.col("_stored").isNotNull() | ~F.col("_first"),
+    valid = judged.where(F.col("reason").isNull())
+    firsts = valid.groupBy("f_username").agg(F.min("request_id").alias("_first_request"))
+    late = (valid.join(names, "f_username", "left").join(firsts, "f_username", "left")
+            .select("request_id", F.when(F.col("_stored").isNotNull()
+                                         | (F.col("request_id") != F.col("_first_request")),
                                          F.lit("username_taken")).alias("_late")))
     decided = judged.join(late, "request_id", "left").withColumn("reason", F.coalesce("reason", "_late"))
     ok = F.col("reason").isNull()
@@ -510,9 +523,10 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
         ("authored_notes", (F.col("f_table") == "users") & F.col("_author").isNotNull()),
     ])
     judged = settle(reqs.withColumn("_early", early).withColumn("_own", late).drop("body_json"))
-    w = Window.partitionBy("f_table", "f_id")
-    first_ok = F.min(F.when(F.col("_early").isNull() & F.col("_own").isNull(), F.col("request_id"))).over(w)
-    judged = judged.withColumn("_first_ok", F.when(F.col("_early").isNull(), first_ok))
+    winners = (judged.where(F.col("_early").isNull() & F.col("_own").isNull())
+               .groupBy("f_table", "f_id").agg(F.min("request_id").alias("_winner")))
+    judged = (judged.join(winners, ["f_table", "f_id"], "left")
+              .withColumn("_first_ok", F.when(F.col("_early").isNull(), F.col("_winner"))))
     reason = (F.when(F.col("_early").isNotNull(), F.col("_early"))
               .when(F.col("request_id") > F.col("_first_ok"), F.lit("not_found"))
               .otherwise(F.col("_own")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.config import HOLTER_DURATIONS, ROLES, SERVICE_KINDS
@@ -72,10 +72,15 @@ UNION ALL SELECT 'audit_log', 0
 
 
 def _dupes(df: DataFrame, table: str, rule: str, keys: list[str], row_key: str) -> DataFrame:
-    """Rows sharing a non-NULL key with another row (every such row listed)."""
-    w = Window.partitionBy(*keys)
+    """Rows sharing a non-NULL key with another row (every such row listed).
+
+    Keys are counted with a partial-aggregated group-by, so a value repeated
+    very often is counted by many tasks; only repeated values are joined back.
+    """
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return (df.where(complete).withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
+    present = df.where(complete)
+    repeated = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    return (present.join(repeated, keys, "left_semi")
             .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     F.col(row_key).cast("string").alias("row_key")))
 
@@ -99,9 +104,9 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     Row-level rules (missing key, NOT NULL columns, allowed values) are
     evaluated in one scan per table: each row yields the array of rules it
-    breaks, exploded. Key rules use a window per key value; keys that should
-    be unique have tiny groups, so no task holds more than the duplicates of
-    one value. References are anti-joins against distinct user ids.
+    breaks, exploded. Key rules count each key with a partial-aggregated
+    group-by and join the repeated values back. References are anti-joins
+    against distinct user ids.
     """
     parts = []
     for table, df in tables.items():
