@@ -1,48 +1,86 @@
 """Incremental per-patient service rollup, merged batch by batch.
 
-The rollup and the ledger of merged batch names are versioned together:
-version ``n`` of both is the state after ``n`` merges. A batch already in
-the ledger is skipped, so rerunning any merge adds nothing twice; merging is
-a sum and a maximum per key, so batches may arrive in any order.
+The rollup is split into hash buckets of the patient number. A merge
+aggregates its batch per number, re-aggregates only the buckets the batch
+touches together with their current rows, and writes those buckets as a new
+generation ``gen=<n>/bucket=<b>``; untouched buckets keep their earlier
+generation. A ledger of merged batch names is versioned with the generations:
+generation ``n`` counts only once ledger version ``n`` exists, and a batch
+already in the ledger is skipped, so rerunning a merge adds nothing twice.
+Merging is a sum and a maximum per key, so batches may arrive in any order.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.functions.dates import service_day
-from clinicforge.sources.tables import TableStore
+from clinicforge.sources.tables import TableStore, path_exists
 
 ROLLUP = "service_rollup"
 LEDGER = "service_rollup_batches"
+BUCKETS = 64
+_SCHEMA = "anketa_number string, lines long, total long, last_service date"
+
+
+def _bucket(col) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS))
+
+
+def _generations(spark: SparkSession, store: TableStore, upto: int) -> dict[int, str]:
+    """Latest complete generation folder for each bucket, among generations 1..upto."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    latest: dict[int, str] = {}
+    for gen in range(1, upto + 1):
+        folder = f"{store.root}/{ROLLUP}/gen={gen}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in path.getFileSystem(conf).listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                latest[int(name.split("=", 1)[1])] = folder
+    return latest
 
 
-def _empty(spark):
-    return (spark.createDataFrame([], "anketa_number string, lines long, total long, last_service date"),
-            spark.createDataFrame([], "batch string"))
+def _rollup_as_of(spark: SparkSession, store: TableStore, version: int) -> DataFrame:
+    latest = _generations(spark, store, version)
+    if not latest:
+        return spark.createDataFrame([], _SCHEMA).withColumn("bucket", F.lit(0).cast("int"))
+    by_folder: dict[str, list[int]] = {}
+    for bucket, folder in latest.items():
+        by_folder.setdefault(folder, []).append(bucket)
+    parts = [spark.read.schema(_SCHEMA + ", bucket int").parquet(folder).where(F.col("bucket").isin(buckets))
+             for folder, buckets in by_folder.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def merge_service_batch(spark: SparkSession, store: TableStore, lines: DataFrame, batch_name: str) -> bool:
     """Merge one batch of service lines into the stored rollup; False when it was merged before."""
-    empty_rollup, empty_ledger = _empty(spark)
-    n = store.current_version(ROLLUP)
-    n = 0 if n is None else n
-    ledger = store.read_version_or(LEDGER, n, empty_ledger) if n else empty_ledger
+    n = store.current_version(LEDGER) or 0
+    ledger = store.read_version_or(LEDGER, n, spark.createDataFrame([], "batch string"))
     if ledger.where(F.col("batch") == batch_name).limit(1).count() > 0:
         return False
-    rollup = store.read_version_or(ROLLUP, n, empty_rollup) if n else empty_rollup
-    partial = (lines.groupBy("anketa_number")
-               .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total"),
-                    F.max(service_day(F.col("created_at"))).alias("last_service")))
-    merged = (rollup.unionByName(partial).groupBy("anketa_number")
-              .agg(F.sum("lines").cast("long").alias("lines"), F.sum("total").cast("long").alias("total"),
-                   F.max("last_service").alias("last_service")))
+    target = f"{store.root}/{ROLLUP}/gen={n + 1}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        partial = (lines.groupBy("anketa_number")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total"),
+                        F.max(service_day(F.col("created_at"))).alias("last_service"))
+                   .withColumn("bucket", _bucket(F.col("anketa_number")).cast("int")))
+        current = _rollup_as_of(spark, store, n).join(partial.select("bucket").distinct(), "bucket", "left_semi")
+        merged = (current.unionByName(partial).groupBy("bucket", "anketa_number")
+                  .agg(F.sum("lines").cast("long").alias("lines"), F.sum("total").cast("long").alias("total"),
+                       F.max("last_service").alias("last_service")))
+        merged.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(target)
     store.write(LEDGER, ledger.unionByName(spark.createDataFrame([(batch_name,)], "batch string")), version=n + 1)
-    store.write(ROLLUP, merged, version=n + 1)
     return True
 
 
 def current_rollup(spark: SparkSession, store: TableStore) -> DataFrame:
-    n = store.current_version(ROLLUP)
-    return store.read_version_or(ROLLUP, n, _empty(spark)[0]) if n else _empty(spark)[0]
+    """The rollup after every recorded merge: one row per patient number."""
+    n = store.current_version(LEDGER) or 0
+    return _rollup_as_of(spark, store, n).select("anketa_number", "lines", "total", "last_service")
