@@ -33,10 +33,16 @@ BRANCH_NAMES = [b for b, _ in BRANCHES]
 
 @dataclass
 class IntakeResult:
-    """Outcome per request, rows to append (with new ids) and audit entries."""
+    """Outcome per request, rows to append (with new ids) and audit entries.
+
+    ``audit`` is numbered after the stored audit log; ``audit_rows`` are the
+    same entries before numbering, for callers that number several jobs'
+    entries together.
+    """
     outcomes: DataFrame
     rows: DataFrame | None = None
     audit: DataFrame | None = None
+    audit_rows: DataFrame | None = None
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -170,9 +176,8 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
         c("passport").alias("passport"), c("phone").alias("phone"), c("email").alias("email"),
         status.alias("status"), c("payment").alias("payment"), c("notes").alias("notes"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "patients"),
-                          audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "patients")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------ appointments
@@ -269,8 +274,8 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
         F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
-    audit = _number_audit(_audit(per_request, "appointments"), audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(per_request, "appointments")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ----------------------------------------------------------------- holters
@@ -326,8 +331,8 @@ def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | No
         F.col("f_return_status").alias("return_status"), F.col("f_actual_return").alias("actual_return"),
         F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
-    audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "holters"), audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "holters")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ----------------------------------------------------------- service orders
@@ -398,8 +403,8 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
-    audit = _number_audit(_audit(per_request, "service_orders"), audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(per_request, "service_orders")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------------- notes
@@ -440,9 +445,8 @@ def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFram
         F.col("f_prescription").alias("prescription"), F.col("f_notes").alias("notes"),
         F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
-    audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "doctor_notes"),
-                          audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "doctor_notes")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------------- users
@@ -484,8 +488,8 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
                            F.lit("").alias("password_hash"), F.col("_role").alias("role"), branch.alias("branch"),
                            doctor_name.alias("doctor_name"), F.lit(1).alias("active"),
                            F.col("received_at").alias("created_at"))
-    audit = _number_audit(_audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "users"), audit_log)
-    return IntakeResult(outcomes, rows, audit)
+    audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "users")
+    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # --------------------------------------------------------------- deletions
@@ -544,15 +548,20 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
     audit_rows = gone.select("user_id", F.lit("delete").alias("action"), F.col("f_table").alias("entity"),
                              F.col("f_id").cast("string").alias("entity_id"),
                              F.col("received_at").alias("created_at"), "request_id")
-    audit = _number_audit(audit_rows, audit_log)
-    return IntakeResult(outcomes, None, audit), next_tables
+    return IntakeResult(outcomes, None, _number_audit(audit_rows, audit_log), audit_rows), next_tables
+
 
+def per_request_outcomes(outcomes: DataFrame, entity: str, several_rows: bool = False) -> DataFrame:
+    """One (request_id, entity, accepted, reason) row per request of an intake job's outcomes.
 
-def per_request_outcomes(outcomes: DataFrame, entity: str) -> DataFrame:
-    """One (request_id, entity, accepted, reason) row per request of an intake job's outcomes."""
+    Jobs reporting one row per accepted line or doctor (``several_rows``) are
+    reduced per request; the others already have one row per request.
+    """
     flag = "deleted" if "deleted" in outcomes.columns else "accepted"
-    return (outcomes.groupBy("request_id").agg(F.first(flag).alias("accepted"), F.first("reason").alias("reason"))
-            .select("request_id", F.lit(entity).alias("entity"), "accepted", "reason"))
+    if several_rows:
+        outcomes = (outcomes.groupBy("request_id")
+                    .agg(F.first(flag).alias(flag), F.first("reason").alias("reason")))
+    return outcomes.select("request_id", F.lit(entity).alias("entity"), F.col(flag).alias("accepted"), "reason")
 
 
 WRITE_ENTITIES = ["patient", "appointment", "holter", "service_order", "note", "user", "delete"]
@@ -563,9 +572,10 @@ def judge_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     users = tables["users"]
     parts = [
         per_request_outcomes(register_patients(requests, tables["patients"], users).outcomes, "patient"),
-        per_request_outcomes(book_appointments(requests, tables["appointments"], users).outcomes, "appointment"),
+        per_request_outcomes(book_appointments(requests, tables["appointments"], users).outcomes, "appointment",
+                             several_rows=True),
         per_request_outcomes(issue_holters(requests, users).outcomes, "holter"),
-        per_request_outcomes(order_services(requests, users).outcomes, "service_order"),
+        per_request_outcomes(order_services(requests, users).outcomes, "service_order", several_rows=True),
         per_request_outcomes(write_doctor_notes(requests, tables["patients"], users).outcomes, "note"),
         per_request_outcomes(create_users(requests, users).outcomes, "user"),
         per_request_outcomes(apply_deletions(requests, users, {n: tables[n] for n in DELETABLE_TABLES},
@@ -590,8 +600,10 @@ def judge_all(requests: DataFrame, tables: dict[str, DataFrame]):
     deletions, next_tables = apply_deletions(
         requests, users, {n: tables[n] for n in DELETABLE_TABLES}, tables["doctor_notes"], tables["sessions"])
     outcomes = reduce(DataFrame.unionByName, [
-        per_request_outcomes(reg.outcomes, "patient"), per_request_outcomes(book.outcomes, "appointment"),
-        per_request_outcomes(hol.outcomes, "holter"), per_request_outcomes(orders.outcomes, "service_order"),
+        per_request_outcomes(reg.outcomes, "patient"),
+        per_request_outcomes(book.outcomes, "appointment", several_rows=True),
+        per_request_outcomes(hol.outcomes, "holter"),
+        per_request_outcomes(orders.outcomes, "service_order", several_rows=True),
         per_request_outcomes(notes.outcomes, "note"), per_request_outcomes(accounts.outcomes, "user"),
         per_request_outcomes(deletions.outcomes, "delete")])
     appends = {"patients": reg.rows, "appointments": book.rows, "holters": hol.rows,
@@ -601,15 +613,14 @@ def judge_all(requests: DataFrame, tables: dict[str, DataFrame]):
     dropped_users = gone.where(F.col("entity") == "users").select(F.col("entity_id").alias("user_id"))
     deletes["sessions"] = tables["sessions"].join(dropped_users, "user_id", "left_semi").select("token")
     audit_rows = reduce(DataFrame.unionByName,
-                        [r.audit for r in [reg, book, hol, orders, notes, accounts, deletions]])
+                        [r.audit_rows for r in [reg, book, hol, orders, notes, accounts, deletions]])
     audit = renumber_audit(audit_rows, tables["audit_log"])
     return outcomes, appends, deletes, audit
 
 
 def renumber_audit(audit: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Give audit entries from several jobs one increasing id sequence after the stored log."""
-    keyed = audit.withColumn("_order", F.col("id"))
-    numbered = assign_ids(keyed.crossJoin(_max_id(audit_log)),
-                          [F.col("created_at"), F.col("entity"), F.col("_order")],
-                          F.to_date("created_at"), F.col("_base"), "id")
+    numbered = assign_ids(audit.crossJoin(_max_id(audit_log)),
+                          [F.col("request_id"), F.col("entity"), F.col("entity_id")],
+                          request_chunk(F.col("request_id")), F.col("_base"), "id")
     return numbered.select("id", "user_id", "action", "entity", "entity_id", "created_at")
