@@ -106,3 +106,12 @@ def test_bundle_file_and_conform(spark, scratch):
     assert p["visit_date"] == dt.date(2023, 1, 5) and p["created_at"] == dt.datetime(2023, 1, 5, 10)
     assert p["father_name"] is None
     assert tables["doctor_notes"].collect()[0]["note_type"] == "diagnosis"
+
+
+def test_commit_legacy_import_writes_versions(spark, sf001, scratch):
+    marks = {r["table_name"]: r["max_id"] for r in upkeep.commit_legacy_import(spark, sf001, f"{scratch}/store").collect()}
+    imported = upkeep.import_legacy_tables(spark, sf001)
+    assert marks["patients"] == imported["patients"].agg({"id": "max"}).collect()[0][0]
+    assert set(marks) >= {"patients", "appointments", "users", "audit_log"}
+    again = upkeep.import_legacy_tables(spark, sf001)["patients"]
+    assert again.exceptAll(imported["patients"]).count() == 0
