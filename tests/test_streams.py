@@ -122,3 +122,10 @@ def test_commit_twice_changes_nothing(spark, sf001, scratch):
     assert intake_stream.current_table(spark, f"{scratch}/store", "patients", base["patients"]).count() == patients
     assert intake_stream.current_table(spark, f"{scratch}/store", "audit_log", base["audit_log"]).count() == audit
     assert patients >= base["patients"].count() and audit > 0
+
+
+def test_stream_source_path_for_files_and_folders(spark, sf001, scratch):
+    from clinicforge.sources.tables import stream_source_path
+    assert stream_source_path(spark, sf001, "activity").endswith("activity.parque[t]")
+    read_table(spark, sf001, "activity").write.parquet(f"{scratch}/activity.parquet")
+    assert stream_source_path(spark, scratch, "activity") == f"{scratch}/activity.parquet"
