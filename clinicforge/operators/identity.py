@@ -1,12 +1,8 @@
 """Registrations of the same person, linked by shared phone, passport or email.
 
-Clusters are the connected components of the graph whose edges join a
-registration to each of its link keys. Components are found by alternating
-minimum-label propagation (registration -> key -> registration), plus one
-pointer-jumping step per round so long chains shrink quickly. Each round is
-a pair of aggregations and joins; its result is checkpointed so lineage
-stays short, and rounds stop when no label changes. A key shared by very
-many registrations is just a large group in a partial-aggregated minimum.
+Clusters are the connected components of the graph that joins every registration to
+the first registration with the same link key, so a key shared by very many
+registrations adds one edge for each of them and no pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicforge.functions.graph import component_labels
 from clinicforge.functions.text import fold_ascii
 
 
@@ -29,29 +26,17 @@ def link_keys(patients: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def identity_clusters(patients: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(patients: DataFrame) -> DataFrame:
     """(patient_id, cluster_id, cluster_size): cluster_id is the smallest id in the component."""
-    edges = link_keys(patients).checkpoint(eager=True)
-    labels = patients.select(F.col("id").alias("patient_id"), F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = (edges.join(key_min, "key").groupBy("patient_id")
-                   .agg(F.min("key_label").alias("reached")))
-        stepped = (labels.join(reached, "patient_id", "left")
-                   .select("patient_id", F.least("label", F.coalesce("reached", "label")).alias("label")))
-        # Pointer jumping: adopt the label of one's label.
-        parent = stepped.select(F.col("patient_id").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("patient_id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "patient_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("patient_id", F.col("label").alias("cluster_id"),
-                                              F.col("cluster_size").cast("long"))
+    keys = link_keys(patients)
+    first = keys.groupBy("key").agg(F.min("patient_id").alias("first_id"))
+    edges = keys.join(first, "key").where("patient_id <> first_id")
+    labels = component_labels(edges, "patient_id", "first_id")
+    clusters = (patients.select(F.col("id").alias("patient_id"))
+                .join(labels.withColumnRenamed("node", "patient_id"), "patient_id", "left")
+                .select("patient_id", F.coalesce("component", "patient_id").alias("cluster_id")))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size")
 
 
 PATIENT_IDENTITY_CLUSTERS_SQL = """
