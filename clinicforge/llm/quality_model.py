@@ -153,6 +153,16 @@ def score_quality(features: DataFrame, model: QualityModel, key: str = "doc_id")
     return features.select(key, "features").mapInArrow(scored, f"`{key}` {dict(features.dtypes)[key]}, score double")
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least ``least``."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            yield part.filter(pa.array(model.score(text_features(part.column(text))) >= least))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def is_held_out(key: Column) -> Column:
     """A fixed third of the documents that nothing is learnt from."""
     return F.crc32(key.cast("string")) % 3 == 1

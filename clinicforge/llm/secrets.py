@@ -62,14 +62,14 @@ class RandomStringModel:
 
     @staticmethod
     def fit(random_strings: list[str], identifiers: list[str], threshold: float = 0.5) -> RandomStringModel:
-        """Train both models with add-one smoothing over the characters of either sample."""
+        """Train both models; steps that a sample has rarely seen fall back to how common their second character is."""
         steps = []
-        letters = len(set("".join(random_strings)) | set("".join(identifiers))) or 1
         for tokens in (random_strings, identifiers):
             counts = np.zeros((128, 128))
             if tokens:
                 np.add.at(counts, _classes(tokens), 1)
-            steps.append(np.log((counts + 1) / (counts.sum(1, keepdims=True) + letters)))
+            single = (counts.sum(0) + 0.5) / (counts.sum() + 64)
+            steps.append(np.log((counts + 10 * single) / (counts.sum(1, keepdims=True) + 10)))
         return RandomStringModel(steps[0] - steps[1], threshold)
 
     def score(self, token: str) -> float:
