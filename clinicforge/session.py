@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +56,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let the cluster delete shuffle files of results that nothing refers to any more.
+
+    Spark deletes them once the objects behind them are collected as garbage, which a long job of
+    several rounds may otherwise not see before its disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
