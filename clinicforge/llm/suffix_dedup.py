@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicforge.llm.arrowtext import SubstringHashes, slices, utf8
-from clinicforge.session import stored
+from clinicforge.session import release_finished, stored
 
 LENGTH = 50
 #: Length of the prefixes that the first round ranks.
-SEED = 24
+SEED = 30
 
 
 class Strings:
@@ -120,16 +120,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     def again(rows: DataFrame) -> DataFrame:
         return docs.join(rows.groupBy("id").agg(F.collect_list("at").alias("at")), "id")
 
-    first = elsewhere(_batches(docs, "seed long, id long, at int", length, seed, seeds), "seed").select("id", "at")
-    second = _batches(again(first), "seed long, around long, id long, at int, last int", length, seed, contexts)
+    def settled(rows: DataFrame, name: str) -> DataFrame:
+        """Each round ends with a small table, and the shuffle files behind it can go."""
+        done = stored(rows, name)
+        release_finished(docs.sparkSession)
+        return done
+
+    first = settled(elsewhere(_batches(docs, "seed long, id long, at int", length, seed, seeds), "seed").select("id", "at"), "seeds")
     same, all_same = Window.partitionBy("seed", "around"), Window.partitionBy("seed")
-    second = stored(second.withColumn("low", F.min("id").over(same))
-                    .withColumn("mixed", F.min("around").over(all_same) < F.max("around").over(all_same))
-                    .where("low < id OR mixed"), "contexts")
-    settled = second.where("low < id").select("id", F.col("at").alias("start"), (F.col("last") + length).alias("end"))
-    third = _batches(again(second.where("low = id").select("id", "at")), "string long, id long, at int", length, seed, whole)
-    edges = elsewhere(third, "string").where("low < id").select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    return settled.union(edges)
+    second = settled(_batches(again(first), "seed long, around long, id long, at int, last int", length, seed, contexts)
+                     .withColumn("low", F.min("id").over(same))
+                     .withColumn("mixed", F.min("around").over(all_same) < F.max("around").over(all_same))
+                     .where("low < id OR mixed").select("id", "at", "last", "low"), "contexts")
+    third = settled(elsewhere(_batches(again(second.where("low = id").select("id", "at")), "string long, id long, at int",
+                                       length, seed, whole), "string").where("low < id").select("id", "at"), "strings")
+    return second.where("low < id").select("id", F.col("at").alias("start"), (F.col("last") + length).alias("end")).union(
+        third.select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
