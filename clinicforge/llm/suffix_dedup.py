@@ -120,20 +120,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     def again(rows: DataFrame) -> DataFrame:
         return docs.join(rows.groupBy("id").agg(F.collect_list("at").alias("at")), "id")
 
-    def settled(rows: DataFrame, name: str) -> DataFrame:
-        """Each round ends with a small table, and the shuffle files behind it can go."""
-        done = stored(rows, name)
-        release_finished(docs.sparkSession)
-        return done
-
-    first = settled(elsewhere(_batches(docs, "seed long, id long, at int", length, seed, seeds), "seed").select("id", "at"), "seeds")
+    # Each round ends with a small table, after which the shuffle files behind it can go.
+    first = stored(elsewhere(_batches(docs, "seed long, id long, at int", length, seed, seeds), "seed").select("id", "at"), "seeds")
+    release_finished(docs.sparkSession)
     same, all_same = Window.partitionBy("seed", "around"), Window.partitionBy("seed")
-    second = settled(_batches(again(first), "seed long, around long, id long, at int, last int", length, seed, contexts)
+    second = stored(_batches(again(first), "seed long, around long, id long, at int, last int", length, seed, contexts)
                      .withColumn("low", F.min("id").over(same))
                      .withColumn("mixed", F.min("around").over(all_same) < F.max("around").over(all_same))
                      .where("low < id OR mixed").select("id", "at", "last", "low"), "contexts")
-    third = settled(elsewhere(_batches(again(second.where("low = id").select("id", "at")), "string long, id long, at int",
+    release_finished(docs.sparkSession)
+    third = stored(elsewhere(_batches(again(second.where("low = id").select("id", "at")), "string long, id long, at int",
                                        length, seed, whole), "string").where("low < id").select("id", "at"), "strings")
+    release_finished(docs.sparkSession)
     return second.where("low < id").select("id", F.col("at").alias("start"), (F.col("last") + length).alias("end")).union(
         third.select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
