@@ -62,7 +62,9 @@ def release_finished(spark: SparkSession) -> None:
     """Let the cluster delete shuffle files of results that nothing refers to any more.
 
     Spark deletes them once the objects behind them are collected as garbage, which a long job of
-    several rounds may otherwise not see before its disks are full.
+    several rounds may otherwise not see before its disks are full. What the first pass finds
+    can hold on to more, which only the second one frees.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
