@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clinicforge.functions.graph import component_labels
 from clinicforge.llm.arrowtext import LOWER, SubstringHashes, mix, slices, utf8, words
-from clinicforge.session import stored
+from clinicforge.session import release_finished, stored
 
 #: Counters of the table of shingle frequencies.
 COUNTERS = 1 << 16
@@ -123,12 +123,22 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * differ <= (100 - percent) * (x + y))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Sets are only kept of documents in a pair."""
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, _, before = shingle_sets(part.column("text"), size)
+            yield pa.record_batch([part.column("id"), _arrays(hashes, before)], names=["id", "hashes"])
+
+    pairs = stored(pairs, "pairs")
+    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = stored(rows.mapInArrow(whole_sets, "id long, hashes array<long>").join(named, "id", "left_semi").dropDuplicates(["id"]), "sets")
+    release_finished(rows.sparkSession)
     left, right = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha")), sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
     both = F.size(F.array_intersect("ha", "hb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("ha") + F.size("hb") - both)).select("a", "b"))
+    return stored(pairs.join(left, "a").join(right, "b")
+                  .where(100 * both >= percent * (F.size("ha") + F.size("hb") - both)).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -140,25 +150,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
     known = stored(prefixes(rows, shingle_counts(rows, size), size, percent), "prefixes")
-    equal = known.where("n > 0").groupBy("n", "f1", "f2").agg(F.min_by(F.struct("id", "typical", "extra", "b0", "b1", "b2", "b3", "prefix"), "id").alias("r"))
-    nodes = stored(equal.select("n", "f1", "f2", "r.*"), "nodes")
-    tokens = nodes.select("id", "typical", F.posexplode("prefix").alias("rank", "token"))
+    nodes = stored(known.where("n > 0").groupBy("n", "f1", "f2")
+                   .agg(F.min_by(F.struct("id", "typical", "extra", "b0", "b1", "b2", "b3"), "id").alias("r")).select("n", "f1", "f2", "r.*"), "nodes")
+    tokens = known.select("id", "typical", "prefix").join(nodes.select("id"), "id", "left_semi").select(
+        "id", "typical", F.posexplode("prefix").alias("rank", "token"))
     groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.max_by("id", F.struct("typical", "id")).alias("hub")).where("members > 1")
     shared = stored(tokens.drop("typical").join(groups, "token").select("token", "id", "rank", "hub"), "shared")
-    traits = nodes.drop("prefix", "f1", "f2", "typical")
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            hashes, _, before = shingle_sets(part.column("text"), size)
-            yield pa.record_batch([part.column("id"), _arrays(hashes, before)], names=["id", "hashes"])
-
-    sets = stored(rows.mapInArrow(whole_sets, "id long, hashes array<long>")
-                  .join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "sets")
+    del tokens, groups
+    release_finished(docs.sparkSession)
+    traits = nodes.drop("f1", "f2", "typical")
 
     spokes = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     near = (spokes.join(traits.alias("x"), F.col("a") == F.col("x.id")).join(traits.alias("y"), F.col("b") == F.col("y.id"))
             .where(_may_link(percent)).select("a", "b"))
-    links = stored(_verified(near, sets, percent), "links")
+    links = _verified(near, rows, size, percent)
     joined = component_labels(links)
 
     # What is left: pairs of different components that share enough of their prefixes.
@@ -172,7 +177,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
                                     & (F.col("x.component") != F.col("y.component")) & _may_link(percent) & inside[0] & inside[1])
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.first(need).alias("need"))
              .where("met > need").select("a", "b"))
-    more = stored(_verified(apart, sets, percent), "links")
+    more = _verified(apart, rows, size, percent)
     if not more.isEmpty():
         joined = component_labels(links.union(more))
     labels = nodes.select("n", "f1", "f2", "id").join(joined.withColumnRenamed("node", "id"), "id", "left").select(
