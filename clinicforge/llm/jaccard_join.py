@@ -30,6 +30,8 @@ COUNTERS = 1 << 16
 #: Expected candidates above which a prefix grows, once for each doubling, and how often at most.
 COST, MOST_EXTRA = 64.0, 4
 BITS = 256
+#: Sets above this size would fill that bitmap, and have one of ``WIDE_BITS`` too.
+LARGE_SET, WIDE_BITS = 500, 4096
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +102,11 @@ def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
             taken = rank < (shortest + extra)[doc]
             bits = np.bincount(doc * BITS + (hashes >> np.uint64(56)).astype(np.int64), minlength=len(n) * BITS) % 2
             packed = np.packbits(bits.reshape(len(n), BITS).astype(np.uint8), axis=1).view(np.int64)
+            large = n > LARGE_SET
+            at = np.flatnonzero(large[doc])
+            row = np.cumsum(large) - 1
+            wide = np.bincount(row[doc[at]] * WIDE_BITS + (hashes[at] >> np.uint64(52)).astype(np.int64), minlength=large.sum() * WIDE_BITS) % 2
+            wide = np.packbits(wide.astype(np.uint8)).view(np.uint64)
             sums = [np.zeros(len(n), np.uint64) for _ in range(2)]
             for total, salt in zip(sums, (1, 2)):
                 np.add.at(total, doc, mix(hashes + np.uint64(salt)))
@@ -107,10 +114,11 @@ def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
                 part.column("id"), pa.array(n), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                 pa.array(np.bincount(doc, often, len(n)) / np.maximum(n, 1)), pa.array(extra),
                 *[pa.array(np.ascontiguousarray(packed[:, k])) for k in range(4)],
-                _arrays(hashes[order][taken], np.concatenate([[0], np.cumsum(np.bincount(doc[taken], minlength=len(n)))]))],
-                names=["id", "n", "f1", "f2", "typical", "extra", "b0", "b1", "b2", "b3", "prefix"])
+                _arrays(hashes[order][taken], np.concatenate([[0], np.cumsum(np.bincount(doc[taken], minlength=len(n)))])),
+                _arrays(wide, np.concatenate([[0], np.cumsum(large * (WIDE_BITS // 64))]))],
+                names=["id", "n", "f1", "f2", "typical", "extra", "b0", "b1", "b2", "b3", "prefix", "wide"])
 
-    return docs.mapInArrow(made, "id long, n long, f1 long, f2 long, typical double, extra long, b0 long, b1 long, b2 long, b3 long, prefix array<long>")
+    return docs.mapInArrow(made, "id long, n long, f1 long, f2 long, typical double, extra long, b0 long, b1 long, b2 long, b3 long, prefix array<long>, wide array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -123,7 +131,7 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * differ <= (100 - percent) * (x + y))
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, bitmaps: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough. Sets are only kept of documents in a pair."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +139,13 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
             hashes, _, before = shingle_sets(part.column("text"), size)
             yield pa.record_batch([part.column("id"), _arrays(hashes, before)], names=["id", "hashes"])
 
-    pairs = stored(pairs, "pairs")
+    # Large sets are first compared by their wide bitmaps, as the small ones are full.
+    differ = F.aggregate(F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.id"), "left").join(bitmaps.alias("y"), F.col("b") == F.col("y.id"), "left")
+                   .where(F.coalesce((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")), F.lit(True)))
+                   .select("a", "b"), "pairs")
     named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(rows.mapInArrow(whole_sets, "id long, hashes array<long>").join(named, "id", "left_semi").dropDuplicates(["id"]), "sets")
+    sets = stored(rows.join(named, "id", "left_semi").mapInArrow(whole_sets, "id long, hashes array<long>").dropDuplicates(["id"]), "sets")
     release_finished(rows.sparkSession)
     left, right = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha")), sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
     both = F.size(F.array_intersect("ha", "hb"))
@@ -151,19 +163,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
     known = stored(prefixes(rows, shingle_counts(rows, size), size, percent), "prefixes")
     nodes = stored(known.where("n > 0").groupBy("n", "f1", "f2")
-                   .agg(F.min_by(F.struct("id", "typical", "extra", "b0", "b1", "b2", "b3"), "id").alias("r")).select("n", "f1", "f2", "r.*"), "nodes")
+                   .agg(F.min_by(F.struct("id", "typical", "extra", "b0", "b1", "b2", "b3", "wide"), "id").alias("r")).select("n", "f1", "f2", "r.*"), "nodes")
     tokens = known.select("id", "typical", "prefix").join(nodes.select("id"), "id", "left_semi").select(
         "id", "typical", F.posexplode("prefix").alias("rank", "token"))
     groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.max_by("id", F.struct("typical", "id")).alias("hub")).where("members > 1")
     shared = stored(tokens.drop("typical").join(groups, "token").select("token", "id", "rank", "hub"), "shared")
     del tokens, groups
     release_finished(docs.sparkSession)
-    traits = nodes.drop("f1", "f2", "typical")
+    traits = nodes.drop("f1", "f2", "typical", "wide")
+    bitmaps = nodes.where("size(wide) > 0").select("id", "n", "wide")
 
     spokes = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     near = (spokes.join(traits.alias("x"), F.col("a") == F.col("x.id")).join(traits.alias("y"), F.col("b") == F.col("y.id"))
             .where(_may_link(percent)).select("a", "b"))
-    links = _verified(near, rows, size, percent)
+    links = _verified(near, bitmaps, rows, size, percent)
     joined = component_labels(links)
 
     # What is left: pairs of different components that share enough of their prefixes.
@@ -177,7 +190,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
                                     & (F.col("x.component") != F.col("y.component")) & _may_link(percent) & inside[0] & inside[1])
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.first(need).alias("need"))
              .where("met > need").select("a", "b"))
-    more = _verified(apart, rows, size, percent)
+    more = _verified(apart, bitmaps, rows, size, percent)
     if not more.isEmpty():
         joined = component_labels(links.union(more))
     labels = nodes.select("n", "f1", "f2", "id").join(joined.withColumnRenamed("node", "id"), "id", "left").select(
