@@ -126,8 +126,8 @@ def category_coverage(requests: DataFrame, doctors: DataFrame, items: DataFrame)
                            (picked["rule"] == allowed["rule"]) & (picked["category"] == allowed["_cat"]), "left")
     marked = eligible.join(
         lines,
-        eligible["basket_id"].eqNullSafe(lines["basket_id"]) & (eligible["doctor"] == lines["doctor"])
-        & (eligible["_cat"] == lines["category"]) & (eligible["_label"] == lines["label"]), "left")
+        eligible["basket_id"].eqNullSafe(lines["basket_id"]) & eligible["doctor"].eqNullSafe(lines["doctor"])
+        & (eligible["_cat"] == lines["category"]) & eligible["_label"].eqNullSafe(lines["label"]), "left")
     counts = marked.groupBy(picked["basket_id"], picked["doctor"], picked["category"]).agg(
         F.count("_cat").alias("eligible"), F.count_if(F.col("_chosen")).alias("chosen"))
     coverage = (F.when(F.col("chosen") == 0, F.lit("none"))

@@ -282,7 +282,7 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
 
 def _json_integer(name: str) -> Column:
     t = field_type(name)
-    return (t == "BIGINT") | (t == "INT") | (t == "SMALLINT") | (t == "TINYINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    return (t == "BIGINT") | (t == "INT") | (t == "SMALLINT") | (t == "TINYINT")
 
 
 def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | None = None,
@@ -360,11 +360,12 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
     kept = F.filter(indexed, lambda x: x["service_name"].isNotNull() & (x["service_name"] != ""))
 
     def int_type(t: Column) -> Column:
-        return (t == "BIGINT") | (t == "INT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        return (t == "BIGINT") | (t == "INT")
 
     def price_ok(x: Column) -> Column:
         return (x["price_text"].isNull() | (x["price_text"] == "") | int_type(x["price_type"])
-                | ((x["price_type"] == "STRING") & x["price_text"].rlike(r"^[+-]?[0-9]+$")))
+                | ((x["price_type"] == "STRING") & x["price_text"].rlike(r"^[+-]?[0-9]+$")
+                   & x["price_text"].try_cast("long").isNotNull()))
 
     reqs = reqs.select("*", field_text("kind").alias("f_kind"), field_text("branch").alias("f_branch"),
                        field_text("anketa_number").alias("f_number"), F.coalesce(kept, F.array()).alias("_lines"),
