@@ -166,7 +166,10 @@ def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts per known format and the list of all spans."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = find_secrets(docs, RandomStringModel.fit(*labelled_tokens(docs)))
-    count = {k: F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS}
-    return found.select("doc_id", count["assign"], count["access"], count["hex"],
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(_joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
-                        _joined(F.col("spans")).alias("spans"), count["random"])
+                        _joined(F.col("spans")).alias("spans"), count("random"))
