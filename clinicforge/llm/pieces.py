@@ -12,9 +12,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -144,53 +144,51 @@ class Encoder:
         plain = {p.encode(): i for i, (p, ok) in enumerate(zip(vocabulary.pieces, vocabulary.plain)) if ok}
         self.trie = DoubleArrayTrie(plain)
         self.unknown_score = min(self.scores[i] for i in plain.values()) - UNKNOWN_PENALTY
+        #: Score of the piece that ends at each node of the trie.
+        self.gains = [self.scores[i] if i >= 0 else -math.inf for i in self.trie.value]
+        first = vocabulary.bytes_at
+        self.spelled = [bytes((i - first,)) if 0 <= first <= i < first + 256 else p.replace(MARKER, " ").encode()
+                        for i, p in enumerate(vocabulary.pieces)]
         self.solved = Remembered(self.solve)
 
-    def solve(self, chunk: str) -> tuple[int, ...]:
-        """Viterbi over one run of markers and the word after it."""
+    def solve(self, chunk: str) -> bytes:
+        """Viterbi over one run of markers and the word after it; ids as 32-bit numbers."""
         text = chunk.encode()
-        n, scores = len(text), self.scores
-        base, check, value = self.trie.base, self.trie.check, self.trie.value
-        best: list[float] = [-math.inf] * (n + 1)
-        came: list[tuple[int, int]] = [(0, -1)] * (n + 1)
+        n, unknown = len(text), self.unknown_score
+        base, check, gains = self.trie.base, self.trie.check, self.gains
+        best = [-math.inf] * (n + 1)
+        start, last = [0] * (n + 1), [-1] * (n + 1)
         best[0], at = 0.0, 0
         while at < n:
             lead, score, node, end = text[at], best[at], 0, at
             after = at + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
-            covered = False
+            # Any piece of this one character scores higher, and takes its place below.
+            if score + unknown > best[after]:
+                best[after], start[after], last[after] = score + unknown, at, -1
             while end < n and check[child := base[node] + text[end]] == node:
                 node, end = child, end + 1
-                if (piece := value[node]) >= 0:
-                    covered |= end == after
-                    if score + scores[piece] > best[end]:
-                        best[end], came[end] = score + scores[piece], (at, piece)
-            if not covered and score + self.unknown_score > best[after]:
-                best[after], came[after] = score + self.unknown_score, (at, -1)
+                if (total := score + gains[node]) > best[end]:
+                    best[end], start[end], last[end] = total, at, node
             at = after
         ids: list[int] = []
         while at:
-            start, piece = came[at]
-            if piece >= 0:
-                ids.append(piece)
+            if last[at] >= 0:
+                ids.append(self.trie.value[last[at]])
             elif self.vocabulary.bytes_at >= 0:
-                ids += [self.vocabulary.bytes_at + b for b in reversed(text[start:at])]
+                ids += [self.vocabulary.bytes_at + b for b in reversed(text[start[at]:at])]
             else:
                 ids.append(self.vocabulary.unknown)
-            at = start
-        return tuple(reversed(ids))
+            at = start[at]
+        return array("i", reversed(ids)).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.solved.of(chunks(text))))
+    def encode(self, text: str) -> array:
+        ids = array("i")
+        ids.frombytes(b"".join(self.solved.of(chunks(text))))
+        return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ids: byte pieces are joined to characters, markers become spaces, the first one goes."""
-        first, pieces = self.vocabulary.bytes_at, self.vocabulary.pieces
-        if first >= 0 and any(first <= i < first + 256 for i in set(ids)):
-            text = b"".join(bytes((i - first,)) if first <= i < first + 256 else pieces[i].encode()
-                            for i in ids).decode(errors="replace")
-        else:
-            text = "".join(map(pieces.__getitem__, ids))
-        return text.replace(MARKER, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -201,16 +199,16 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ke
     are independent: repeated keys stay, an empty table gives an empty table, and other columns
     are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for part in slices(batches):
             texts = text_list(part.column("text"))
             ids = [encoder.encode(t) for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+            flat = np.frombuffer(b"".join(ids), np.int32)
             yield pa.record_batch([
                 part.column("key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
@@ -222,11 +220,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ke
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", key: str = "doc_id") -> DataFrame:
     """(key, text) for rows of piece ids; null ids give an empty text."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = rows.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
     rows = rows.select(rows[key].alias("key"), rows[ids].alias("ids"))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for batch in batches:
             texts = [encoder.decode(x.as_py() or []) for x in batch.column("ids")]
             yield pa.record_batch([batch.column("key"), pa.array(texts, pa.string())], names=[key, "text"])
