@@ -194,12 +194,10 @@ def apply_role_changes(requests: DataFrame, users: DataFrame) -> DataFrame:
     changed = F.col("new_role").isNotNull()
     role = F.when(changed, F.col("new_role")).otherwise(F.col("role"))
     return joined.select(
-        "id", "username", role.alias("role"),
+        "id", "username", "password_hash", role.alias("role"),
         F.when(changed & (role != "staff"), F.lit(None)).otherwise(F.col("branch")).alias("branch"),
         F.when(changed & ~role.isin("doctor", "manager"), F.lit(None)).otherwise(F.col("doctor_name")).alias("doctor_name"),
-        "active")
-
-
+        "active", "created_at")
 
 def scope_rows(df: DataFrame, role: str | None, user_branch: str | None, requested_branch: str | None = None,
                strict: bool = False) -> DataFrame:

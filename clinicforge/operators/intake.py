@@ -100,7 +100,7 @@ PATIENT_TEXT = ["anketa_number", "visit_date", "branch", "first_name", "last_nam
 
 
 def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame,
-                      audit_log: DataFrame | None = None) -> IntakeResult:
+                      audit_log: DataFrame | None = None, issued: DataFrame | None = None) -> IntakeResult:
     """Validate registrations, number blank record numbers per branch and append accepted rows.
 
     A blank number becomes ``PREFIX-NNNNNN``: one more than the largest
@@ -109,7 +109,8 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
     ``h`` the largest stored number and ``e - c_e`` over earlier accepted
     explicit numbers ``e`` (``c_e`` the blank count when ``e`` arrived), the
     number is ``c + max(h, e - c_e)``; both running values come from
-    chunked prefix scans.
+    chunked prefix scans. New ids follow the highest one in ``issued``, which
+    holds deleted rows too; without it, the highest one in ``patients``.
     """
     reqs = with_submitter(requests_of(requests, "patient"), users)
     cols = {c: field_text(c) for c in PATIENT_TEXT}
@@ -160,7 +161,7 @@ def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame
                                             | (F.col("request_id") != F.col("_first_request")),
                                             F.lit("number_taken"))))
     accepted = v.where(F.col("reason").isNull())
-    numbered = assign_ids(accepted.crossJoin(_max_id(patients)), order, chunk, F.col("_base"), "id")
+    numbered = assign_ids(accepted.crossJoin(_max_id(patients if issued is None else issued)), order, chunk, F.col("_base"), "id")
     new_ids = numbered.select("request_id", F.col("id").alias("_id"), F.col("_number").alias("_acc_number"))
 
     decided = judged.join(v.select("request_id", F.col("reason").alias("_late")), "request_id", "left") \
@@ -189,7 +190,7 @@ def _doctor_list() -> Column:
 
 
 def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataFrame,
-                      audit_log: DataFrame | None = None) -> IntakeResult:
+                      audit_log: DataFrame | None = None, issued: DataFrame | None = None) -> IntakeResult:
     """Validate bookings, check hours and slot conflicts first come first served, per doctor row.
 
     Stored bookings block a request through an equi-join on (date, time,
@@ -198,7 +199,7 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
     the earliest request per (slot, doctor), and requests linked through
     multi-doctor requests are folded per slot in arrival order, carrying the
     doctors already taken; a request with any taken doctor fails whole and
-    frees its other doctors for later requests.
+    frees its other doctors for later requests. ``issued`` as in ``register_patients``.
     """
     reqs = with_submitter(requests_of(requests, "appointment"), users)
     reqs = reqs.select("*", field_text("appointment_date").alias("f_date"),
@@ -254,7 +255,7 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
     accepted = decided.where(F.col("reason").isNull()).select(
         "*", F.posexplode("_doctors").alias("_pos", "doctor"))
     chunk = request_chunk(F.col("request_id"))
-    numbered = assign_ids(accepted.crossJoin(_max_id(appointments)), [F.col("request_id"), F.col("_pos")], chunk,
+    numbered = assign_ids(accepted.crossJoin(_max_id(appointments if issued is None else issued)), [F.col("request_id"), F.col("_pos")], chunk,
                           F.col("_base"), "id")
     rejected = decided.where(F.col("reason").isNotNull())
     outcomes = (numbered.select("request_id", "doctor", F.lit(True).alias("accepted"),
@@ -452,8 +453,12 @@ def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFram
 
 # ------------------------------------------------------------------- users
 
-def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | None = None) -> IntakeResult:
-    """Validate account creation by admins; the first request for a free username wins."""
+def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | None = None,
+                 issued: DataFrame | None = None) -> IntakeResult:
+    """Validate account creation by admins; the first request for a free username wins.
+
+    ``issued`` as in ``register_patients``.
+    """
     reqs = with_submitter(requests_of(requests, "user"), users)
     role = F.when(is_blank(field("role")), F.lit("staff")).otherwise(field_text("role"))
     reqs = reqs.select("*", field_text("username").alias("f_username"), role.alias("_role"),
@@ -483,7 +488,7 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
                               F.when(ok, F.col("_role")).alias("role"), F.when(ok, branch).alias("branch"),
                               F.when(ok, doctor_name).alias("doctor_name"))
     accepted = decided.where(ok)
-    numbered = assign_ids(accepted.crossJoin(_max_id(users)), [F.col("request_id")],
+    numbered = assign_ids(accepted.crossJoin(_max_id(users if issued is None else issued)), [F.col("request_id")],
                           request_chunk(F.col("request_id")), F.col("_base"), "id")
     rows = numbered.select("id", F.col("f_username").alias("username"),
                            F.lit("").alias("password_hash"), F.col("_role").alias("role"), branch.alias("branch"),
@@ -585,19 +590,20 @@ def judge_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-def judge_all(requests: DataFrame, tables: dict[str, DataFrame]):
+def judge_all(requests: DataFrame, tables: dict[str, DataFrame], issued: dict[str, DataFrame]):
     """Run the seven intake jobs over one set of requests against one state of the tables.
 
     Returns per-request outcomes, rows to append per table, ids deleted per
-    table, and audit entries (numbered after the stored audit log).
+    table, and audit entries (numbered after the stored audit log). ``issued``
+    has every row that a table ever held, so that no id is given out twice.
     """
     users = tables["users"]
-    reg = register_patients(requests, tables["patients"], users)
-    book = book_appointments(requests, tables["appointments"], users)
-    hol = issue_holters(requests, users, tables["holters"])
-    orders = order_services(requests, users, tables["service_orders"])
-    notes = write_doctor_notes(requests, tables["patients"], users, tables["doctor_notes"])
-    accounts = create_users(requests, users)
+    reg = register_patients(requests, tables["patients"], users, issued=issued["patients"])
+    book = book_appointments(requests, tables["appointments"], users, issued=issued["appointments"])
+    hol = issue_holters(requests, users, issued["holters"])
+    orders = order_services(requests, users, issued["service_orders"])
+    notes = write_doctor_notes(requests, tables["patients"], users, issued["doctor_notes"])
+    accounts = create_users(requests, users, issued=issued["users"])
     deletions, next_tables = apply_deletions(
         requests, users, {n: tables[n] for n in DELETABLE_TABLES}, tables["doctor_notes"], tables["sessions"])
     outcomes = reduce(DataFrame.unionByName, [

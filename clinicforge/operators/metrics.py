@@ -416,3 +416,18 @@ SELECT v.user_id, v.role,
       WHERE (v.sb IS NULL OR s.branch = v.sb) AND CAST(s.created_at AS DATE) >= DATE '2024-01-01') END AS month_revenue
 FROM v
 """
+
+
+def unpaid_visits(patients: DataFrame, services: DataFrame) -> DataFrame:
+    """Unpaid registrations per branch and month, with all that their record numbers were ever charged."""
+    charged = services.groupBy("anketa_number").agg(F.sum("price").alias("charged"))
+    return (patients.where(F.col("payment") == "unpaid").select("anketa_number", "branch", F.trunc("visit_date", "month").alias("month"))
+            .join(charged, "anketa_number", "left").groupBy("branch", "month")
+            .agg(F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("charged"), F.lit(0)).cast("long").alias("amount")))
+
+
+UNPAID_VISITS_SQL = """
+SELECT branch, date_trunc('month', visit_date)::DATE AS month, count(*) AS visits,
+       sum(coalesce((SELECT sum(price) FROM service_orders s WHERE s.anketa_number = p.anketa_number), 0))::BIGINT AS amount
+FROM patients p WHERE payment = 'unpaid' GROUP BY ALL
+"""

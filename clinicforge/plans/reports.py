@@ -125,3 +125,7 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def no_show_risk(spark: SparkSession, root: str) -> DataFrame:
     from clinicforge.operators.risk import no_show_risk as score
     return score(_t(spark, root, "appointments"), _t(spark, root, "service_orders"), AS_OF)
+
+
+def unpaid_visits(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.unpaid_visits(read_table(spark, root, "patients"), read_table(spark, root, "service_orders"))

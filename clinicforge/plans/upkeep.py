@@ -14,7 +14,7 @@ from clinicforge.plans.defaults import NOW
 from clinicforge.session import new_work_dir
 from clinicforge.sources import bundle as bundle_io
 from clinicforge.sources import export as export_io
-from clinicforge.sources.tables import TableStore, read_table
+from clinicforge.sources.tables import TableStore, new_version, read_table
 
 
 def _t(spark, root, name):
@@ -27,8 +27,11 @@ def import_legacy_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]
     return bundle_io.import_bundle(_t(spark, root, "legacy_bundle"), tables)
 
 
-def import_legacy_bundle(spark: SparkSession, root: str) -> DataFrame:
-    return import_legacy_tables(spark, root)["patients"]
+def import_legacy_bundle(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Import the bundle into new versions of all tables, with their id watermarks, and return the patients."""
+    store_root = store_root or new_work_dir(spark, "legacy-import")
+    new_version(spark, "id_watermarks", commit_legacy_import(spark, root, store_root), store_root)
+    return TableStore(spark, store_root).read("patients")
 
 
 def commit_legacy_import(spark: SparkSession, root: str, store_root: str) -> DataFrame:
@@ -40,18 +43,24 @@ def commit_legacy_import(spark: SparkSession, root: str, store_root: str) -> Dat
     return integrity.id_watermarks(spark, {n: store.read(n) for n in NUMBERED_TABLES})
 
 
-def roster_sync(spark: SparkSession, root: str) -> DataFrame:
-    return bundle_io.roster_sync(_t(spark, root, "users"), _t(spark, root, "legacy_bundle")).select(
+def roster_sync(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write and return users as they are after taking over the bundle's accounts."""
+    users = bundle_io.roster_sync(_t(spark, root, "users"), _t(spark, root, "legacy_bundle"))
+    return new_version(spark, "users", users, store_root or new_work_dir(spark, "roster")).select(
         "username", "id", "role", "branch", "doctor_name", "active", "created_at")
 
 
-def add_missing_doctors(spark: SparkSession, root: str) -> DataFrame:
-    return bundle_io.add_missing_doctors(_t(spark, root, "doctors"), _t(spark, root, "legacy_bundle")).select(
+def add_missing_doctors(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write and return doctors with those that only the bundle has."""
+    doctors = bundle_io.add_missing_doctors(_t(spark, root, "doctors"), _t(spark, root, "legacy_bundle"))
+    return new_version(spark, "doctors", doctors, store_root or new_work_dir(spark, "doctors")).select(
         "name", "id", "specialty", "active")
 
 
-def backfill_specialties(spark: SparkSession, root: str) -> DataFrame:
-    return bundle_io.backfill_specialties(_t(spark, root, "doctors"), _t(spark, root, "legacy_bundle"))
+def backfill_specialties(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write and return doctors with missing specialties taken from the bundle."""
+    doctors = bundle_io.backfill_specialties(_t(spark, root, "doctors"), _t(spark, root, "legacy_bundle"))
+    return new_version(spark, "doctors", doctors, store_root or new_work_dir(spark, "specialties"))
 
 
 def export_bundle(spark: SparkSession, root: str, scope: str = "full", out_root: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicforge.config import BRANCH_SCOPED_TABLES, NUMBERED_TABLES
 from clinicforge.operators import access, documents, integrity, sketches
 from clinicforge.plans.defaults import NOW
-from clinicforge.sources.tables import read_table
+from clinicforge.session import new_work_dir
+from clinicforge.sources.tables import new_version, read_table
 
 
 def _t(spark, root, name, missing_ok=False):
@@ -62,12 +63,18 @@ def session_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     return access.session_lifetimes(_t(spark, root, "activity"))
 
 
-def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return access.revoke_sessions(_t(spark, root, "requests"), _t(spark, root, "sessions"))
+def revoke_sessions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write and return the sessions that are left after all revocations."""
+    left = access.revoke_sessions(_t(spark, root, "requests"), _t(spark, root, "sessions"))
+    return new_version(spark, "sessions", left, store_root or new_work_dir(spark, "revocations")).select(
+        "token", "user_id", "expires_at")
 
 
-def apply_role_changes(spark: SparkSession, root: str) -> DataFrame:
-    return access.apply_role_changes(_t(spark, root, "requests"), _t(spark, root, "users"))
+def apply_role_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write users with their new roles and return them without passwords."""
+    users = access.apply_role_changes(_t(spark, root, "requests"), _t(spark, root, "users"))
+    return new_version(spark, "users", users, store_root or new_work_dir(spark, "roles")).select(
+        "id", "username", "role", "branch", "doctor_name", "active")
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:

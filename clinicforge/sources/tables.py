@@ -136,7 +136,9 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={version}-{tag}")
         return version
 
-    def seed(self, table: str, df: DataFrame) -> None:
-        """Write version 0 from an input table when the store has none yet."""
-        if self.current_version(table) is None:
-            self.write(table, df, version=0)
+
+def new_version(spark: SparkSession, table: str, df: DataFrame, store_root: str) -> DataFrame:
+    """Write the next version of a table and return it as written."""
+    store = TableStore(spark, store_root)
+    store.write(table, df)
+    return store.read(table)

@@ -52,7 +52,8 @@ class IntakeStore:
         fresh = (parse_requests(requests).where(F.col("entity").isin(*WRITE_ENTITIES))
                  .join(judged_before, "request_id", "left_anti")).cache()
         state = {n: self.table(n, batch_id) for n in TABLES}
-        outcomes, appends, deletes, audit = judge_all(fresh, state)
+        issued = {n: self.logs[n].state(batch_id) for n in TABLES}  # deleted rows are only taken out of ``state``
+        outcomes, appends, deletes, audit = judge_all(fresh, state, issued)
         # Each result is written once; keep it so later writes of the batch reuse it.
         kept = [df.persist() for df in [outcomes, audit, *appends.values()]]
         for name, rows in appends.items():

@@ -61,3 +61,7 @@ def test_dashboard_agrees_with_its_parts(spark, sf01):
         [r["id"] for r in reports.recent_appointments(spark, sf01).collect()]
     assert [r["id"] for r in row["upcoming_holters"]] == \
         [r["id"] for r in reports.upcoming_holters(spark, sf01).collect()]
+
+
+def test_unpaid_visits(spark, sf001):
+    assert_same(reports.unpaid_visits(spark, sf001), metrics.UNPAID_VISITS_SQL, sf001)
