@@ -3,8 +3,9 @@
 Each half of a vector has a codebook of its own, and a pair of centroids is a cell of the
 product grid. A vector stands in the cell of its two nearest centroids and is compared with
 the vectors of the cells nearest to it, which come from a walk over both sorted lists of
-distances. How many cells are visited follows from a sample of vectors compared with all
-others, so that the target recall is met. Every pair found is verified by its cosine.
+distances. How many cells are visited follows from a sample of vectors, compared with all
+others and with made-up ones that are only just near, so that the target recall is met. Every
+pair found is verified by its cosine.
 """
 
 from __future__ import annotations
@@ -93,7 +94,8 @@ class MultiIndex:
 def visits_for_recall(vectors: DataFrame, index: MultiIndex, probes: np.ndarray, cosine: float, recall: float) -> int:
     """Cells to visit so that the probes meet the given share of all vectors near them.
 
-    If no vector is near a probe, made-up ones at just the least cosine stand in.
+    The vectors near the probes may all be much nearer than the least cosine, so made-up ones at
+    just that cosine have to be met as well: the larger number of cells counts.
     """
     cells = len(index.first) * len(index.second)
     shared = vectors.sparkSession.sparkContext.broadcast((index, probes, index.nearest_cells(probes, cells)))
@@ -109,15 +111,18 @@ def visits_for_recall(vectors: DataFrame, index: MultiIndex, probes: np.ndarray,
                 yield pa.record_batch([pa.array(place[probe, index.cells(x)[row]])], names=["place"])
 
     found = vectors.select("vector").mapInArrow(ranked, "place long").groupBy("place").count().orderBy("place").collect()
-    places, counts = np.array([r.place for r in found]), np.array([r["count"] for r in found])
-    if not len(places):
-        aside = np.random.default_rng(5).normal(size=probes.shape)
-        aside -= (aside * probes).sum(1, keepdims=True) * probes
-        aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-300)
-        at = index.cells(cosine * probes + np.sqrt(1 - cosine * cosine) * aside)
-        places, counts = np.unique((index.nearest_cells(probes, cells) == at[:, None]).argmax(1), return_counts=True)
-    enough = np.searchsorted(np.cumsum(counts), recall * counts.sum())
-    return min(cells, max(LEAST_VISITS, int(places[min(enough, len(places) - 1)]) + 1))
+    aside = np.random.default_rng(5).normal(size=probes.shape)
+    aside -= (aside * probes).sum(1, keepdims=True) * probes
+    aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-300)
+    at = index.cells(cosine * probes + np.sqrt(1 - cosine * cosine) * aside)
+    made_up = np.unique((index.nearest_cells(probes, cells) == at[:, None]).argmax(1), return_counts=True)
+
+    def enough(places: np.ndarray, counts: np.ndarray) -> int:
+        last = np.searchsorted(np.cumsum(counts), recall * counts.sum())
+        return int(places[min(last, len(places) - 1)]) + 1
+
+    real = enough(np.array([r.place for r in found]), np.array([r["count"] for r in found])) if found else 0
+    return min(cells, max(LEAST_VISITS, real, enough(*made_up)))
 
 
 def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:

@@ -51,3 +51,20 @@ def test_groups_copies_and_odd_vectors(spark):
     assert sum(got[i][1] == want[i][1] for i in want) >= 0.99 * len(want)
     assert similar_vectors(table.limit(0)).isEmpty()
     assert similar_vectors(table.where("vec_id = 3001")).select(F.max("n_links")).first()[0] == 0
+
+
+def test_distant_links_are_found_beside_a_tight_group(spark):
+    # Made-up vectors: 900 of one tight group, and 600 pairs that are only just near.
+    rng = np.random.default_rng(6)
+
+    def unit(x):
+        return x / np.sqrt((x * x).sum(-1, keepdims=True))
+
+    tight = unit(rng.normal(size=32)) + rng.normal(size=(900, 32)) * 0.005
+    one = unit(rng.normal(size=(600, 32)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    other = 0.91 * one + np.sqrt(1 - 0.91**2) * aside
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([tight, one, other]))]
+    got = {r.vec_id: r.component_id for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(got[1500 + i] == got[900 + i] for i in range(600)) >= 0.99 * 600
