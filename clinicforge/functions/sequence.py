@@ -42,8 +42,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
         *[F.coalesce(F.sum(f"_t_{n}").over(prev_w), F.lit(0)).alias(f"_p_{n}") for n in sums],
         *[F.max(f"_t_{n}").over(prev_w).alias(f"_p_{n}") for n in maxes])
+    # Plain equality, where no key is null, lets the join use the window's partitions.
+    nullable = {f.name for f in local.schema if f.nullable}
     cond = reduce(lambda a, b: a & b,
-                  [local[k].eqNullSafe(prev[f"_k_{k}"]) for k in keys],
+                  [local[k].eqNullSafe(prev[f"_k_{k}"]) if k in nullable else local[k] == prev[f"_k_{k}"] for k in keys],
                   local["_chunk"] == prev["_k_chunk"])
     joined = local.join(prev, cond, "inner")
     out = [F.col(c) for c in df.columns]

@@ -2,34 +2,40 @@
 
 Documents of a source are cut into blocks. With weight w, block j may start at slot (j - 1) / w
 and must have started by slot j / w; each slot goes to the waiting block with the earliest
-deadline. No source is then ever a whole block ahead of or behind its share. Weights are
-multiples of one slot in a cycle, so the order of one cycle serves for a corpus of any size.
+deadline. No source is then ever a whole block ahead of or behind its share. The order is worked
+out for one cycle of slots, which is as long as the corpus, so that rounding the weights to whole
+slots moves no source by a block either. Blocks grow when a corpus has more than a cycle can hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.functions.sequence import row_positions
 
-#: Slots of one cycle; weights are rounded to multiples of its inverse.
-CYCLE = 1000
+#: Slots of one cycle, at least and at most.
+CYCLE, MOST_SLOTS = 1000, 1 << 20
+#: Documents of one block, at least.
 BLOCK_ROWS = 16
 
 
 def slot_shares(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Whole slots for each source, one at least, that add up to the cycle (longer if there are more sources)."""
+    """Whole slots for each source by largest remainder, one at least, that add up to the cycle (longer if there are more sources)."""
     order = sorted(weights, key=lambda s: (s is None, s or ""))
     if any(not weights[s] > 0 for s in order):
         raise ValueError("weights must be above zero")
-    free, total = max(cycle, 2 * len(order)) - len(order), sum(weights.values())
-    exact = {s: free * weights[s] / total for s in order}
-    shares = {s: 1 + int(exact[s]) for s in order}
-    for s in sorted(order, key=lambda s: int(exact[s]) - exact[s])[: free + len(order) - sum(shares.values())]:
-        shares[s] += 1
+    cycle, total = max(cycle, 2 * len(order)), sum(weights.values())
+    exact = {s: cycle * weights[s] / total for s in order}
+    shares = {s: max(1, int(exact[s])) for s in order}
+    while (left := cycle - sum(shares.values())) > 0:
+        for s in sorted(order, key=lambda s: shares[s] - exact[s])[:left]:
+            shares[s] += 1
+    for _ in range(-left):  # sources that would get none take theirs from those with most above their weight
+        shares[max((s for s in order if shares[s] > 1), key=lambda s: shares[s] - exact[s])] -= 1
     return shares
 
 
@@ -37,16 +43,41 @@ def cycle_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]
     """The slots of each source's blocks within one cycle, by earliest deadline among the released blocks."""
     cycle = sum(shares.values())
     slots: dict[str | None, list[int]] = {s: [] for s in shares}
+    sources = list(shares.items())
+    waiting, released = [(0, k) for k in range(len(sources))], []
     for now in range(cycle):
-        released = [(-(-(len(slots[s]) + 1) * cycle // n), k, s) for k, (s, n) in enumerate(shares.items())
-                    if len(slots[s]) < n and len(slots[s]) * cycle // n <= now]
-        slots[min(released, key=lambda r: r[:2])[2]].append(now)
+        while waiting and waiting[0][0] <= now:
+            k = heappop(waiting)[1]
+            s, n = sources[k]
+            heappush(released, (-(-(len(slots[s]) + 1) * cycle // n), k))
+        k = heappop(released)[1]
+        s, n = sources[k]
+        slots[s].append(now)
+        if len(slots[s]) < n:
+            heappush(waiting, (len(slots[s]) * cycle // n, k))
     return slots
 
 
+def cycle_size(rows: Mapping[str | None, int], weights: Mapping[str | None, float], block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
+    """(slots of a cycle, documents of a block) for sources of so many rows.
+
+    The cycle lasts until the last source has run out. If that takes more than ``MOST_SLOTS``, it still
+    lasts until the first one has: by then no more slots have passed than there are blocks.
+    """
+    block_rows = max(block_rows, -(-sum(rows.values()) // MOST_SLOTS))
+    total = sum(weights.values())
+    slots = max((-(-n // block_rows) * total / weights[s] for s, n in rows.items() if weights.get(s, 0) > 0), default=0)
+    return int(min(max(slots + 1, CYCLE), MOST_SLOTS)), block_rows
+
+
+def source_rows(docs: DataFrame, source: str = "source") -> dict[str | None, int]:
+    """Rows of each source."""
+    return {r[0]: r["count"] for r in docs.groupBy(docs[source].alias("_source")).count().collect()}
+
+
 def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5) -> dict[str | None, float]:
     """Weights that grow slower than the sources: rows to the power ``exponent``. One number for each source."""
-    return {r[0]: float(r["count"]) ** exponent for r in docs.groupBy(docs[source].alias("_source")).count().collect()}
+    return {s: float(n) ** exponent for s, n in source_rows(docs, source).items()}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], source: str = "source", key: str = "doc_id",
@@ -56,14 +87,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], source: st
     Within a source the order is that of a hash of the key. Every row stays, repeated ones too:
     when a source has no blocks left its slots stay empty, and the others go on in their proportions. A
     null source is a source of its own. Every source of the table needs a weight; a missing one raises.
+    Blocks have ``block_rows`` documents, or more in a corpus too large for that.
     """
-    shares = slot_shares(weights) if weights else {}
+    length, block_rows = cycle_size(source_rows(docs, source), weights, block_rows)
+    shares = slot_shares(weights, length) if weights else {}
     slots = cycle_slots(shares)
     cycle = sum(shares.values())
-    # As long as one cycle, whatever the size of the corpus.
+    # MOST_SLOTS numbers at most, whatever the size of the corpus.
     plan = docs.sparkSession.createDataFrame([(s, shares[s], slots[s]) for s in shares], "_of string, _share long, _slots array<long>")
-    rows = docs.drop(slot).withColumn("_hash", F.xxhash64(F.lit(1), docs[key]))
-    placed = row_positions(rows, [source], [F.col("_hash"), F.col(key)], F.shiftright("_hash", 52), out="_place")
+    # Never null, so that counting the places deals the rows out only once.
+    own = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(""))
+    rows = docs.drop(slot).withColumns({"_hash": F.xxhash64(F.lit(1), docs[key]), "_own": own})
+    placed = row_positions(rows, ["_own"], [F.col("_hash"), F.col(key)], F.shiftright("_hash", 52), out="_place")
     block = F.floor((F.col("_place") - 1) / block_rows)
     joined = placed.join(F.broadcast(plan), placed[source].eqNullSafe(plan["_of"]), "left")
     at = F.when(F.col("_share").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce(F.col(source), F.lit("null"))))).otherwise(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicforge.llm.chat import conversation_events, digest, escape, fold_events, read_learned, read_turns, render, unescape
-from clinicforge.llm.mixing import cycle_slots, mix_sources, slot_shares, tempered_weights
+from clinicforge.llm.mixing import MOST_SLOTS, cycle_size, cycle_slots, mix_sources, slot_shares, tempered_weights
 from clinicforge.llm.quality_rules import apply_quality_rules, text_measures
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -107,3 +107,22 @@ def test_mixing_keeps_every_row(spark):
     assert mix_sources(docs.limit(0), tempered_weights(docs.limit(0))).count() == 0
     with pytest.raises(Exception, match="no weight"):
         mix_sources(docs, {"big": 1.0}).collect()
+
+
+def test_a_long_corpus_stays_at_the_true_weights(spark):
+    weights = {"big": 0.5, **{f"s{i}": 0.5 / 19 for i in range(19)}}
+    assert slot_shares(weights, 1000)["big"] == 500
+    rows = [(i, "big" if i % 2 else f"s{i // 2 % 19}") for i in range(4180)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=1).collect()
+    assert len(mixed) == len(rows)
+    seen = Counter()
+    for n, r in enumerate(mixed[:4100], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - n * w) < 2 for s, w in weights.items())
+
+
+def test_slots_of_a_very_large_corpus_are_bounded():
+    for rows in ({"a": 10**11, "b": 10}, {"a": 10**6, "b": 10**6}):
+        slots, block_rows = cycle_size(rows, {"a": 1e-9, "b": 1.0})
+        assert sum(rows.values()) / block_rows <= slots <= MOST_SLOTS
+    assert cycle_size({"a": 160, "b": 16_000}, {"a": 1.0, "b": 1.0}) == (2001, 16)
