@@ -1,14 +1,14 @@
 """Removal of passages that an earlier document already has.
 
 A byte goes when a string of ``length`` bytes around it also starts in a document with a
-smaller id. The strings are suffixes cut at that length, and they are ranked by prefix
-doubling: Spark brings equal prefixes together, positions with a prefix that no other document
-has drop out, and the rest are ranked again by a longer one, until the full length is reached.
-
-The first round only ranks one position for about every dozen bytes: of all short prefixes inside
-a string the one with the lowest hash. Equal strings choose the same one, so a string whose
-chosen prefix stands nowhere else is unique. Where all strings around a chosen prefix are the
-same as in an earlier document, as inside long copies, the second round settles them together.
+smaller id. Strings are brought together by a prefix that each of them chooses: of all short
+prefixes inside it, the one with the lowest hash. That leaves one position for about every dozen
+bytes. Equal strings choose the same prefix, so a string whose chosen prefix stands in no other
+document is unique and drops out.
+
+For the rest, all that the strings around a chosen prefix cover is compared. Where it is the same
+as in an earlier document, as inside long copies, these strings are settled together. The others
+are compared one by one, by hashes of their full length.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from clinicforge.llm.arrowtext import SubstringHashes, slices, utf8
 from clinicforge.session import release_finished, stored
 
 LENGTH = 50
-#: Length of the prefixes that the first round ranks.
+#: Length of the prefixes that strings choose from.
 SEED = 30
 
 
