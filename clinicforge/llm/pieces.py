@@ -191,16 +191,17 @@ class Encoder:
         return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, piece_ids, round_trip) for every row.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", key: str = "doc_id",
+                 others: tuple[str, ...] = ()) -> DataFrame:
+    """(key, piece_ids, round_trip) for every row, and the columns named in ``others`` as they are.
 
     ``round_trip`` says that decoding gives the text back; only texts that hold U+2581 itself
     come back with a space in its place. A null text has no pieces, like an empty one. Rows
-    are independent: repeated keys stay, an empty table gives an empty table, and other columns
-    are not read.
+    are independent: repeated keys stay, an empty table gives an empty table, and all further
+    columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), *[docs[c].alias(f"_{c}") for c in others])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
@@ -211,11 +212,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ke
             flat = np.frombuffer(b"".join(ids), np.int32)
             yield pa.record_batch([
                 part.column("key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
-                names=[key, "piece_ids", "round_trip"])
+                pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_()),
+                *[part.column(f"_{c}") for c in others]], names=[key, "piece_ids", "round_trip", *others])
 
-    kind = dict(rows.dtypes)["key"]
-    return rows.mapInArrow(encoded, f"`{key}` {kind}, piece_ids array<int>, round_trip boolean")
+    kinds = dict(rows.dtypes)
+    more = "".join(f", `{c}` {kinds[f'_{c}']}" for c in others)
+    return rows.mapInArrow(encoded, f"`{key}` {kinds['key']}, piece_ids array<int>, round_trip boolean{more}")
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", key: str = "doc_id") -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw documents to training data: filter, drop near-copies, redact secrets, mix sources, encode.
 
 Every stage takes what the one before has kept, written as Parquet, and decides about whole texts.
-All stages but the last return the columns of the documents.
+All stages but the last return the columns of the documents; the last one also tells the mixed order.
 """
 
 from __future__ import annotations
@@ -41,8 +41,12 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as piece ids, checked by decoding."""
-    return encode_texts(docs, read_vocabulary(default_vocabulary()))
+    """All documents as piece ids, checked by decoding, with the slot that each has in the mixed order.
+
+    Files do not keep the order of rows, so the slots are worked out again; they depend only on the documents.
+    """
+    mixed = mix_sources(docs, tempered_weights(docs))
+    return encode_texts(mixed, read_vocabulary(default_vocabulary()), others=("mix_slot",))
 
 
 STAGES = [
