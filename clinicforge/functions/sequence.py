@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicforge.session import stored
+
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
                 sums: dict[str, Column] | None = None,
@@ -77,3 +79,12 @@ def assign_ids(df: DataFrame, order: list[Column], chunk: Column, start_after: C
     """
     numbered = row_positions(df, [], order, chunk, out="_row_position")
     return numbered.withColumn(out, (start_after + F.col("_row_position")).cast("long")).drop("_row_position")
+
+
+def even_chunks(df: DataFrame, order: list[Column], out: str = "cut") -> DataFrame:
+    """The rows, stored in ``order``, with a chunk number that rises along it.
+
+    Chunks are range partitions, so they hold about as many rows each whatever the values are.
+    The number serves ``prefix_scan`` and ``row_positions`` where no column gives even chunks.
+    """
+    return stored(df.orderBy(*order).withColumn(out, F.spark_partition_id()), "sorted")

@@ -47,3 +47,11 @@ def test_registration_numbers_with_small_chunks(spark, monkeypatch):
     assert got == want
     ids = [r["id"] for r in intake.register_patients(spark, root).where("accepted").orderBy("request_id").collect()]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_even_chunks_number_rows_of_any_order(spark):
+    rows = spark.createDataFrame([("x" if i % 3 else f"k{i}", i) for i in range(500)], "name string, i long")
+    order = [F.col("name"), F.desc("i")]
+    cut = sequence.even_chunks(rows.repartition(7), order)
+    got = [(r.name, r.i) for r in sequence.row_positions(cut, [], order, F.col("cut")).orderBy("position").collect()]
+    assert got == sorted(((r.name, r.i) for r in rows.collect()), key=lambda r: (r[0], -r[1]))
