@@ -46,12 +46,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and how many words stand before each text (one entry more than texts)."""
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and how many words stand before each text (one entry more than texts).
+
+    ``breaks`` says of each byte value whether it parts words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    space = SPACES[data]
+    space = breaks[data]
     first, last = np.empty(len(data), bool), np.empty(len(data), bool)
     first[0], first[1:] = True, space[:-1]
     last[-1], last[:-1] = True, space[1:]
