@@ -4,7 +4,7 @@ Shingles are ordered by how common they are. Two sets that are similar enough sh
 least k of their rarest shingles once both prefixes are k - 1 longer than the shortest that
 must meet, so each document gets a prefix that is longer the more candidates it would meet,
 and pairs are only compared in full when they share as many prefix shingles. How common
-shingles are is estimated over all documents by a table of counts of fixed size.
+shingles are is counted over all documents, in a table of small counters that grows with the corpus.
 
 Documents with equal sets are joined as one. Of each group that shares a prefix shingle, all
 are first compared with its most typical member; then only pairs that this has not already
@@ -25,8 +25,10 @@ from clinicforge.functions.graph import component_labels
 from clinicforge.llm.arrowtext import LOWER, SubstringHashes, mix, slices, utf8, words
 from clinicforge.session import release_finished, stored
 
-#: Counters of the table of shingle frequencies.
-COUNTERS = 1 << 16
+#: The table of shingle frequencies has a counter of one byte for so many bytes of text, and this many at most.
+TEXT_BYTES, MOST_COUNTERS = 64, 1 << 27
+#: Counters that are added up together, and shingles that a task takes in before it passes them on.
+CHUNK, HELD = 1 << 16, 1 << 21
 #: Expected candidates above which a prefix grows, once for each doubling, and how often at most.
 COST, MOST_EXTRA = 64.0, 4
 BITS = 256
@@ -61,20 +63,44 @@ def _arrays(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """For each value of the low bits of a hash, in how many sets such shingles stand."""
+    """How many sets hold shingles with these low bits of their hash, as ``8 * log2(1 + count)``, rounded.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    The number of counters, a power of two, follows the size of all texts, so that shingles that
+    happen to share a counter stay few however large the corpus is, up to ``MOST_COUNTERS``.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(max(CHUNK, 1 << (total // TEXT_BYTES).bit_length()), MOST_COUNTERS)
+
+    def passed_on(held: list[np.ndarray]) -> pa.RecordBatch:
+        slot, n = np.unique(np.concatenate(held), return_counts=True)
+        chunk, first = np.unique(slot // CHUNK, return_index=True)
+        at, n = (slot % CHUNK).astype(np.uint16), n.astype(np.uint32)
+        cuts = [*first.tolist(), len(slot)]
+        return pa.record_batch([pa.array(chunk), *[pa.array([x[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for x in (at, n)]],
+                               names=["chunk", "at", "n"])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for part in slices(batches):
-            hashes = shingle_sets(part.column("text"), size)[0]
-            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
-
-    counts = np.zeros(COUNTERS, np.int64)
-    for r in docs.select("text").mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        counts[r.at] = r.n
-    return counts
+            held.append((shingle_sets(part.column("text"), size)[0] & np.uint64(counters - 1)).astype(np.int64))
+            if sum(map(len, held)) > HELD:
+                yield passed_on(held)
+                held = []
+        if held:
+            yield passed_on(held)
+
+    def added(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(CHUNK, np.int64)
+        for part in parts:
+            for at, n in zip(part.column("at"), part.column("n")):
+                count[np.frombuffer(at.as_py(), np.uint16)] += np.frombuffer(n.as_py(), np.uint32)
+        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([np.rint(8 * np.log2(1 + count)).astype(np.uint8).tobytes()], pa.binary())],
+                              names=["chunk", "counts"])
+
+    table = np.zeros(counters, np.uint8)
+    for r in docs.select("text").mapInArrow(found, "chunk long, at binary, n binary").groupBy("chunk").applyInArrow(added, "chunk long, counts binary").collect():
+        table[r.chunk * CHUNK : (r.chunk + 1) * CHUNK] = np.frombuffer(r.counts, np.uint8)
+    return table
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -86,12 +112,12 @@ def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
-        usual = common.mean()
+        common, size_of = shared.value, np.exp2(np.arange(256) / 8) - 1
+        usual = np.bincount(common, minlength=256) @ size_of / len(common)
         for part in slices(batches):
             hashes, doc, before = shingle_sets(part.column("text"), size)
             n = np.diff(before)
-            often = common[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+            often = size_of[common[(hashes & np.uint64(len(common) - 1)).astype(np.int64)]]
             order = np.lexsort((hashes, often, doc))
             rank = np.arange(len(doc)) - before[doc]
             least = -(-percent * n // 100)  # shingles that a partner has to share
