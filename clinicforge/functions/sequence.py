@@ -18,13 +18,13 @@ from clinicforge.session import stored
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
                 sums: dict[str, Column] | None = None,
-                maxes: dict[str, Column] | None = None) -> DataFrame:
-    """Add inclusive running sums and maxima within ``keys`` in ``order``.
+                maxes: dict[str, Column] | None = None, before: bool = False) -> DataFrame:
+    """Add running sums and maxima within ``keys`` in ``order``: up to each row, or only over those ``before`` it.
 
     ``chunk`` must never decrease along ``order`` (for example
     ``floor(request_id / 2**20)`` for rows ordered by request id). Chunk
-    totals are taken from the chunk-local running values, so the input is
-    shuffled once and both branches reuse that exchange.
+    totals are taken from the rows with their chunk-local running values, so the
+    input is shuffled once and both branches reuse that exchange.
     """
     sums = sums or {}
     maxes = maxes or {}
@@ -32,7 +32,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     base = df.select("*", chunk.alias("_chunk"),
                      *[expr.alias(f"_v_{n}") for n, expr in {**sums, **maxes}.items()])
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+               .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow))
     local = base.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in sums],
                         *[F.max(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in maxes])
     totals = local.groupBy(*keys, "_chunk").agg(
@@ -51,7 +51,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
                   local["_chunk"] == prev["_k_chunk"])
     joined = local.join(prev, cond, "inner")
     out = [F.col(c) for c in df.columns]
-    out += [(F.col(f"_p_{n}") + F.col(f"_l_{n}")).alias(n) for n in sums]
+    out += [(F.col(f"_p_{n}") + F.coalesce(f"_l_{n}", F.lit(0))).alias(n) for n in sums]
     out += [F.greatest(F.col(f"_p_{n}"), F.col(f"_l_{n}")).alias(n) for n in maxes]
     return joined.select(*out)
 

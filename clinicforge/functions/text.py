@@ -70,6 +70,15 @@ def join_name(*parts: Column) -> Column:
 
 
 def trailing_number(col: Column) -> Column:
-    """The trailing run of ASCII digits of the stripped text, as a long (NULL if none)."""
+    """The trailing run of ASCII digits of the stripped text as a whole number of up to 38 digits (NULL if none).
+
+    Longer ones raise, as the next number could not be told.
+    """
     digits = F.regexp_extract(strip(col), "([0-9]+)$", 1)
-    return F.when(digits == "", F.lit(None)).otherwise(digits.try_cast("long"))
+    return F.when(digits == "", F.lit(None)).otherwise(digits).cast("decimal(38,0)")
+
+
+def record_number(prefix: Column, n: Column) -> Column:
+    """``PREFIX-NNNNNN``, with six digits at least."""
+    digits = n.cast("decimal(38,0)").cast("string")
+    return F.concat(prefix, F.lit("-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0"))

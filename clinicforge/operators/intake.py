@@ -6,10 +6,12 @@ check), the rows to append with their new ids, and audit entries. Checks
 that depend only on the request are column expressions. Checks that depend
 on earlier requests are expressed so they stay parallel:
 
-* record numbers and new ids use chunked prefix scans (no whole-table window);
-* username and number uniqueness keep the first request per value;
-* competing bookings are folded per (date, time) slot, the only place where
-  requests can collide, so one slot's requests are the largest unit of work.
+* new ids use chunked prefix scans (no whole-table window);
+* username uniqueness keeps the first request per value;
+* competing bookings are settled in rounds of minima, first come, first served.
+
+Registrations, whose numbers depend on each other, and logs of requests of several kinds are
+settled by ``clinicforge.operators.linked``.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from clinicforge.config import (BRANCHES, DELETABLE_TABLES, HOLTER_DURATIONS, NO
                                 ROLES, SERVICE_KINDS)
 from clinicforge.functions.dates import at_minute, hhmm, parse_date, time_minute
 from clinicforge.functions.hours import is_open
-from clinicforge.functions.sequence import assign_ids, prefix_scan, request_chunk
-from clinicforge.functions.text import is_blank, phone_ok, strip, trailing_number
+from clinicforge.functions.sequence import assign_ids, request_chunk
+from clinicforge.functions.text import is_blank, phone_ok, strip
 from clinicforge.operators.requests import field, field_text, field_type, has_field, requests_of
+from clinicforge.session import stored
 
 BRANCH_NAMES = [b for b, _ in BRANCHES]
 
@@ -99,86 +102,30 @@ PATIENT_TEXT = ["anketa_number", "visit_date", "branch", "first_name", "last_nam
                 "passport", "phone", "email", "status", "payment", "notes"]
 
 
-def register_patients(requests: DataFrame, patients: DataFrame, users: DataFrame,
-                      audit_log: DataFrame | None = None, issued: DataFrame | None = None) -> IntakeResult:
-    """Validate registrations, number blank record numbers per branch and append accepted rows.
-
-    A blank number becomes ``PREFIX-NNNNNN``: one more than the largest
-    trailing digit run among the branch's numbers so far, accepted requests
-    included. With ``c`` the running count of blank requests in the branch,
-    ``h`` the largest stored number and ``e - c_e`` over earlier accepted
-    explicit numbers ``e`` (``c_e`` the blank count when ``e`` arrived), the
-    number is ``c + max(h, e - c_e)``; both running values come from
-    chunked prefix scans. New ids follow the highest one in ``issued``, which
-    holds deleted rows too; without it, the highest one in ``patients``.
-    """
-    reqs = with_submitter(requests_of(requests, "patient"), users)
-    cols = {c: field_text(c) for c in PATIENT_TEXT}
-    reqs = reqs.select("*", *[v.alias(f"f_{k}") for k, v in cols.items()])
-
-    def c(k: str) -> Column:
-        return F.col(f"f_{k}")
-
-    pre = first_failure([
+def patient_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Registrations with their fields, and the first check that fails before the number is looked at."""
+    reqs = reqs.select("*", *[field_text(c).alias(f"f_{c}") for c in PATIENT_TEXT])
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
-        ("unknown_branch", ~c("branch").isin(BRANCH_NAMES) | c("branch").isNull()),
-        ("forbidden", ~may_write(c("branch"))),
-        ("missing_field", is_blank(c("visit_date")) | is_blank(c("first_name")) | is_blank(c("last_name"))),
-        ("bad_date", parse_date(c("visit_date")).isNull()),
-        ("bad_birth_date", ~is_blank(c("birth_date")) & parse_date(c("birth_date")).isNull()),
-        ("bad_phone", ~phone_ok(c("phone"))),
+        ("unknown_branch", ~F.col("f_branch").isin(BRANCH_NAMES) | F.col("f_branch").isNull()),
+        ("forbidden", ~may_write(F.col("f_branch"))),
+        ("missing_field", is_blank(F.col("f_visit_date")) | is_blank(F.col("f_first_name")) | is_blank(F.col("f_last_name"))),
+        ("bad_date", parse_date(F.col("f_visit_date")).isNull()),
+        ("bad_birth_date", ~is_blank(F.col("f_birth_date")) & parse_date(F.col("f_birth_date")).isNull()),
+        ("bad_phone", ~phone_ok(F.col("f_phone"))),
     ])
-    judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
-    valid = judged.where(F.col("reason").isNull())
 
-    prefixes = valid.sparkSession.createDataFrame(BRANCHES, "f_branch string, _prefix string")
-    highest = (patients.groupBy(F.col("branch").alias("f_branch"))
-               .agg(F.max(trailing_number(F.col("anketa_number"))).alias("_h")))
-    stored_numbers = patients.select(F.col("anketa_number").alias("f_anketa_number")).distinct()
-
-    explicit = ~is_blank(c("anketa_number"))
-    v = (valid.join(F.broadcast(prefixes), "f_branch", "left").join(highest, "f_branch", "left")
-         .withColumn("_explicit", explicit))
-    # Explicit numbers that could be accepted: unused, and first among requests carrying them.
-    expl = (v.where("_explicit").join(stored_numbers, "f_anketa_number", "left_anti")
-            .groupBy("f_anketa_number").agg(F.min("request_id").alias("request_id"))
-            .select("request_id", F.lit(True).alias("_expl_ok")))
-    v = v.join(expl, "request_id", "left").withColumn("_expl_ok", F.coalesce("_expl_ok", F.lit(False)))
-    order = [F.col("request_id")]
-    chunk = request_chunk(F.col("request_id"))
-    v = prefix_scan(v, ["f_branch"], order, chunk,
-                    sums={"_c": F.when(F.col("_explicit"), 0).otherwise(1).cast("long")})
-    v = prefix_scan(v, ["f_branch"], order, chunk,
-                    maxes={"_m": F.when(F.col("_expl_ok"), trailing_number(F.col("f_anketa_number")) - F.col("_c"))})
-    generated = F.format_string("%s-%06d", F.col("_prefix"),
-                                F.col("_c") + F.greatest(F.coalesce("_h", F.lit(0)), F.col("_m")))
-    v = v.withColumn("_number", F.when(F.col("_explicit"), F.col("f_anketa_number")).otherwise(generated))
-    # A number is taken when stored already or carried by an earlier request.
-    stored = stored_numbers.select(F.col("f_anketa_number").alias("_number"), F.lit(True).alias("_stored"))
-    firsts = v.groupBy("_number").agg(F.min("request_id").alias("_first_request"))
-    v = settle(v.join(stored, "_number", "left").join(firsts, "_number", "left")
-               .withColumn("reason", F.when(F.col("_stored").isNotNull()
-                                            | (F.col("request_id") != F.col("_first_request")),
-                                            F.lit("number_taken"))))
-    accepted = v.where(F.col("reason").isNull())
-    numbered = assign_ids(accepted.crossJoin(_max_id(patients if issued is None else issued)), order, chunk, F.col("_base"), "id")
-    new_ids = numbered.select("request_id", F.col("id").alias("_id"), F.col("_number").alias("_acc_number"))
-
-    decided = judged.join(v.select("request_id", F.col("reason").alias("_late")), "request_id", "left") \
-        .withColumn("reason", F.coalesce("reason", "_late")).join(new_ids, "request_id", "left")
-    outcomes = decided.select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
-                              F.col("_acc_number").alias("anketa_number"), F.col("_id").alias("id"))
-
-    status = F.when(is_blank(c("status")), F.lit("new")).otherwise(c("status"))
-    rows = numbered.select(
-        "id", F.col("_number").alias("anketa_number"), parse_date(c("visit_date")).alias("visit_date"),
-        c("branch").alias("branch"), c("first_name").alias("first_name"), c("last_name").alias("last_name"),
-        c("father_name").alias("father_name"), parse_date(c("birth_date")).alias("birth_date"),
-        c("passport").alias("passport"), c("phone").alias("phone"), c("email").alias("email"),
-        status.alias("status"), c("payment").alias("payment"), c("notes").alias("notes"),
+
+def patient_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``patients`` from accepted registrations with their new ``id`` and ``_number``."""
+    status = F.when(is_blank(F.col("f_status")), F.lit("new")).otherwise(F.col("f_status"))
+    return numbered.select(
+        "id", F.col("_number").alias("anketa_number"), parse_date(F.col("f_visit_date")).alias("visit_date"),
+        F.col("f_branch").alias("branch"), F.col("f_first_name").alias("first_name"), F.col("f_last_name").alias("last_name"),
+        F.col("f_father_name").alias("father_name"), parse_date(F.col("f_birth_date")).alias("birth_date"),
+        F.col("f_passport").alias("passport"), F.col("f_phone").alias("phone"), F.col("f_email").alias("email"),
+        status.alias("status"), F.col("f_payment").alias("payment"), F.col("f_notes").alias("notes"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "patients")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------ appointments
@@ -189,19 +136,8 @@ def _doctor_list() -> Column:
     return F.array_distinct(F.filter(F.transform(raw, lambda d: strip(d)), lambda d: d.isNotNull() & (d != "")))
 
 
-def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataFrame,
-                      audit_log: DataFrame | None = None, issued: DataFrame | None = None) -> IntakeResult:
-    """Validate bookings, check hours and slot conflicts first come first served, per doctor row.
-
-    Stored bookings block a request through an equi-join on (date, time,
-    doctor). Requests competing among themselves can only meet on the same
-    (date, time) through a shared doctor: one-doctor requests are settled by
-    the earliest request per (slot, doctor), and requests linked through
-    multi-doctor requests are folded per slot in arrival order, carrying the
-    doctors already taken; a request with any taken doctor fails whole and
-    frees its other doctors for later requests. ``issued`` as in ``register_patients``.
-    """
-    reqs = with_submitter(requests_of(requests, "appointment"), users)
+def booking_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Booking requests with their fields, and the first check that fails before other bookings are looked at."""
     reqs = reqs.select("*", field_text("appointment_date").alias("f_date"),
                        field_text("appointment_time").alias("f_time"), field_text("branch").alias("f_branch"),
                        field_text("phone").alias("f_phone"), _doctor_list().alias("_doctors"),
@@ -212,7 +148,7 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
     minute = time_minute(F.col("f_time"))
     reqs = reqs.withColumn("_day", day).withColumn("_minute", minute) \
         .withColumn("_time", F.when(F.col("_minute").isNotNull(), hhmm(F.col("_minute"))))
-    pre = first_failure([
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("bad_date", F.col("_day").isNull()),
         ("bad_time", F.col("_minute").isNull()),
@@ -221,6 +157,47 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
         ("forbidden", ~may_write(F.col("f_branch"))),
         ("closed", ~is_open(F.col("f_branch"), F.col("_day"), F.col("_minute"))),
     ])
+
+
+def booking_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``appointments`` from accepted bookings, one for each ``doctor``, with their new ``id``."""
+    return numbered.select(
+        "id", F.col("_day").alias("appointment_date"), F.col("_time").alias("appointment_time"),
+        F.col("f_branch").alias("branch"), "doctor", F.col("f_number").alias("anketa_number"),
+        F.col("f_patient_name").alias("patient_name"), F.col("f_passport").alias("passport"),
+        F.col("f_phone").alias("phone"),
+        F.when(is_blank(F.col("f_status")), F.lit("scheduled")).otherwise(F.col("f_status")).alias("status"),
+        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
+        F.col("received_at").alias("updated_at"))
+
+
+def first_come(wishes: DataFrame, item: list[str]) -> DataFrame:
+    """Requests that get all items that they wish for; a request that misses one leaves the others free.
+
+    ``wishes`` has a row for each request and item. In each round a request wins if it is the earliest for all its
+    items, and those that wanted one of them too are out. Only requests that wait for another one that waits
+    itself go on to the next round, so there are few, and no item's requests are ever gathered in one place.
+    """
+    waiting, winners = stored(wishes, "wishes"), []
+    while not waiting.isEmpty():
+        firsts = waiting.join(waiting.groupBy(*item).agg(F.min("request_id").alias("_first")), item)
+        won = stored(firsts.groupBy("request_id").agg(F.bool_and(F.col("request_id") == F.col("_first")).alias("_all")).where("_all").select("request_id"), "winners")
+        taken = waiting.join(won, "request_id", "left_semi").select(*item)
+        out = waiting.join(taken, item, "left_semi").select("request_id").distinct()
+        waiting = stored(waiting.join(out, "request_id", "left_anti"), "wishes")
+        winners.append(won)
+    return reduce(DataFrame.union, winners) if winners else waiting.select("request_id")
+
+
+def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataFrame,
+                      audit_log: DataFrame | None = None, issued: DataFrame | None = None) -> IntakeResult:
+    """Validate bookings, check hours and slot conflicts first come first served, per doctor row.
+
+    Stored bookings block a request through an equi-join on (date, time, doctor); among the others the
+    first come, first served (``first_come``). New ids follow the highest one in ``issued``, which holds deleted
+    rows too; without it, the highest one in ``appointments``.
+    """
+    reqs, pre = booking_form(with_submitter(requests_of(requests, "appointment"), users))
     judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     valid = judged.where(F.col("reason").isNull())
 
@@ -229,26 +206,8 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
                                  F.col("doctor").alias("_doctor")).distinct()
     blocked = wanted.join(stored, ["_day", "_time", "_doctor"], "left_semi").select("request_id").distinct()
     open_reqs = valid.join(blocked, "request_id", "left_anti")
-    # Requests can only compete through a shared doctor. A one-doctor request
-    # whose doctor appears in no multi-doctor request of its slot competes
-    # only with other requests for that doctor, so the earliest wins: a
-    # partial-aggregated minimum per (slot, doctor). Only requests linked
-    # through multi-doctor requests are folded in arrival order per slot.
-    slots = open_reqs.select("request_id", "_day", "_time", F.explode("_doctors").alias("_doctor"),
-                             F.size("_doctors").alias("_n"))
-    shared = slots.where(F.col("_n") > 1).select("_day", "_time", "_doctor").distinct()
-    linked = slots.join(shared, ["_day", "_time", "_doctor"], "left_semi").select("request_id").distinct()
-    single = (slots.join(linked, "request_id", "left_anti").groupBy("_day", "_time", "_doctor")
-              .agg(F.min("request_id").alias("request_id")).select("request_id"))
-    state0 = F.struct(F.array().cast("array<string>").alias("taken"), F.array().cast("array<bigint>").alias("ok"))
-    folded = (open_reqs.join(linked, "request_id", "left_semi").groupBy("_day", "_time")
-              .agg(F.array_sort(F.collect_list(F.struct("request_id", "_doctors"))).alias("_queue"))
-              .select(F.explode(F.aggregate(
-                  "_queue", state0,
-                  lambda acc, r: F.when(F.arrays_overlap(acc["taken"], r["_doctors"]), acc).otherwise(
-                      F.struct(F.concat(acc["taken"], r["_doctors"]).alias("taken"),
-                               F.concat(acc["ok"], F.array(r["request_id"])).alias("ok"))))["ok"]).alias("request_id")))
-    winners = folded.unionByName(single).withColumn("_won", F.lit(True))
+    winners = first_come(open_reqs.select("request_id", F.col("_day"), "_time", F.explode("_doctors").alias("_doctor")),
+                         ["_day", "_time", "_doctor"]).withColumn("_won", F.lit(True))
     decided = (judged.join(winners, "request_id", "left")
                .withColumn("reason", F.when(F.col("reason").isNull() & F.col("_won").isNull(), F.lit("conflict"))
                            .otherwise(F.col("reason"))))
@@ -265,18 +224,10 @@ def book_appointments(requests: DataFrame, appointments: DataFrame, users: DataF
                                              F.lit(False).alias("accepted"), "reason",
                                              F.col("_day").alias("appointment_date"),
                                              F.col("_time").alias("appointment_time"))))
-    rows = numbered.select(
-        "id", F.col("_day").alias("appointment_date"), F.col("_time").alias("appointment_time"),
-        F.col("f_branch").alias("branch"), "doctor", F.col("f_number").alias("anketa_number"),
-        F.col("f_patient_name").alias("patient_name"), F.col("f_passport").alias("passport"),
-        F.col("f_phone").alias("phone"),
-        F.when(is_blank(F.col("f_status")), F.lit("scheduled")).otherwise(F.col("f_status")).alias("status"),
-        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
     audit_rows = _audit(per_request, "appointments")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
+    return IntakeResult(outcomes, booking_rows(numbered), _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ----------------------------------------------------------------- holters
@@ -286,10 +237,12 @@ def _json_integer(name: str) -> Column:
     return (t == "BIGINT") | (t == "INT") | (t == "SMALLINT") | (t == "TINYINT")
 
 
-def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | None = None,
-                  audit_log: DataFrame | None = None) -> IntakeResult:
-    """Validate loan requests, compute the due time and prepare accepted loans."""
-    reqs = with_submitter(requests_of(requests, "holter"), users)
+def _due() -> Column:
+    return at_minute(F.col("_day"), F.col("_minute")) + F.make_dt_interval(F.lit(0), F.col("_duration"))
+
+
+def loan_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Loan requests with their fields, and the first check that fails."""
     present = has_field("duration_hours") & (field_type("duration_hours") != "VOID")
     text = field_text("duration_hours")
     is_int = _json_integer("duration_hours") | ((field_type("duration_hours") == "STRING") & text.rlike("^[0-9]+$"))
@@ -301,7 +254,7 @@ def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | No
                        present.alias("_present"), is_int.alias("_is_int"),
                        *[field_text(c).alias(f"f_{c}") for c in ["anketa_number", "patient_name", "provided_status",
                                                                   "return_status", "actual_return", "notes"]])
-    reason = first_failure([
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("unknown_branch", ~F.col("f_branch").isin(BRANCH_NAMES) | F.col("f_branch").isNull()),
         ("forbidden", ~may_write(F.col("f_branch"))),
@@ -311,29 +264,38 @@ def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | No
         ("bad_phone", ~phone_ok(F.col("f_phone"))),
         ("bad_duration", ~F.coalesce(F.col("_duration").isin(HOLTER_DURATIONS), F.lit(False))),
     ])
+
+
+def loan_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``holters`` from accepted loans with their new ``id``."""
+    return numbered.select(
+        "id", F.col("f_anketa_number").alias("anketa_number"), F.col("f_patient_name").alias("patient_name"),
+        F.col("f_phone").alias("phone"), F.col("f_branch").alias("branch"), F.col("_day").alias("provided_date"),
+        hhmm(F.col("_minute")).alias("provided_time"), F.col("_duration").cast("int").alias("duration_hours"),
+        _due().alias("return_at"), F.col("f_provided_status").alias("provided_status"),
+        F.col("f_return_status").alias("return_status"), F.col("f_actual_return").alias("actual_return"),
+        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
+        F.col("received_at").alias("updated_at"))
+
+
+def issue_holters(requests: DataFrame, users: DataFrame, holters: DataFrame | None = None,
+                  audit_log: DataFrame | None = None) -> IntakeResult:
+    """Validate loan requests, compute the due time and prepare accepted loans."""
+    reqs, reason = loan_form(with_submitter(requests_of(requests, "holter"), users))
     judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     ok = F.col("reason").isNull()
-    due = at_minute(F.col("_day"), F.col("_minute")) + F.make_dt_interval(F.lit(0), F.col("_duration"))
     outcomes = judged.select(
         "request_id", ok.alias("accepted"), "reason",
         F.when(ok, F.col("_day")).alias("provided_date"),
         F.when(ok, hhmm(F.col("_minute"))).alias("provided_time"),
         F.when(ok, F.col("_duration")).cast("int").alias("duration_hours"),
-        F.when(ok, due).alias("return_at"))
+        F.when(ok, _due()).alias("return_at"))
     accepted = judged.where(ok)
     base = _max_id(holters) if holters is not None else accepted.sparkSession.range(1).select(F.lit(0).alias("_base"))
     numbered = assign_ids(accepted.crossJoin(base), [F.col("request_id")], request_chunk(F.col("request_id")),
                           F.col("_base"), "id")
-    rows = numbered.select(
-        "id", F.col("f_anketa_number").alias("anketa_number"), F.col("f_patient_name").alias("patient_name"),
-        F.col("f_phone").alias("phone"), F.col("f_branch").alias("branch"), F.col("_day").alias("provided_date"),
-        hhmm(F.col("_minute")).alias("provided_time"), F.col("_duration").cast("int").alias("duration_hours"),
-        due.alias("return_at"), F.col("f_provided_status").alias("provided_status"),
-        F.col("f_return_status").alias("return_status"), F.col("f_actual_return").alias("actual_return"),
-        F.col("f_notes").alias("notes"), F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"))
     audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "holters")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
+    return IntakeResult(outcomes, loan_rows(numbered), _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ----------------------------------------------------------- service orders
@@ -347,10 +309,13 @@ def _line_fields(elem: Column) -> Column:
                     ptype.alias("price_type"))
 
 
-def order_services(requests: DataFrame, users: DataFrame, services: DataFrame | None = None,
-                   audit_log: DataFrame | None = None) -> IntakeResult:
-    """Validate service orders, split them into priced lines, all or nothing per request."""
-    reqs = with_submitter(requests_of(requests, "service_order"), users)
+def _price() -> Column:
+    text = F.col("_line.price_text")
+    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(text.try_cast("long")).cast("long")
+
+
+def order_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Service orders with their fields and kept ``_lines``, and the first check that fails."""
     listed = F.try_variant_get(F.col("body_json"), "$.services", "array<variant>")
     flat = F.array(F.struct(strip(field("category")).alias("category"),
                             strip(field("service_name")).alias("service_name"),
@@ -371,7 +336,7 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
     reqs = reqs.select("*", field_text("kind").alias("f_kind"), field_text("branch").alias("f_branch"),
                        field_text("anketa_number").alias("f_number"), F.coalesce(kept, F.array()).alias("_lines"),
                        field_text("status").alias("f_status"), field_text("notes").alias("f_notes"))
-    reason = first_failure([
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("bad_kind", ~F.col("f_kind").isin(SERVICE_KINDS) | F.col("f_kind").isNull()),
         ("unknown_branch", ~F.col("f_branch").isin(BRANCH_NAMES) | F.col("f_branch").isNull()),
@@ -381,11 +346,25 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
         ("bad_price", F.exists("_lines", lambda x: ~price_ok(x))),
         ("no_lines", F.size("_lines") == 0),
     ])
+
+
+def order_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``service_orders`` from accepted orders, one for each kept ``_line``, with their new ``id``."""
+    return numbered.select(
+        "id", F.col("f_number").alias("anketa_number"), F.col("f_kind").alias("kind"),
+        F.col("f_branch").alias("branch"), F.col("_line.doctor").alias("doctor"),
+        F.col("_line.category").alias("category"), F.col("_line.service_name").alias("service_name"),
+        _price().alias("price"), F.col("f_status").alias("status"), F.col("f_notes").alias("notes"),
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+
+
+def order_services(requests: DataFrame, users: DataFrame, services: DataFrame | None = None,
+                   audit_log: DataFrame | None = None) -> IntakeResult:
+    """Validate service orders, split them into priced lines, all or nothing per request."""
+    reqs, reason = order_form(with_submitter(requests_of(requests, "service_order"), users))
     judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     accepted = judged.where(F.col("reason").isNull()).select("*", F.explode("_lines").alias("_line"))
-    price = F.when(F.col("_line.price_text").isNull() | (F.col("_line.price_text") == ""), F.lit(0)) \
-        .otherwise(F.col("_line.price_text").try_cast("long")).cast("long")
-    accepted = accepted.withColumn("_price", price)
+    accepted = accepted.withColumn("_price", _price())
     base = _max_id(services) if services is not None else accepted.sparkSession.range(1).select(F.lit(0).alias("_base"))
     numbered = assign_ids(accepted.crossJoin(base), [F.col("request_id"), F.col("_line.line_no")],
                           request_chunk(F.col("request_id")), F.col("_base"), "id")
@@ -397,73 +376,79 @@ def order_services(requests: DataFrame, users: DataFrame, services: DataFrame |
                     "request_id", F.lit(None).cast("int").alias("line_no"), F.lit(False).alias("accepted"),
                     "reason", F.lit(None).cast("string").alias("service_name"),
                     F.lit(None).cast("string").alias("doctor"), F.lit(None).cast("long").alias("price"))))
-    rows = numbered.select(
-        "id", F.col("f_number").alias("anketa_number"), F.col("f_kind").alias("kind"),
-        F.col("f_branch").alias("branch"), F.col("_line.doctor").alias("doctor"),
-        F.col("_line.category").alias("category"), F.col("_line.service_name").alias("service_name"),
-        F.col("_price").alias("price"), F.col("f_status").alias("status"), F.col("f_notes").alias("notes"),
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     per_request = (numbered.groupBy("request_id", "user_id", "received_at")
                    .agg(F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("entity_id")))
     audit_rows = _audit(per_request, "service_orders")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
+    return IntakeResult(outcomes, order_rows(numbered), _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------------- notes
 
-def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFrame,
-                       notes: DataFrame | None = None, audit_log: DataFrame | None = None) -> IntakeResult:
-    """Validate clinical notes by doctors; author and doctor name come from the account."""
-    reqs = with_submitter(requests_of(requests, "note"), users)
+def _author() -> Column:
+    return F.when(~is_blank(F.col("u_doctor_name")), F.col("u_doctor_name")).otherwise(F.col("u_username"))
+
+
+def note_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Notes with their fields, and the first check that fails before the patient is looked up."""
     note_type = F.when(is_blank(field("note_type")), F.lit("diagnosis")).otherwise(field_text("note_type"))
     reqs = reqs.select("*", note_type.alias("_type"), field_text("anketa_number").alias("f_number"),
                        is_blank(field("diagnosis")).alias("_no_diagnosis"),
                        (is_blank(field("prescription")) & is_blank(field("notes"))).alias("_no_result"),
                        *[field_text(c).alias(f"f_{c}") for c in ["complaints", "diagnosis", "prescription", "notes"]])
-    known = patients.select(F.col("anketa_number").alias("f_number")).distinct().withColumn("_known", F.lit(True))
-    reqs = reqs.join(known, "f_number", "left")
-    reason = first_failure([
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("forbidden", ~_active("doctor")),
         ("bad_type", ~F.col("_type").isin(NOTE_TYPES)),
         ("missing_patient", is_blank(F.col("f_number"))),
         ("missing_diagnosis", F.col("_no_diagnosis")),
         ("missing_result", F.col("_type").isin(RESULT_NOTE_TYPES) & F.col("_no_result")),
-        ("unknown_patient", F.col("_known").isNull()),
     ])
+
+
+def note_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``doctor_notes`` from accepted notes with their new ``id`` and their author's account."""
+    return numbered.select(
+        "id", F.col("f_number").alias("anketa_number"), _author().alias("doctor"), F.col("_type").alias("note_type"),
+        F.col("f_complaints").alias("complaints"), F.col("f_diagnosis").alias("diagnosis"),
+        F.col("f_prescription").alias("prescription"), F.col("f_notes").alias("notes"),
+        F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at"),
+        F.col("received_at").alias("updated_at"))
+
+
+def write_doctor_notes(requests: DataFrame, patients: DataFrame, users: DataFrame,
+                       notes: DataFrame | None = None, audit_log: DataFrame | None = None) -> IntakeResult:
+    """Validate clinical notes by doctors; author and doctor name come from the account."""
+    reqs, reason = note_form(with_submitter(requests_of(requests, "note"), users))
+    known = patients.select(F.col("anketa_number").alias("f_number")).distinct().withColumn("_known", F.lit(True))
+    reqs = reqs.join(known, "f_number", "left")
+    reason = F.coalesce(reason, F.when(F.col("_known").isNull(), F.lit("unknown_patient")))
     judged = settle(reqs.withColumn("reason", reason).drop("body_json"))
     ok = F.col("reason").isNull()
-    doctor = F.when(~is_blank(F.col("u_doctor_name")), F.col("u_doctor_name")).otherwise(F.col("u_username"))
     outcomes = judged.select("request_id", ok.alias("accepted"), "reason", F.col("f_number").alias("anketa_number"),
-                             F.when(ok, F.col("_type")).alias("note_type"), F.when(ok, doctor).alias("doctor"),
+                             F.when(ok, F.col("_type")).alias("note_type"), F.when(ok, _author()).alias("doctor"),
                              F.when(ok, F.col("user_id")).alias("created_by"))
     accepted = judged.where(ok)
     base = _max_id(notes) if notes is not None else accepted.sparkSession.range(1).select(F.lit(0).alias("_base"))
     numbered = assign_ids(accepted.crossJoin(base), [F.col("request_id")], request_chunk(F.col("request_id")),
                           F.col("_base"), "id")
-    rows = numbered.select(
-        "id", F.col("f_number").alias("anketa_number"), doctor.alias("doctor"), F.col("_type").alias("note_type"),
-        F.col("f_complaints").alias("complaints"), F.col("f_diagnosis").alias("diagnosis"),
-        F.col("f_prescription").alias("prescription"), F.col("f_notes").alias("notes"),
-        F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"))
     audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "doctor_notes")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
+    return IntakeResult(outcomes, note_rows(numbered), _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # ------------------------------------------------------------------- users
 
-def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | None = None,
-                 issued: DataFrame | None = None) -> IntakeResult:
-    """Validate account creation by admins; the first request for a free username wins.
+def account_links() -> tuple[Column, Column]:
+    """Branch and doctor name that an account of its role may keep."""
+    return (F.when(F.col("_role") == "staff", F.col("f_branch")),
+            F.when(F.col("_role").isin("doctor", "manager") & ~is_blank(F.col("f_doctor_name")), F.col("f_doctor_name")))
 
-    ``issued`` as in ``register_patients``.
-    """
-    reqs = with_submitter(requests_of(requests, "user"), users)
+
+def account_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
+    """Account requests with their fields, and the first check that fails before the name is looked up."""
     role = F.when(is_blank(field("role")), F.lit("staff")).otherwise(field_text("role"))
     reqs = reqs.select("*", field_text("username").alias("f_username"), role.alias("_role"),
                        field_text("branch").alias("f_branch"), field_text("doctor_name").alias("f_doctor_name"))
-    pre = first_failure([
+    return reqs, first_failure([
         ("bad_json", ~F.col("body_ok")),
         ("forbidden", ~_active("admin")),
         ("missing_username", is_blank(F.col("f_username"))),
@@ -471,6 +456,24 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
         ("missing_branch", (F.col("_role") == "staff") & is_blank(F.col("f_branch"))),
         ("missing_doctor_name", (F.col("_role") == "doctor") & is_blank(F.col("f_doctor_name"))),
     ])
+
+
+def account_rows(numbered: DataFrame) -> DataFrame:
+    """Rows for ``users`` from accepted accounts with their new ``id``."""
+    branch, doctor_name = account_links()
+    return numbered.select("id", F.col("f_username").alias("username"),
+                           F.lit("").alias("password_hash"), F.col("_role").alias("role"), branch.alias("branch"),
+                           doctor_name.alias("doctor_name"), F.lit(1).alias("active"),
+                           F.col("received_at").alias("created_at"))
+
+
+def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | None = None,
+                 issued: DataFrame | None = None) -> IntakeResult:
+    """Validate account creation by admins; the first request for a free username wins.
+
+    ``issued`` as in ``book_appointments``.
+    """
+    reqs, pre = account_form(with_submitter(requests_of(requests, "user"), users))
     judged = settle(reqs.withColumn("reason", pre).drop("body_json"))
     names = users.select(F.col("username").alias("f_username")).distinct().withColumn("_stored", F.lit(True))
     valid = judged.where(F.col("reason").isNull())
@@ -481,21 +484,15 @@ def create_users(requests: DataFrame, users: DataFrame, audit_log: DataFrame | N
                                          F.lit("username_taken")).alias("_late")))
     decided = judged.join(late, "request_id", "left").withColumn("reason", F.coalesce("reason", "_late"))
     ok = F.col("reason").isNull()
-    branch = F.when(F.col("_role") == "staff", F.col("f_branch"))
-    doctor_name = F.when(F.col("_role").isin("doctor", "manager") & ~is_blank(F.col("f_doctor_name")),
-                         F.col("f_doctor_name"))
+    branch, doctor_name = account_links()
     outcomes = decided.select("request_id", ok.alias("accepted"), "reason", F.col("f_username").alias("username"),
                               F.when(ok, F.col("_role")).alias("role"), F.when(ok, branch).alias("branch"),
                               F.when(ok, doctor_name).alias("doctor_name"))
     accepted = decided.where(ok)
     numbered = assign_ids(accepted.crossJoin(_max_id(users if issued is None else issued)), [F.col("request_id")],
                           request_chunk(F.col("request_id")), F.col("_base"), "id")
-    rows = numbered.select("id", F.col("f_username").alias("username"),
-                           F.lit("").alias("password_hash"), F.col("_role").alias("role"), branch.alias("branch"),
-                           doctor_name.alias("doctor_name"), F.lit(1).alias("active"),
-                           F.col("received_at").alias("created_at"))
     audit_rows = _audit(numbered.withColumn("entity_id", F.col("id").cast("string")), "users")
-    return IntakeResult(outcomes, rows, _number_audit(audit_rows, audit_log), audit_rows)
+    return IntakeResult(outcomes, account_rows(numbered), _number_audit(audit_rows, audit_log), audit_rows)
 
 
 # --------------------------------------------------------------- deletions
@@ -557,77 +554,4 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
     return IntakeResult(outcomes, None, _number_audit(audit_rows, audit_log), audit_rows), next_tables
 
 
-def per_request_outcomes(outcomes: DataFrame, entity: str, several_rows: bool = False) -> DataFrame:
-    """One (request_id, entity, accepted, reason) row per request of an intake job's outcomes.
-
-    Jobs reporting one row per accepted line or doctor (``several_rows``) are
-    reduced per request; the others already have one row per request.
-    """
-    flag = "deleted" if "deleted" in outcomes.columns else "accepted"
-    if several_rows:
-        outcomes = (outcomes.groupBy("request_id")
-                    .agg(F.first(flag).alias(flag), F.first("reason").alias("reason")))
-    return outcomes.select("request_id", F.lit(entity).alias("entity"), F.col(flag).alias("accepted"), "reason")
-
-
 WRITE_ENTITIES = ["patient", "appointment", "holter", "service_order", "note", "user", "delete"]
-
-
-def judge_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per-request outcomes of the seven intake jobs over one log and one state of the tables."""
-    users = tables["users"]
-    parts = [
-        per_request_outcomes(register_patients(requests, tables["patients"], users).outcomes, "patient"),
-        per_request_outcomes(book_appointments(requests, tables["appointments"], users).outcomes, "appointment",
-                             several_rows=True),
-        per_request_outcomes(issue_holters(requests, users).outcomes, "holter"),
-        per_request_outcomes(order_services(requests, users).outcomes, "service_order", several_rows=True),
-        per_request_outcomes(write_doctor_notes(requests, tables["patients"], users).outcomes, "note"),
-        per_request_outcomes(create_users(requests, users).outcomes, "user"),
-        per_request_outcomes(apply_deletions(requests, users, {n: tables[n] for n in DELETABLE_TABLES},
-                                             tables["doctor_notes"], tables["sessions"])[0].outcomes, "delete"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def judge_all(requests: DataFrame, tables: dict[str, DataFrame], issued: dict[str, DataFrame]):
-    """Run the seven intake jobs over one set of requests against one state of the tables.
-
-    Returns per-request outcomes, rows to append per table, ids deleted per
-    table, and audit entries (numbered after the stored audit log). ``issued``
-    has every row that a table ever held, so that no id is given out twice.
-    """
-    users = tables["users"]
-    reg = register_patients(requests, tables["patients"], users, issued=issued["patients"])
-    book = book_appointments(requests, tables["appointments"], users, issued=issued["appointments"])
-    hol = issue_holters(requests, users, issued["holters"])
-    orders = order_services(requests, users, issued["service_orders"])
-    notes = write_doctor_notes(requests, tables["patients"], users, issued["doctor_notes"])
-    accounts = create_users(requests, users, issued=issued["users"])
-    deletions, next_tables = apply_deletions(
-        requests, users, {n: tables[n] for n in DELETABLE_TABLES}, tables["doctor_notes"], tables["sessions"])
-    outcomes = reduce(DataFrame.unionByName, [
-        per_request_outcomes(reg.outcomes, "patient"),
-        per_request_outcomes(book.outcomes, "appointment", several_rows=True),
-        per_request_outcomes(hol.outcomes, "holter"),
-        per_request_outcomes(orders.outcomes, "service_order", several_rows=True),
-        per_request_outcomes(notes.outcomes, "note"), per_request_outcomes(accounts.outcomes, "user"),
-        per_request_outcomes(deletions.outcomes, "delete")])
-    appends = {"patients": reg.rows, "appointments": book.rows, "holters": hol.rows,
-               "service_orders": orders.rows, "doctor_notes": notes.rows, "users": accounts.rows}
-    gone = deletions.outcomes.where("deleted")
-    deletes = {n: gone.where(F.col("entity") == n).select(F.col("entity_id").alias("id")) for n in DELETABLE_TABLES}
-    dropped_users = gone.where(F.col("entity") == "users").select(F.col("entity_id").alias("user_id"))
-    deletes["sessions"] = tables["sessions"].join(dropped_users, "user_id", "left_semi").select("token")
-    audit_rows = reduce(DataFrame.unionByName,
-                        [r.audit_rows for r in [reg, book, hol, orders, notes, accounts, deletions]])
-    audit = renumber_audit(audit_rows, tables["audit_log"])
-    return outcomes, appends, deletes, audit
-
-
-def renumber_audit(audit: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """Give audit entries from several jobs one increasing id sequence after the stored log."""
-    numbered = assign_ids(audit.crossJoin(_max_id(audit_log)),
-                          [F.col("request_id"), F.col("entity"), F.col("entity_id")],
-                          request_chunk(F.col("request_id")), F.col("_base"), "id")
-    return numbered.select("id", "user_id", "action", "entity", "entity_id", "created_at")

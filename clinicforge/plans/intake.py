@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.config import DELETABLE_TABLES
-from clinicforge.operators import intake
-from clinicforge.operators.requests import first_deliveries
+from clinicforge.operators import intake, linked
 from clinicforge.session import new_work_dir
 from clinicforge.sources.log import LogTable
 from clinicforge.sources.tables import TableStore, read_table
+from clinicforge.streaming.intake import TABLES, commit_requests, row_changes
 
 
 def _t(spark, root, name):
@@ -39,7 +39,7 @@ def _record(spark: SparkSession, root: str, table: str, result: intake.IntakeRes
 
 def register_patients(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Register patients as requested and return the outcome of every request."""
-    result = intake.register_patients(_t(spark, root, "requests"), _t(spark, root, "patients"), _t(spark, root, "users"),
+    result = linked.register_patients(_t(spark, root, "requests"), _t(spark, root, "patients"), _t(spark, root, "users"),
                                       _t(spark, root, "audit_log"))
     return _record(spark, root, "patients", result, store_root)
 
@@ -91,20 +91,23 @@ def apply_deletions(spark: SparkSession, root: str, store_root: str | None = Non
     return store.read("deletion_outcomes")
 
 
-def intake_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every write request of the seven intake entities.
+def _committed(spark: SparkSession, root: str, log: str, store_root: str) -> DataFrame:
+    base = {n: _t(spark, root, n) for n in TABLES}
+    return commit_requests(spark, _t(spark, root, log), base, store_root)
 
-    Each request id is taken once, at its earliest delivery whatever its
-    entity (deduplicated once and checkpointed); each entity is judged by its
-    intake job against the stored tables.
+
+def apply_request_log(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Apply the log of requests that build on one another and return every row it added or removed.
+
+    The store below ``store_root`` (a fresh folder without it) then has the rows, audit entries and outcomes;
+    applying the same log to it again changes nothing.
     """
-    first = intake.settle(first_deliveries(_t(spark, root, "requests"))
-                          .where(F.col("entity").isin(*intake.WRITE_ENTITIES)))
-    tables = {n: _t(spark, root, n) for n in ["patients", "appointments", "holters", "service_orders",
-                                                "doctor_notes", "users", "sessions", "audit_log"]}
-    return intake.judge_outcomes(first, tables)
+    store_root = store_root or new_work_dir(spark, "request-log")
+    _committed(spark, root, "linked_requests", store_root)
+    return row_changes(spark, store_root)
 
 
 def intake_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    return (intake_outcomes(spark, root).groupBy("entity", "reason")
+    """How many requests of each kind were accepted, or refused for which reason, each judged after all before it."""
+    return (_committed(spark, root, "requests", new_work_dir(spark, "intake-summary")).groupBy("entity", "reason")
             .agg(F.count(F.lit(1)).alias("requests")))

@@ -71,6 +71,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "requests": _schema(
         "request_id BIGINT, user_id BIGINT, received_at TIMESTAMP_NTZ, entity STRING, body STRING"
     ),
+    "linked_requests": _schema(
+        "request_id BIGINT, user_id BIGINT, received_at TIMESTAMP_NTZ, entity STRING, body STRING"
+    ),
     "service_catalog": T.StructType([T.StructField("kind", T.StringType()),
                                       T.StructField("items", T.ArrayType(_ITEM))]),
     "legacy_bundle": _schema("line_no BIGINT, table_name STRING, payload STRING"),

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Large plans take about twice as long to build while every column expression notes its line of code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,7 +1,8 @@
 """Log-structured tables: a base table plus per-batch appended rows and deleted keys.
 
-A micro-batch writes only what it adds (``append/batch=<n>``) and the keys
-it removes (``delete/batch=<n>``), never rewriting the table. The state
+A micro-batch writes only what it adds (below ``append/batch=<n>``) and the keys
+it removes (below ``delete/batch=<n>``), never rewriting the table. Each attempt has a
+folder of its own, and only finished ones are read. The state
 before batch ``n`` is the base plus appends of earlier batches, minus keys
 deleted by earlier batches, so replaying batch ``n`` after a failure reads
 the same input and skips folders it already completed.
@@ -9,13 +10,11 @@ the same input and skips folders it already completed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicforge.sources.tables import path_exists
-
-
 class LogTable:
     def __init__(self, spark: SparkSession, root: str, name: str, base: DataFrame, key: str = "id",
                  partition_by: str | None = None):
@@ -25,22 +24,38 @@ class LogTable:
         self.key = key
         self.partition_by = partition_by
 
-    def _done(self, kind: str, batch: int) -> bool:
-        return path_exists(self.spark, f"{self.path}/{kind}/batch={batch}/_SUCCESS")
+    def _complete(self, kind: str, before_batch: int | None = None) -> dict[int, str]:
+        """The folder of each finished batch; what failed attempts have left behind is not looked at."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/batch=*/try=*/_SUCCESS")
+        found: dict[int, str] = {}
+        for status in pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            batch = int(folder.getParent().getName().removeprefix("batch="))
+            if before_batch is None or batch < before_batch:
+                found[batch] = min(found.get(batch, folder.toString()), folder.toString())
+        return found
 
-    def _log(self, kind: str) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.path}/{kind}"):
+    def done(self, batch: int, kind: str = "append") -> bool:
+        return batch in self._complete(kind)
+
+    def last_batch(self) -> int | None:
+        return max(self._complete("append"), default=None)
+
+    def _log(self, kind: str, before_batch: int | None = None) -> DataFrame | None:
+        folders = self._complete(kind, before_batch)
+        if not folders:
             return None
         reader = self.spark.read.option("basePath", f"{self.path}/{kind}")
         if kind == "append":
             reader = reader.schema(self._append_schema())
-        return reader.parquet(f"{self.path}/{kind}/batch=*")
+        return reader.parquet(*folders.values()).drop("try")
 
     def _append_schema(self) -> T.StructType:
-        """Data columns, then the partition columns in folder order (batch, then the optional one)."""
+        """Data columns, then the partition columns in folder order (batch, attempt, then the optional one)."""
         fields = [f for f in self.base.schema.fields if f.name != self.partition_by]
         part = [f for f in self.base.schema.fields if f.name == self.partition_by]
-        return T.StructType(fields + [T.StructField("batch", T.LongType())] + part)
+        return T.StructType(fields + [T.StructField("batch", T.LongType()), T.StructField("try", T.StringType())] + part)
 
     def entries(self) -> DataFrame | None:
         """All appended rows with the ``batch`` that wrote them (None before the first append)."""
@@ -49,29 +64,28 @@ class LogTable:
     def state(self, before_batch: int | None = None) -> DataFrame:
         """Rows as of the start of ``before_batch`` (all batches when None)."""
         rows = self.base
-        appended = self._log("append")
+        appended = self._log("append", before_batch)
         if appended is not None:
-            if before_batch is not None:
-                appended = appended.where(F.col("batch") < before_batch)
             rows = rows.unionByName(appended.drop("batch").select(*self.base.columns))
-        deleted = self._log("delete")
+        deleted = self._log("delete", before_batch)
         if deleted is not None:
-            if before_batch is not None:
-                deleted = deleted.where(F.col("batch") < before_batch)
             rows = rows.join(deleted.select(self.key).distinct(), self.key, "left_anti")
         return rows
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        if not self._done("append", batch):
+        if not self.done(batch):
             out = rows.select(*self.base.columns)
             if self.partition_by:
                 # One writer per partition value keeps the file count to one per folder.
                 out = out.repartition(self.partition_by)
-            writer = out.write.mode("append")
+            writer = out.write
             if self.partition_by:
                 writer = writer.partitionBy(self.partition_by)
-            writer.parquet(f"{self.path}/append/batch={batch}")
+            writer.parquet(self._attempt("append", batch))
 
     def delete(self, batch: int, keys: DataFrame) -> None:
-        if not self._done("delete", batch):
-            keys.select(self.key).write.mode("append").parquet(f"{self.path}/delete/batch={batch}")
+        if not self.done(batch, "delete"):
+            keys.select(self.key).write.parquet(self._attempt("delete", batch))
+
+    def _attempt(self, kind: str, batch: int) -> str:
+        return f"{self.path}/{kind}/batch={batch}/try={uuid.uuid4().hex[:12]}"

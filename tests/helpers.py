@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["patients", "appointments", "holters", "service_orders", "doctor_notes", "doctors", "users",
-          "sessions", "activity", "requests", "service_catalog", "legacy_bundle"]
+          "sessions", "activity", "requests", "linked_requests", "service_catalog", "legacy_bundle"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -23,6 +23,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def rows_of(con, sql: str) -> list[dict]:
+    cur = con.execute(sql)
+    names = [c[0] for c in cur.description]
+    return [dict(zip(names, row)) for row in cur.fetchall()]
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)

@@ -167,7 +167,7 @@ def book_appointments(requests, appointments, users):
                         reason = "conflict"
                     else:
                         taken.update((day, time, d) for d in doctors)
-        out[r["request_id"]] = (reason is None, reason, sorted(doctors) if reason is None else [])
+        out[r["request_id"]] = (reason is None, reason, doctors if reason is None else [])
     return out
 
 
@@ -357,3 +357,62 @@ def apply_deletions(requests, users, tables, notes):
                 del rows[table][key]
         out[r["request_id"]] = (reason is None, reason)
     return out
+
+
+TABLES = {"patient": "patients", "appointment": "appointments", "holter": "holters", "service_order": "service_orders",
+          "note": "doctor_notes", "user": "users"}
+
+
+def apply_log(requests, given):
+    """Outcomes and row changes of a log applied one request at a time: ({id: (entity, ok, reason)}, {(table, id, change, request)})."""
+    tables = {name: list(rows) for name, rows in given.items()}
+    highest = {name: max((row["id"] for row in rows), default=0) for name, rows in tables.items()}
+    first = {}
+    for r in requests:
+        if r["request_id"] not in first or r["received_at"] < first[r["request_id"]]["received_at"]:
+            first[r["request_id"]] = r
+    outcomes, changes = {}, set()
+    for key in sorted(first):
+        r = first[key]
+        entity, body = r["entity"], _body(r["body"]) or {}
+        if entity == "delete":
+            kept = {n: tables[n] for n in ["patients", "appointments", "holters", "service_orders", "users"]}
+            ok, reason = apply_deletions([r], tables["users"], kept, tables["doctor_notes"])[key]
+            if ok:
+                name, gone = _text(body["entity"]), int(body["entity_id"])
+                tables[name] = [row for row in tables[name] if row["id"] != gone]
+                changes.add((name, gone, "removed", key))
+            outcomes[key] = (entity, ok, reason)
+            continue
+        if entity not in TABLES:
+            continue
+        branch, rows = _text(body.get("branch")), [{}]
+        if entity == "patient":
+            ok, reason, number = register_patients([r], tables["patients"], tables["users"])[key]
+            rows = [{"anketa_number": number, "branch": branch}]
+        elif entity == "appointment":
+            ok, reason, doctors = book_appointments([r], tables["appointments"], tables["users"])[key]
+            if ok:
+                minute = _minute(body["appointment_time"])
+                rows = [{"appointment_date": _date(body["appointment_date"]), "appointment_time": f"{minute // 60:02d}:{minute % 60:02d}",
+                         "doctor": d, "branch": branch} for d in doctors]
+        elif entity == "holter":
+            ok, reason, _ = issue_holters([r], tables["users"])[key]
+            rows = [{"branch": branch}]
+        elif entity == "service_order":
+            ok, reason, lines = order_services([r], tables["users"])[key]
+            rows = [{"branch": branch} for _ in lines]
+        elif entity == "note":
+            ok, reason, _, _ = write_doctor_notes([r], tables["patients"], tables["users"])[key]
+            rows = [{"created_by": r["user_id"]}]
+        else:
+            ok, reason, role = create_users([r], tables["users"])[key]
+            rows = [{"username": _text(body.get("username")), "role": role, "active": 1, "branch": branch if role == "staff" else None,
+                     "doctor_name": _text(body.get("doctor_name")) if role in ("doctor", "manager") else None}]
+        outcomes[key] = (entity, ok, reason)
+        for row in rows if ok else []:
+            name = TABLES[entity]
+            highest[name] += 1
+            tables[name].append({**row, "id": highest[name]})
+            changes.add((name, highest[name], "added", key))
+    return outcomes, changes

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from clinicforge.operators import intake
+from clinicforge.operators import intake, linked
 from clinicforge.schemas import TABLE_SCHEMAS
 
 NOW = dt.datetime(2024, 1, 10, 9, 0)
@@ -42,7 +42,7 @@ def test_record_numbers_follow_explicit_numbers(spark):
                                         {**base, "anketa_number": "T-000002"}, {**base, "visit_date": "2024-02-30"},
                                         {**base, "phone": "+"}, {**base, "phone": "+000 11 22"},
                                         "{\"branch\": "])  # the last body is made-up truncated JSON
-    res = intake.register_patients(reqs, patients, _users(spark))
+    res = linked.register_patients(reqs, patients, _users(spark))
     out = _by_id(res.outcomes)
     assert [out[i]["anketa_number"] for i in (1, 2, 3)] == ["T-000003", "T-000010", "T-000011"]
     assert out[4]["reason"] == "number_taken" and out[5]["reason"] == "bad_date"
@@ -58,10 +58,10 @@ def test_record_number_for_empty_branch_and_rights(spark):
     base = {"visit_date": "2024-01-05", "first_name": "A", "last_name": "B"}
     reqs = _requests(spark, "patient", [{**base, "branch": "Northgate"}, {**base, "branch": "Terrace"},
                                         {**base, "branch": "Harbor"}])
-    out = _by_id(intake.register_patients(reqs, patients, _users(spark)).outcomes)
+    out = _by_id(linked.register_patients(reqs, patients, _users(spark)).outcomes)
     assert out[1]["anketa_number"] == "N-000001" and out[2]["anketa_number"] == "T-1000000"
     assert out[3]["reason"] == "unknown_branch"
-    staff = _by_id(intake.register_patients(_requests(spark, "patient", [{**base, "branch": "Northgate"}], 2),
+    staff = _by_id(linked.register_patients(_requests(spark, "patient", [{**base, "branch": "Northgate"}], 2),
                                             patients, _users(spark)).outcomes)
     assert staff[1]["reason"] == "forbidden"
 

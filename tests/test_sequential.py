@@ -4,22 +4,16 @@ import pytest
 
 from clinicforge.plans import intake
 from tests.conftest import data_root
-from tests.helpers import duck
+from tests.helpers import duck, rows_of
 from tests import sequential_models as model
 
 
-def _rows(con, sql):
-    cur = con.execute(sql)
-    cols = [c[0] for c in cur.description]
-    return [dict(zip(cols, r)) for r in cur.fetchall()]
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_registration_matches_sequential_model(spark, sf):
     root = data_root(sf)
     con = duck(root)
-    want = model.register_patients(_rows(con, "SELECT * FROM requests"), _rows(con, "SELECT * FROM patients"),
-                                   _rows(con, "SELECT * FROM users"))
+    want = model.register_patients(rows_of(con, "SELECT * FROM requests"), rows_of(con, "SELECT * FROM patients"),
+                                   rows_of(con, "SELECT * FROM users"))
     got = {r["request_id"]: (r["accepted"], r["reason"], r["anketa_number"])
            for r in intake.register_patients(spark, root).collect()}
     assert got == want
@@ -29,24 +23,24 @@ def test_registration_matches_sequential_model(spark, sf):
 def test_bookings_match_sequential_model(spark, sf):
     root = data_root(sf)
     con = duck(root)
-    want = model.book_appointments(_rows(con, "SELECT * FROM requests"), _rows(con, "SELECT * FROM appointments"),
-                                   _rows(con, "SELECT * FROM users"))
+    want = model.book_appointments(rows_of(con, "SELECT * FROM requests"), rows_of(con, "SELECT * FROM appointments"),
+                                   rows_of(con, "SELECT * FROM users"))
     got = {}
     for r in intake.book_appointments(spark, root).collect():
         accepted, reason, doctors = got.get(r["request_id"], (r["accepted"], r["reason"], []))
         if r["doctor"] is not None:
             doctors = sorted(doctors + [r["doctor"]])
         got[r["request_id"]] = (accepted, reason, doctors)
-    assert got == want
+    assert got == {k: (ok, reason, sorted(doctors)) for k, (ok, reason, doctors) in want.items()}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_row_wise_intake_matches_models(spark, sf):
     root = data_root(sf)
     con = duck(root)
-    requests = _rows(con, "SELECT * FROM requests")
-    users = _rows(con, "SELECT * FROM users")
-    patients = _rows(con, "SELECT * FROM patients")
+    requests = rows_of(con, "SELECT * FROM requests")
+    users = rows_of(con, "SELECT * FROM users")
+    patients = rows_of(con, "SELECT * FROM patients")
     want = model.issue_holters(requests, users)
     got = {r["request_id"]: (r["accepted"], r["reason"], r["return_at"])
            for r in intake.issue_holters(spark, root).collect()}
@@ -66,8 +60,8 @@ def test_row_wise_intake_matches_models(spark, sf):
     want = model.create_users(requests, users)
     got = {r["request_id"]: (r["accepted"], r["reason"], r["role"]) for r in intake.create_users(spark, root).collect()}
     assert got == want
-    tables = {n: _rows(con, f"SELECT * FROM {n}")
+    tables = {n: rows_of(con, f"SELECT * FROM {n}")
               for n in ["patients", "appointments", "holters", "service_orders", "users"]}
-    want = model.apply_deletions(requests, users, tables, _rows(con, "SELECT * FROM doctor_notes"))
+    want = model.apply_deletions(requests, users, tables, rows_of(con, "SELECT * FROM doctor_notes"))
     got = {r["request_id"]: (r["deleted"], r["reason"]) for r in intake.apply_deletions(spark, root).collect()}
     assert got == want

@@ -3,12 +3,14 @@
 from pyspark.sql import functions as F
 
 from clinicforge.operators import access
-from clinicforge.plans import intake as intake_plans
 from clinicforge.plans import streams as stream_plans
 from clinicforge.schemas import TABLE_SCHEMAS
 from clinicforge.sources.tables import TableStore, read_table
 from clinicforge.streaming import intake as intake_stream
 from clinicforge.streaming import revenue, rollup, sessions
+from tests import sequential_models as model
+from tests.helpers import duck, rows_of
+from tests.test_linked import TABLES as linked_tables
 
 
 def _split(df, column, cuts, folder):
@@ -85,9 +87,9 @@ def test_intake_stream_restart_equals_one_batch(spark, sf001, scratch):
     intake_stream.stream_intake(spark, source, base, f"{scratch}/store", f"{scratch}/cp", max_files=1)
     _move_in(spark, parts[1:], source)
     out = intake_stream.stream_intake(spark, source, base, f"{scratch}/store", f"{scratch}/cp", max_files=1)
-    want = intake_plans.intake_outcomes(spark, sf001)
-    assert out.count() == want.count()
-    assert out.exceptAll(want).count() == 0
+    con = duck(sf001)
+    want, _ = model.apply_log(rows_of(con, "SELECT * FROM requests"), {n: rows_of(con, f"SELECT * FROM {n}") for n in linked_tables})
+    assert {r.request_id: (r.entity, r.accepted, r.reason) for r in out.collect()} == want
     patients = intake_stream.current_table(spark, f"{scratch}/store", "patients", base["patients"])
     assert patients.groupBy("id").count().where("count > 1").count() == 0
 
