@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicforge.config import CLINICAL_TABLES, FULL_TABLES, NUMBERED_TABLES
-from clinicforge.operators import integrity
+from clinicforge.operators import integrity, references
 from clinicforge.plans.defaults import NOW
 from clinicforge.session import new_work_dir
 from clinicforge.sources import bundle as bundle_io
@@ -74,3 +74,20 @@ def snapshot_tables(spark: SparkSession, root: str, snap_root: str | None = None
              "sessions"]
     snap_root = snap_root or new_work_dir(spark, "snapshots")
     return export_io.snapshot_tables(spark, {n: _t(spark, root, n) for n in names}, snap_root, now)
+
+
+def import_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What the bundle's import would add, change and erase, by table and column."""
+    return bundle_io.preview_import(_t(spark, root, "legacy_bundle"), {n: _t(spark, root, n) for n in [*CLINICAL_TABLES, "users"]})
+
+
+def repair_references(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the fact tables with certain repairs made, and the uncertain ones to ``quarantined_references``; return them all."""
+    store = TableStore(spark, store_root or new_work_dir(spark, "references"))
+    tables = {n: _t(spark, root, n) for n in references.REFERENCES}
+    store.write("repairs", references.broken_references(tables, _t(spark, root, "patients"), _t(spark, root, "doctors")))
+    repairs = store.read("repairs")
+    for name, table in tables.items():
+        store.write(name, references.repaired(table, name, repairs))
+    store.write("quarantined_references", repairs.where("new_value IS NULL"))
+    return repairs

@@ -8,6 +8,8 @@ cast to the declared column types; text that does not parse becomes NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,27 @@ def import_bundle(bundle: DataFrame, tables: dict[str, DataFrame]) -> dict[str,
     return {name: upsert_by_id(tables[name], bundle, name) for name in IMPORTED_TABLES if name in tables}
 
 
+def preview_import(bundle: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """What importing the bundle would add, change and erase in each table and column; no table is changed.
+
+    Each table meets its newest lines once, and all columns are compared in that pass. A column counts only where the
+    line has its key, as an absent key keeps the stored value. Columns that no line has give no row.
+    """
+    parts = []
+    for name, table in tables.items():
+        fields = TABLE_SCHEMAS[name].fields
+        live = table.select(F.col("id").alias("_id"), F.struct(*[f.name for f in fields]).alias("_old"))
+        rows = bundle_rows(bundle, name).join(live, F.col("id") == F.col("_id"), "left")
+        counts = []
+        for f in fields:
+            has, new = F.map_contains_key("_m", F.lit(f.name)), parse_text(F.col("_m")[f.name], f.dataType)
+            differs = has & F.col("_id").isNotNull() & ~new.eqNullSafe(F.col("_old")[f.name])
+            counts.append(F.struct(F.lit(f.name).alias("column_name"), F.count_if(has).alias("lines"), F.count_if(has & F.col("_id").isNull()).alias("added"),
+                                   F.count_if(differs).alias("changed"), F.count_if(differs & new.isNull()).alias("erased")))
+        parts.append(rows.agg(F.array(*counts).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.union, parts).where("lines > 0").drop("lines")
+
+
 def _latest_by(bundle: DataFrame, table: str, key: Column, name: str) -> DataFrame:
     lines = (bundle.where(F.col("table_name") == table)
              .select("line_no", F.from_json("payload", "map<string,string>").alias("_m"))
