@@ -97,13 +97,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], source: st
     plan = docs.sparkSession.createDataFrame([(s, shares[s], slots[s]) for s in shares], "_of string, _share long, _slots array<long>")
     # Never null, so that counting the places deals the rows out only once.
     own = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(""))
-    rows = docs.drop(slot).withColumns({"_hash": F.xxhash64(F.lit(1), docs[key]), "_own": own})
-    placed = row_positions(rows, ["_own"], [F.col("_hash"), F.col(key)], F.shiftright("_hash", 52), out="_place")
-    block = F.floor((F.col("_place") - 1) / block_rows)
-    joined = placed.join(F.broadcast(plan), placed[source].eqNullSafe(plan["_of"]), "left")
-    at = F.when(F.col("_share").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce(F.col(source), F.lit("null"))))).otherwise(
+    kept = [c for c in docs.columns if c != slot]
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), docs[key].alias("key"), F.xxhash64(F.lit(1), docs[key]).alias("hash"),
+                       docs[source].alias("source"), own.alias("own"))
+    placed = row_positions(rows, ["own"], [F.col("hash"), F.col("key")], F.shiftright("hash", 52), out="place")
+    block = F.floor((F.col("place") - 1) / block_rows)
+    joined = placed.join(F.broadcast(plan), placed["source"].eqNullSafe(plan["_of"]), "left")
+    at = F.when(F.col("_share").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce(F.col("source"), F.lit("null"))))).otherwise(
         F.floor(block / F.col("_share")) * cycle + F.element_at("_slots", (block % F.greatest("_share", F.lit(1)) + 1).cast("int")))
-    return joined.withColumn(slot, at.cast("long")).orderBy(slot, "_place").select(*[F.col(f"`{c}`") for c in docs.columns if c != slot], slot)
+    mixed = joined.select("row", "place", at.cast("long").alias("slot")).orderBy("slot", "place")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in kept], F.col("slot").alias(slot))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

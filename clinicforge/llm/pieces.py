@@ -28,6 +28,8 @@ MARKER = "▁"
 CHUNKS = re.compile(f"\n|{MARKER}*[^{MARKER}\n]+|{MARKER}+")
 #: A Python worker remembers the words of its last texts, between one and two times so many.
 REMEMBERED = 200_000
+#: Characters of a part that is kept, at most.
+REMEMBERED_LENGTH = 64
 #: How far below the worst piece an uncovered character scores.
 UNKNOWN_PENALTY = 10.0
 
@@ -115,16 +117,21 @@ class DoubleArrayTrie:
 
 
 class Remembered:
-    """Results of a function of words; words that come again and again are worked out once."""
+    """Results of a function of words; short words, which come again and again, are worked out once.
+
+    Longer ones, such as whole lines of scripts without spaces, are not kept, so that memory stays bounded.
+    """
 
     def __init__(self, solve: Callable[[str], Any]):
         self.solve, self.recent, self.older = solve, {}, {}
 
     def of(self, words: list[str]) -> list:
         recent, older = self.recent, self.older
+        longer = {}
         for word in set(words).difference(recent):
-            recent[word] = older[word] if word in older else self.solve(word)
-        found = list(map(recent.__getitem__, words))
+            into = recent if len(word) <= REMEMBERED_LENGTH else longer
+            into[word] = older[word] if word in older else self.solve(word)
+        found = [recent[word] if word in recent else longer[word] for word in words] if longer else list(map(recent.__getitem__, words))
         if len(recent) > REMEMBERED:
             self.recent, self.older = {}, recent
         return found

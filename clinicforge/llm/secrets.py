@@ -8,6 +8,7 @@ reported as well.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -108,6 +109,40 @@ def labelled_tokens(docs: DataFrame, text: str = "text", most: int = SAMPLE,
     return random_strings, identifiers
 
 
+def labelled_samples(words: list[str], n: int = 6000, seed: int = 1) -> tuple[list[str], list[str]]:
+    """Made-up keys of all usual alphabets, and ordinary long tokens: joined words, dates, ranges, versions and long numbers.
+
+    The found values of a corpus are nearly all of one kind, so a model that had seen only them would take any run
+    of digits for a key. ``words`` make up the ordinary tokens; without any, only numbers and dates do.
+    """
+    rng = random.Random(seed)
+    digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    alphabets = [digits + lower + lower.upper(), digits + lower + lower.upper() + "+/", digits + lower + lower.upper() + "-_", digits + lower, digits + lower.upper()]
+    keys = ["".join(rng.choices(alphabets[i % len(alphabets)], k=rng.randint(20, 64))) for i in range(n)]
+
+    def number(least: int, most: int) -> str:
+        return "".join(rng.choices(digits, k=rng.randint(least, most)))
+
+    def date() -> str:
+        return f"{rng.randint(1900, 2099)}-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d}"
+
+    def joined() -> str:
+        parts = rng.choices(words, k=rng.randint(2, 6)) if words else [number(1, 4), number(1, 4)]
+        case = rng.choice((str.lower, str.upper, str.title, str))
+        return rng.choice("_-/").join(map(case, parts)) if rng.random() < 0.75 else "".join(p.title() for p in parts)
+
+    kinds = [lambda: number(20, 40), lambda: f"{date()}/{date()}", lambda: f"{date()}_{joined()}", lambda: f"{joined()}_{number(1, 6)}",
+             lambda: "-".join(number(2, 5) for _ in range(rng.randint(4, 7))), joined, joined, joined]
+    return keys, [kinds[i % len(kinds)]() for i in range(n)]
+
+
+def learn_random_strings(docs: DataFrame, text: str = "text") -> RandomStringModel:
+    """The model of a corpus: from its own secrets and words, and from samples made up of these words."""
+    values, words = labelled_tokens(docs, text)
+    keys, ordinary = labelled_samples(words)
+    return RandomStringModel.fit(keys + values, ordinary + words)
+
+
 def secret_spans(text: str, model: RandomStringModel) -> list[tuple[int, int, int]]:
     """Known spans and, outside of them, tokens that the character models call random; ordered by start."""
     spans = known_spans(text)
@@ -165,7 +200,7 @@ def _joined(spans: F.Column) -> F.Column:
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts per known format and the list of all spans."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = find_secrets(docs, RandomStringModel.fit(*labelled_tokens(docs)))
+    found = find_secrets(docs, learn_random_strings(docs))
 
     def count(kind: str) -> F.Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -96,10 +96,11 @@ def test_no_source_is_a_block_off_its_share(weights):
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i % 700, "x", ("big", "big", "small", None)[i % 4], i) for i in range(800)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot int").selectExpr("*", "7 AS hash", "8 AS _share", "9 AS place")
     weights = {"big": 0.5, "small": 0.25, None: 0.25}
     mixed = mix_sources(docs, weights, block_rows=4).collect()
     assert sorted(r.doc_id for r in mixed) == sorted(r[0] for r in rows)
+    assert {(r.hash, r._share, r.place) for r in mixed} == {(7, 8, 9)}
     seen = defaultdict(int)
     for n, r in enumerate(mixed[:600], 1):
         seen[r.source] += 1
