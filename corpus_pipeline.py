@@ -13,7 +13,7 @@ from clinicforge.llm.jaccard_join import similar_groups
 from clinicforge.llm.mixing import mix_sources, tempered_weights
 from clinicforge.llm.pieces import default_vocabulary, encode_texts, read_vocabulary
 from clinicforge.llm.quality_model import keep_good, learn_quality, with_features
-from clinicforge.llm.secrets import RandomStringModel, labelled_tokens, redact_secrets
+from clinicforge.llm.secrets import learn_random_strings, redact_secrets
 from clinicforge.session import stored
 
 
@@ -31,8 +31,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with passwords, keys and other secrets replaced by a mark."""
-    clean = redact_secrets(docs, RandomStringModel.fit(*labelled_tokens(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    clean = redact_secrets(docs, learn_random_strings(docs))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
