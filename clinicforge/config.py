@@ -8,7 +8,6 @@ from __future__ import annotations
 
 # Configured branches and the record-number prefix each one hands out.
 BRANCHES: list[tuple[str, str]] = [("Terrace", "T"), ("Northgate", "N")]
-DEFAULT_PREFIX = "CV"
 
 # Opening hours as (branch, weekday with Monday = 0, open minute, close minute).
 # Start inclusive, end exclusive; a branch/day without a row is closed.

@@ -45,8 +45,3 @@ def service_day(created_at: Column) -> Column:
 def weekday(day: Column) -> Column:
     """Monday = 0 ... Sunday = 6."""
     return F.weekday(day)
-
-
-def day_start(day) -> Column:
-    """Midnight at the start of a date, as ``timestamp_ntz``."""
-    return F.to_timestamp_ntz(F.lit(str(day)))

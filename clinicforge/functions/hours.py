@@ -21,9 +21,3 @@ def is_open(branch: Column, day: Column, minute: Column, hours=None) -> Column:
     for b, d, open_m, close_m in rows:
         cond = cond | ((branch == b) & (wd == d) & (minute >= open_m) & (minute < close_m))
     return F.coalesce(cond, F.lit(False))
-
-
-def hours_frame(spark, hours=None):
-    """The hours configuration as a DataFrame (branch, weekday, open_minute, close_minute)."""
-    rows = HOURS if hours is None else hours
-    return spark.createDataFrame(rows, "branch string, weekday int, open_minute int, close_minute int")

@@ -19,26 +19,19 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (strip(col) == "")
 
 
-def not_blank(col: Column) -> Column:
-    return ~is_blank(col)
-
-
-def blank_to_null(col: Column) -> Column:
-    """The stripped value, or NULL when blank."""
-    s = strip(col)
-    return F.when(s == "", F.lit(None)).otherwise(s)
-
-
 def empty_to_null(col: Column) -> Column:
     """NULL when the value is exactly ``''``."""
     return F.when(col == "", F.lit(None)).otherwise(col)
 
 
-def phone_ok(col: Column) -> Column:
-    """Blank, or ASCII digits once spaces and leading ``+`` signs are removed (a lone ``+`` is not)."""
+def phone_ok(col: Column, plus_alone: bool = False) -> Column:
+    """Blank, or ASCII digits once spaces and leading ``+`` signs are removed.
+
+    ``plus_alone`` tells whether a ``+`` with nothing behind it passes too.
+    """
     raw = F.coalesce(col, F.lit(""))
     compact = F.regexp_replace(F.regexp_replace(raw, " ", ""), r"^\++", "")
-    return (strip(raw) == "") | compact.rlike("^[0-9]+$")
+    return (strip(raw) == "") | compact.rlike("^[0-9]*$" if plus_alone else "^[0-9]+$")
 
 
 def fold_ascii(col: Column) -> Column:

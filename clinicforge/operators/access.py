@@ -121,15 +121,25 @@ def find_patients(requests: DataFrame, patients: DataFrame, users: DataFrame) ->
     return joined.where(allowed).select("request_id", "patient_id", "anketa_number", "branch")
 
 
+FIND_PATIENTS_SQL = r"""
+WITH q AS (SELECT request_id, arg_min({'u': user_id, 'b': body}, received_at) AS r FROM requests WHERE entity = 'find' GROUP BY 1),
+n AS (SELECT request_id, r.u AS user_id, regexp_replace(r.b->>'$.anketa_number', '^\s+|\s+$', '', 'g') AS number FROM q WHERE json_valid(r.b))
+SELECT n.request_id, p.id AS patient_id, p.anketa_number, p.branch
+FROM n JOIN users u ON u.id = n.user_id AND u.active = 1 JOIN patients p ON p.anketa_number = n.number
+WHERE u.role = 'admin' OR (u.role = 'staff' AND u.branch = p.branch)
+"""
+
+
 def activity_buckets(activity: DataFrame, idle_minutes: int = SESSION_IDLE_MINUTES) -> DataFrame:
     """Per (token, idle-length bucket): first and last time and the number of distinct times.
 
     Inside one bucket consecutive times are always less than the idle limit
     apart, so a session can only end between buckets. Partial aggregation
-    summarises a hot token in every task before the shuffle.
+    summarises a hot token in every task before the shuffle. Times are wall-clock
+    times: no session time zone moves them.
     """
-    width = idle_minutes * 60
-    bucket = F.floor(F.unix_micros(F.col("at").cast("timestamp")) / F.lit(width * 1_000_000))
+    minute = F.unix_date(F.to_date("at")).cast("long") * 1440 + F.hour("at") * 60 + F.minute("at")
+    bucket = F.floor(minute / F.lit(idle_minutes))
     return (activity.where(F.col("at").isNotNull())
             .groupBy("token", bucket.alias("bucket"))
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"),
@@ -199,6 +209,7 @@ def apply_role_changes(requests: DataFrame, users: DataFrame) -> DataFrame:
         F.when(changed & ~role.isin("doctor", "manager"), F.lit(None)).otherwise(F.col("doctor_name")).alias("doctor_name"),
         "active", "created_at")
 
+
 def scope_rows(df: DataFrame, role: str | None, user_branch: str | None, requested_branch: str | None = None,
                strict: bool = False) -> DataFrame:
     """Rows of a branch-scoped table that one viewer's list views show.

@@ -1,9 +1,9 @@
 """Printable documents and who may open them.
 
 Notes and loans are joined to patients (one row per number) and doctors by
-exact keys. Access pairs are produced with equi-joins on a scope key: the
-unrestricted ``*`` key stands for administrators, so the few admin accounts
-meet every document through one hash join instead of a product of tables.
+exact keys. Access pairs are produced with equi-joins on a scope: all documents
+for administrators, else a doctor or a branch. A scope that holds a large share of
+all documents is spread over many keys, and each account looks at all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from clinicforge.functions.text import empty_to_null, html_escape, is_blank, joi
 from clinicforge.operators.requests import field, field_text, requests_of
 
 _ALL = "*"
+#: Keys that the documents of one scope are spread over.
+SPREAD = 64
 
 
 def _display_name(prefix: str = "") -> Column:
@@ -33,7 +35,7 @@ def note_documents(notes: DataFrame, patients: DataFrame, doctors: DataFrame) ->
         "id",
         F.coalesce(_display_name("p_"), F.col("anketa_number")).alias("display_name"),
         F.coalesce(empty_to_null(F.col("_spec")), F.lit("doctor")).alias("specialty"),
-        F.date_format("created_at", "yyyy-MM-dd HH:mm").alias("written"),
+        F.substr(F.col("created_at").cast("string"), F.lit(1), F.lit(16)).alias("written"),
         F.when(F.col("note_type") == "diagnosis", F.lit("prescription")).otherwise(F.col("note_type")).alias("third_title"),
         html_escape(F.col("complaints")).alias("complaints"),
         html_escape(F.col("diagnosis")).alias("diagnosis"),
@@ -93,6 +95,13 @@ def acting_doctor(role: Column, doctor_name: Column, username: Column) -> Column
             .when(role == "manager", F.when(~is_blank(doctor_name), doctor_name)))
 
 
+def _in_scope(documents: DataFrame, viewers: DataFrame) -> DataFrame:
+    """(user_id, doc_id) for every document whose ``scope`` is that of the account; a NULL scope is nobody's."""
+    spread = documents.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
+    everywhere = viewers.where(F.col("scope").isNotNull()).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return spread.join(everywhere, ["scope", "part"]).select("user_id", "doc_id")
+
+
 def visible_documents(users: DataFrame, notes: DataFrame, holters: DataFrame, patients: DataFrame,
                       appointments: DataFrame, services: DataFrame) -> DataFrame:
     """Every (account, document) pair the access rules allow, for notes and loans."""
@@ -101,16 +110,18 @@ def visible_documents(users: DataFrame, notes: DataFrame, holters: DataFrame, pa
                       F.when(~is_blank(F.col("doctor_name")), F.col("doctor_name")).otherwise(F.col("username")))
     viewers = active.select(F.col("id").alias("user_id"), "role", "branch", doc_name.alias("acting"))
 
-    # Notes: admins through the "*" key, doctors through their acting name.
-    note_keys = notes.select(F.col("id").alias("doc_id"),
-                             F.explode(F.array(F.lit(_ALL), F.col("doctor"))).alias("scope"))
-    note_viewers = viewers.select("user_id", F.when(F.col("role") == "admin", F.lit(_ALL))
-                                  .when(F.col("role") == "doctor", F.col("acting")).alias("scope")) \
-        .where(F.col("scope").isNotNull())
-    note_pairs = note_keys.join(note_viewers, "scope", "inner").select("user_id", F.lit("note").alias("doc_kind"), "doc_id")
+    admins = viewers.where(F.col("role") == "admin").select("user_id", F.lit(_ALL).alias("scope"))
+
+    def for_admins(documents: DataFrame) -> DataFrame:
+        return _in_scope(documents.select(F.col("id").alias("doc_id"), F.lit(_ALL).alias("scope")), admins)
+
+    # Notes: all for admins, for doctors those under their acting name.
+    note_pairs = for_admins(notes).unionByName(_in_scope(
+        notes.select(F.col("id").alias("doc_id"), F.col("doctor").alias("scope")),
+        viewers.where(F.col("role") == "doctor").select("user_id", F.col("acting").alias("scope")))).withColumn("doc_kind", F.lit("note"))
 
-    # Loans: admins through "*", managers and staff through their branch (NULL equals NULL),
-    # doctors through care pairs of registered patients.
+    # Loans: all for admins, those of their branch (NULL equals NULL) for managers and staff,
+    # for doctors those of registered patients in their care.
     has_doctor = F.col("doctor").isNotNull() & (F.col("doctor") != "")
     contacts = (appointments.where(has_doctor).select("doctor", "anketa_number")
                 .unionByName(services.where(has_doctor).select("doctor", "anketa_number"))
@@ -119,17 +130,14 @@ def visible_documents(users: DataFrame, notes: DataFrame, holters: DataFrame, pa
     care = contacts.join(registered, "anketa_number", "left_semi")
     loans = holters.select(F.col("id").alias("doc_id"), "anketa_number", "branch")
     branch_key = F.concat(F.lit("b:"), F.coalesce(F.col("branch"), F.lit("\u0000")))
-    loan_keys = loans.select("doc_id", F.explode(F.array(F.lit(_ALL), branch_key)).alias("scope"))
-    loan_viewers = viewers.select(
-        "user_id",
-        F.when(F.col("role") == "admin", F.lit(_ALL))
-        .when(F.col("role").isin("manager", "staff"), branch_key).alias("scope")).where(F.col("scope").isNotNull())
-    by_scope = loan_keys.join(loan_viewers, "scope", "inner").select("user_id", "doc_id")
+    by_scope = for_admins(holters).unionByName(_in_scope(
+        loans.select("doc_id", branch_key.alias("scope")),
+        viewers.where(F.col("role").isin("manager", "staff")).select("user_id", branch_key.alias("scope"))))
     doctor_viewers = viewers.where(F.col("role") == "doctor").select("user_id", F.col("acting").alias("doctor"))
     by_care = (loans.join(care, "anketa_number", "inner").join(doctor_viewers, "doctor", "inner")
                .select("user_id", "doc_id").distinct())
-    loan_pairs = by_scope.unionByName(by_care).select("user_id", F.lit("holter").alias("doc_kind"), "doc_id")
-    return note_pairs.unionByName(loan_pairs)
+    return (note_pairs.unionByName(by_scope.unionByName(by_care).withColumn("doc_kind", F.lit("holter")))
+            .select("user_id", "doc_kind", "doc_id"))
 
 
 VISIBLE_DOCUMENTS_SQL = """
@@ -170,3 +178,19 @@ def enrich_from_patients(requests: DataFrame, patients: DataFrame, force: bool =
         F.when(fill, F.coalesce(F.col("p_passport"), F.lit(""))).otherwise(F.col("b_passport")).alias("passport"),
         F.when(fill, F.coalesce(F.col("p_phone"), F.lit(""))).otherwise(F.col("b_phone")).alias("phone"),
         F.when(fill & ~is_blank(F.col("p_branch")), F.col("p_branch")).otherwise(F.col("b_branch")).alias("branch"))
+
+
+ENRICH_FROM_PATIENTS_SQL = r"""
+WITH q AS (SELECT request_id, arg_min(body, received_at) AS b FROM requests WHERE entity = 'appointment' GROUP BY 1),
+r AS (SELECT request_id, regexp_replace(b->>'$.anketa_number', '^\s+|\s+$', '', 'g') AS number, b->>'$.patient_name' AS name,
+             b->>'$.passport' AS passport, b->>'$.phone' AS phone, b->>'$.branch' AS branch
+      FROM q WHERE json_valid(b) AND json_type(b) = 'OBJECT'),
+j AS (SELECT r.*, p.id IS NOT NULL AS matched, p.id IS NOT NULL AND trim(coalesce(r.name, '')) = '' AS fill,
+             concat_ws(' ', CASE WHEN trim(p.first_name) <> '' THEN p.first_name END, CASE WHEN trim(p.last_name) <> '' THEN p.last_name END, CASE WHEN trim(p.father_name) <> '' THEN p.father_name END) AS full_name,
+             p.passport AS p_passport, p.phone AS p_phone, p.branch AS p_branch
+      FROM r LEFT JOIN patients p ON p.anketa_number = r.number)
+SELECT request_id, number AS anketa_number, matched, CASE WHEN fill THEN full_name ELSE name END AS patient_name,
+       CASE WHEN fill THEN coalesce(p_passport, '') ELSE passport END AS passport, CASE WHEN fill THEN coalesce(p_phone, '') ELSE phone END AS phone,
+       CASE WHEN fill AND trim(coalesce(p_branch, '')) <> '' THEN p_branch ELSE branch END AS branch
+FROM j
+"""

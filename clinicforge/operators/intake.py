@@ -152,7 +152,7 @@ def booking_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
         ("bad_json", ~F.col("body_ok")),
         ("bad_date", F.col("_day").isNull()),
         ("bad_time", F.col("_minute").isNull()),
-        ("bad_phone", ~phone_ok(F.col("f_phone"))),
+        ("bad_phone", ~phone_ok(F.col("f_phone"), plus_alone=True)),
         ("missing_field", is_blank(F.col("f_branch")) | (F.size("_doctors") == 0)),
         ("forbidden", ~may_write(F.col("f_branch"))),
         ("closed", ~is_open(F.col("f_branch"), F.col("_day"), F.col("_minute"))),
@@ -261,7 +261,7 @@ def loan_form(reqs: DataFrame) -> tuple[DataFrame, Column]:
         ("bad_date", F.col("_day").isNull()),
         ("bad_time", F.col("_minute").isNull()),
         ("not_integer", F.col("_present") & ~F.col("_is_int")),
-        ("bad_phone", ~phone_ok(F.col("f_phone"))),
+        ("bad_phone", ~phone_ok(F.col("f_phone"), plus_alone=True)),
         ("bad_duration", ~F.coalesce(F.col("_duration").isin(HOLTER_DURATIONS), F.lit(False))),
     ])
 
@@ -508,13 +508,17 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
     """
     reqs = with_submitter(requests_of(requests, "delete"), users)
     reqs = reqs.select("*", field_text("entity").alias("f_table"), field("entity_id", "bigint").alias("f_id"))
+    # Written first, so that Spark knows how few ids are asked for and need not shuffle the tables.
+    reqs = stored(reqs.drop("body_json"), "deletions-asked")
+
+    def asked(name: str) -> DataFrame:
+        return reqs.where(F.col("f_table") == name).select("f_id").distinct()
+
     stacked = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("f_table"), F.col("id").alias("f_id"), F.col("branch").alias("_row_branch"))
-        for name, df in tables.items() if name in DELETABLE_TABLES and name != "users"] + [
-        tables["users"].select(F.lit("users").alias("f_table"), F.col("id").alias("f_id"),
-                               F.col("branch").alias("_row_branch"))])
+        df.select(F.col("id").alias("f_id"), F.col("branch").alias("_row_branch")).join(asked(name), "f_id", "left_semi")
+        .withColumn("f_table", F.lit(name)) for name, df in tables.items() if name in DELETABLE_TABLES])
     stacked = stacked.withColumn("_exists", F.lit(True))
-    authors = (notes.where(F.col("created_by").isNotNull()).select(F.col("created_by").alias("f_id")).distinct()
+    authors = (notes.select(F.col("created_by").alias("f_id")).join(asked("users"), "f_id", "left_semi").distinct()
                .withColumn("f_table", F.lit("users")).withColumn("_author", F.lit(True)))
     reqs = reqs.join(stacked, ["f_table", "f_id"], "left").join(authors, ["f_table", "f_id"], "left")
     admin = _active("admin")
@@ -529,7 +533,7 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
         ("forbidden", ~admin & ~F.col("_row_branch").eqNullSafe(F.col("u_branch"))),
         ("authored_notes", (F.col("f_table") == "users") & F.col("_author").isNotNull()),
     ])
-    judged = settle(reqs.withColumn("_early", early).withColumn("_own", late).drop("body_json"))
+    judged = settle(reqs.withColumn("_early", early).withColumn("_own", late))
     winners = (judged.where(F.col("_early").isNull() & F.col("_own").isNull())
                .groupBy("f_table", "f_id").agg(F.min("request_id").alias("_winner")))
     judged = (judged.join(winners, ["f_table", "f_id"], "left")
@@ -537,7 +541,7 @@ def apply_deletions(requests: DataFrame, users: DataFrame, tables: dict[str, Dat
     reason = (F.when(F.col("_early").isNotNull(), F.col("_early"))
               .when(F.col("request_id") > F.col("_first_ok"), F.lit("not_found"))
               .otherwise(F.col("_own")))
-    decided = judged.withColumn("reason", reason)
+    decided = stored(judged.withColumn("reason", reason), "deletions-decided")
     ok = F.col("reason").isNull()
     outcomes = decided.select("request_id", F.col("f_table").alias("entity"), F.col("f_id").alias("entity_id"),
                               ok.alias("deleted"), "reason")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinicforge.config import BRANCHES, MANAGEMENT_ROLES
 from clinicforge.functions.dates import service_day
 from clinicforge.functions.text import is_blank
+from clinicforge.session import stored
 
 
 def _d(value) -> dt.date:
@@ -271,9 +272,8 @@ def dashboard(spark: SparkSession, patients: DataFrame, appointments: DataFrame,
     """Management dashboard as one nested row.
 
     Each fact table is reduced once to a small per-(branch, day[, kind or
-    status]) aggregate, and totals, today's counts, revenue, the status mix,
-    the scorecard and the trend are all read from those aggregates; Spark
-    reuses each aggregate's shuffle within the plan. Only the busiest doctors,
+    status]) aggregate, which is written to the checkpoint folder; totals, today's
+    counts, revenue, the status mix, the scorecard and the trend are all read from there. Only the busiest doctors,
     upcoming loans and recent bookings need their own (filtered or top-k)
     scans. Every part is bounded, so nesting them costs nothing at any size.
     """
@@ -281,11 +281,11 @@ def dashboard(spark: SparkSession, patients: DataFrame, appointments: DataFrame,
     month_start = day.replace(day=1)
     first = day - dt.timedelta(days=13)
     names = [b for b, _ in BRANCHES]
-    svc = (services.groupBy("kind", "branch", service_day(F.col("created_at")).alias("day"))
-           .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")))
-    appt = (appointments.groupBy("status", "branch", F.col("appointment_date").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n")))
-    pat = patients.groupBy("branch", F.col("visit_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    svc = stored(services.groupBy("kind", "branch", service_day(F.col("created_at")).alias("day"))
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")), "daily-services")
+    appt = stored(appointments.groupBy("status", "branch", F.col("appointment_date").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("n")), "daily-appointments")
+    pat = stored(patients.groupBy("branch", F.col("visit_date").alias("day")).agg(F.count(F.lit(1)).alias("n")), "daily-visits")
 
     def total(col, cond=None, name=None):
         value = F.col(col) if cond is None else F.when(cond, F.col(col))

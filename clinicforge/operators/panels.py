@@ -13,7 +13,7 @@ from clinicforge.functions.dates import service_day
 from clinicforge.functions.text import empty_to_null, is_blank, strip
 from clinicforge.operators.patients import care_pairs
 from clinicforge.operators.requests import field, requests_of
-from clinicforge.operators.search import index_pieces, probe_pieces, term_matches
+from clinicforge.operators.search import index_pieces, probe_pieces, rarest_pieces, term_matches
 
 _ALL = "*"
 
@@ -121,9 +121,7 @@ def search_doctor_panel(requests: DataFrame, users: DataFrame, patients: DataFra
     terms = asked.select("doctor", "term").distinct()
     probes = terms.select("doctor", "term", F.explode(F.when(F.col("term") == "", F.array(F.lit(""))).otherwise(probe_pieces(F.col("term")))).alias("piece"))
     index = index_pieces(patients, probes.select("piece").distinct()).unionByName(patients.select(F.col("id").alias("patient_id"), F.lit("").alias("piece")))
-    common = index.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (probes.join(common, "piece", "left").groupBy("doctor", "term")
-              .agg(F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).alias("piece")))
+    rarest = rarest_pieces(probes, index, ["doctor", "term"])
     recency = F.coalesce("last_appointment", "last_service", "visit_date")
     panel = care_pairs(patients, appointments, services).select("doctor", "patient_id", recency.alias("seen"))
     panel = panel.join(terms.select("doctor").distinct(), "doctor", "left_semi")

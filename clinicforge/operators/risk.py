@@ -2,10 +2,9 @@
 
 Features per appointment: booking lead time, start hour, weekday, branch,
 whether the booking names a patient, and that patient's history (past
-appointments, past no-shows and service lines). Patient history comes from
-per-number aggregates (partial aggregation absorbs frequent patients and the
-walk-in blank number); for training rows the appointment's own outcome is
-left out of its history. A logistic regression is fitted with Spark ML, so
+appointments, past no-shows and service lines). An appointment's history are the
+appointments before it alone: running counts per number, cut by month so that no
+task holds all of a frequent patient. Walk-ins without a number have none. A logistic regression is fitted with Spark ML, so
 training is a distributed aggregation over the past appointments.
 """
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clinicforge.config import BRANCHES
 from clinicforge.functions.dates import time_minute
+from clinicforge.functions.sequence import prefix_scan
 
 FEATURES = ["lead_days", "start_hour", "weekend", "named", "prior_visits", "prior_no_shows", "no_show_share",
             "service_lines", *[f"branch_{p}" for _, p in BRANCHES]]
@@ -37,32 +37,28 @@ def appointment_features(appointments: DataFrame, services: DataFrame, as_of) ->
     named = F.col("anketa_number").isNotNull() & (F.col("anketa_number") != "")
     base = appointments.select(
         "id", "anketa_number", "appointment_date", "appointment_time", "doctor", "branch", "status",
-        named.alias("_named"),
+        F.to_date("created_at").alias("_booked"), named.alias("_named"),
         F.when((F.col("appointment_date") < day) & F.col("status").isin("arrived", "no_show"),
                (F.col("status") == "no_show").cast("double")).alias("label"))
-    history = (base.where(F.col("_named") & F.col("label").isNotNull()).groupBy("anketa_number")
-               .agg(F.count(F.lit(1)).alias("_visits"), F.sum("label").alias("_no_shows")))
+    counted = {"visits": F.col("label").isNotNull().cast("double"), "no_shows": F.coalesce("label", F.lit(0.0))}
+    history = prefix_scan(base.where("_named"), ["anketa_number"], [F.col("appointment_date"), F.col("appointment_time"), F.col("id")],
+                          F.coalesce(F.trunc("appointment_date", "month"), F.lit("0001-01-01").cast("date")), sums=counted, before=True)
+    walk_ins = base.where("NOT _named").select("*", *[F.lit(0.0).alias(c) for c in counted])
     lines = (services.where(F.col("anketa_number").isNotNull() & (F.col("anketa_number") != ""))
              .where(F.col("created_at") < F.lit(dt.datetime.combine(_d(as_of), dt.time())))
              .groupBy("anketa_number").agg(F.count(F.lit(1)).alias("service_lines")))
-    joined = base.join(history, "anketa_number", "left").join(lines, "anketa_number", "left")
-    own = F.coalesce(F.col("label"), F.lit(0.0))
-    counted = F.col("label").isNotNull() & F.col("_named")
-    visits = F.coalesce("_visits", F.lit(0)) - F.when(counted, 1).otherwise(0)
-    no_shows = F.coalesce("_no_shows", F.lit(0.0)) - F.when(counted, own).otherwise(0.0)
+    joined = history.unionByName(walk_ins).join(lines, "anketa_number", "left")
     minute = time_minute(F.col("appointment_time"))
-    created = appointments.select("id", F.to_date("created_at").alias("_booked"))
-    return (joined.join(created, "id").select(
+    return joined.select(
         "id", "anketa_number", "appointment_date", "appointment_time", "doctor", "status", "label",
         F.greatest(F.datediff("appointment_date", "_booked"), F.lit(0)).cast("double").alias("lead_days"),
         (F.coalesce(minute, F.lit(0)) / 60.0).alias("start_hour"),
         (F.weekday("appointment_date") >= 5).cast("double").alias("weekend"),
         F.col("_named").cast("double").alias("named"),
-        visits.cast("double").alias("prior_visits"),
-        no_shows.cast("double").alias("prior_no_shows"),
-        F.when(visits > 0, no_shows / visits).otherwise(F.lit(0.0)).alias("no_show_share"),
+        F.col("visits").alias("prior_visits"), F.col("no_shows").alias("prior_no_shows"),
+        F.when(F.col("visits") > 0, F.col("no_shows") / F.col("visits")).otherwise(F.lit(0.0)).alias("no_show_share"),
         F.coalesce("service_lines", F.lit(0)).cast("double").alias("service_lines"),
-        *[(F.col("branch") == b).cast("double").alias(f"branch_{p}") for b, p in BRANCHES]))
+        *[(F.col("branch") == b).cast("double").alias(f"branch_{p}") for b, p in BRANCHES])
 
 
 def fit_no_show_model(training: DataFrame, reg: float = 0.01):

@@ -94,16 +94,3 @@ NOT_NULL: dict[str, list[str]] = {
     "users": ["id", "username", "password_hash", "role", "active", "created_at"],
     "sessions": ["token", "user_id", "expires_at"],
 }
-
-# Columns added to the register after its first release; rows exported by an
-# older install lack them.
-LATE_COLUMNS: dict[str, list[str]] = {
-    "patients": ["father_name", "birth_date", "passport", "email", "payment"],
-    "appointments": ["passport", "phone"],
-    "holters": ["patient_name"],
-    "doctor_notes": ["note_type"],
-}
-
-CATALOG_ITEM_SCHEMA = _schema(
-    "kind STRING, position INT, category STRING, name STRING, price BIGINT, label STRING"
-)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicforge.schemas import TABLE_SCHEMAS
-from clinicforge.sources.tables import path_exists
+from clinicforge.sources.tables import finished_attempts
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 SNAPSHOT_STAMP = "yyyyMMdd'T'HHmmss'Z'"
@@ -44,17 +45,17 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str
     """Write a copy of each table stamped with ``now`` and list every snapshot under ``root``.
 
     A snapshot already written for the same stamp is left alone, so a rerun
-    adds nothing. The manifest flags snapshots older than ``keep_days``
-    whole days. Counts come from the Parquet files, reading no data columns.
+    adds nothing. Each attempt has a folder of its own: what a failed one has left
+    behind is neither read nor in the way. The manifest flags snapshots older than
+    ``keep_days`` whole days. Counts come from the Parquet files, reading no data columns.
     """
     stamp = now.strftime("%Y%m%dT%H%M%SZ")
-    for name, df in tables.items():
-        target = f"{root}/{name}/snapshot={stamp}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            df.write.mode("errorifexists").parquet(target)
     parts = []
-    for name in tables:
-        snaps = spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/snapshot=*")
+    for name, df in tables.items():
+        if f"snapshot={stamp}" not in finished_attempts(spark, f"{root}/{name}/snapshot=*"):
+            df.write.parquet(f"{root}/{name}/snapshot={stamp}/try={uuid.uuid4().hex[:12]}")
+        folders = finished_attempts(spark, f"{root}/{name}/snapshot=*")
+        snaps = spark.read.option("basePath", f"{root}/{name}").parquet(*folders.values())
         parts.append(snaps.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"),
                              F.to_timestamp_ntz(F.col("snapshot").cast("string"), F.lit(SNAPSHOT_STAMP)).alias("snapshot_ts"),

@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clinicforge.sources.tables import finished_attempts
+
+
 class LogTable:
     def __init__(self, spark: SparkSession, root: str, name: str, base: DataFrame, key: str = "id",
                  partition_by: str | None = None):
@@ -26,15 +29,9 @@ class LogTable:
 
     def _complete(self, kind: str, before_batch: int | None = None) -> dict[int, str]:
         """The folder of each finished batch; what failed attempts have left behind is not looked at."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/batch=*/try=*/_SUCCESS")
-        found: dict[int, str] = {}
-        for status in pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []:
-            folder = status.getPath().getParent()
-            batch = int(folder.getParent().getName().removeprefix("batch="))
-            if before_batch is None or batch < before_batch:
-                found[batch] = min(found.get(batch, folder.toString()), folder.toString())
-        return found
+        found = {int(name.removeprefix("batch=")): folder
+                 for name, folder in finished_attempts(self.spark, f"{self.path}/{kind}/batch=*").items()}
+        return {batch: folder for batch, folder in found.items() if before_batch is None or batch < before_batch}
 
     def done(self, batch: int, kind: str = "append") -> bool:
         return batch in self._complete(kind)

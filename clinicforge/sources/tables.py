@@ -20,9 +20,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on the path's file system."""
-    return _exists(spark, path)
+def finished_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """By folder name, one finished write (``try=...``) for each folder that matches the pattern and has any."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/try=*/_SUCCESS")
+    found: dict[str, str] = {}
+    for status in marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []:
+        folder = status.getPath().getParent()
+        name = folder.getParent().getName()
+        found[name] = min(found.get(name, folder.toString()), folder.toString())
+    return found
 
 
 def stream_source_path(spark: SparkSession, root: str, name: str) -> str:
@@ -49,10 +56,6 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n, missing_ok=(n == "audit_log")) for n in names}
-
-
 class TableStore:
     """Versioned Parquet tables below one folder.
 

@@ -47,11 +47,11 @@ def _minute(value):
     return h * 60 + m if h <= 23 and m <= 59 else None
 
 
-def _phone_ok(value) -> bool:
+def _phone_ok(value, digits="[0-9]+") -> bool:
     if value is None or _text(value) == "":
         return True
     compact = str(value).replace(" ", "").lstrip("+")
-    return bool(re.fullmatch(r"[0-9]+", compact))
+    return bool(re.fullmatch(digits, compact))
 
 
 def _body(text):
@@ -151,7 +151,7 @@ def book_appointments(requests, appointments, users):
                 reason = "bad_date"
             elif minute is None:
                 reason = "bad_time"
-            elif not _phone_ok(body.get("phone")):
+            elif not _phone_ok(body.get("phone"), "[0-9]*"):
                 reason = "bad_phone"
             elif not branch or not doctors:
                 reason = "missing_field"
@@ -205,7 +205,7 @@ def issue_holters(requests, users):
                 reason = "bad_time"
             elif not integer:
                 reason = "not_integer"
-            elif not _phone_ok(body.get("phone")):
+            elif not _phone_ok(body.get("phone"), "[0-9]*"):
                 reason = "bad_phone"
             elif duration not in (24, 48, 72):
                 reason = "bad_duration"

@@ -165,3 +165,12 @@ def test_deletions_first_allowed_request_deletes(spark):
     assert out[7]["reason"] == "unknown_table"
     assert sorted(r["id"] for r in tables["patients"].collect()) == [2]
     assert [r["token"] for r in tables["sessions"].collect()] == ["t2"]
+
+
+def test_a_lone_plus_is_no_bad_phone_for_bookings_and_loans(spark):
+    booking = {"branch": "Terrace", "doctor": "Dr", "appointment_date": "2024-01-05", "appointment_time": "10:00"}
+    loan = {"branch": "Terrace", "provided_date": "2024-01-05", "provided_time": "10:00"}
+    for entity, body, judge in [("appointment", booking, intake.booking_form), ("holter", loan, intake.loan_form)]:
+        log = _requests(spark, entity, [{**body, "phone": p} for p in ("+", "+ 1", "+a")])
+        rows, failed = judge(intake.with_submitter(intake.requests_of(log, entity), _users(spark)))
+        assert [r[0] for r in rows.orderBy("request_id").select(failed).collect()] == [None, None, "bad_phone"]

@@ -60,3 +60,14 @@ def test_no_show_model_holds_out(spark, sf01):
     assert model_loss <= constant_loss * 1.02
     out = reports.no_show_risk(spark, sf01).collect()
     assert out and all(0.0 <= r["risk"] <= 1.0 for r in out)
+
+
+def test_history_has_only_earlier_appointments(spark):
+    # Made-up appointments of one patient, and a walk-in.
+    rows = [(i, dt.date(2023, month, 5), "10:00", "Terrace", "Dr", number, None, None, None, status, None, NOW, NOW)
+            for i, month, number, status in [(1, 1, "T-1", "no_show"), (2, 2, "T-1", "arrived"), (3, 2, "T-1", "no_show"), (4, 9, "T-1", "cancelled"),
+                                             (5, 11, "T-1", "scheduled"), (6, 3, "", "no_show")]]
+    appointments = spark.createDataFrame(rows, TABLE_SCHEMAS["appointments"])
+    services = spark.createDataFrame([], TABLE_SCHEMAS["service_orders"])
+    got = {r.id: (r.prior_visits, r.prior_no_shows) for r in risk.appointment_features(appointments, services, dt.date(2023, 10, 1)).collect()}
+    assert got == {1: (0, 0), 2: (1, 1), 3: (2, 1), 4: (3, 2), 5: (3, 2), 6: (0, 0)}

@@ -4,8 +4,9 @@ import pytest
 
 from clinicforge.operators import metrics, patients as pt
 from clinicforge.plans import reports
+from clinicforge.sources.tables import read_table
 from tests.conftest import data_root
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck
 
 CASES = [
     (reports.entity_totals, metrics.ENTITY_TOTALS_SQL, False),
@@ -65,3 +66,31 @@ def test_dashboard_agrees_with_its_parts(spark, sf01):
 
 def test_unpaid_visits(spark, sf001):
     assert_same(reports.unpaid_visits(spark, sf001), metrics.UNPAID_VISITS_SQL, sf001)
+
+
+def test_cohorts_open_bounds_and_terms(spark, sf001):
+    patients, services = (read_table(spark, sf001, n) for n in ("patients", "service_orders"))
+    con = duck(sf001)
+    sql = """
+    WITH r AS (SELECT anketa_number, count(*) AS n, CAST(sum(price) AS BIGINT) AS t, max(CAST(created_at AS DATE)) AS last FROM service_orders GROUP BY 1)
+    SELECT p.id FROM patients p LEFT JOIN r USING (anketa_number) WHERE {} ORDER BY {} DESC NULLS LAST, p.id DESC"""
+    cases = [
+        ({"cohort": "all", "date_type": "visit", "end": "2023-12-31"}, "p.visit_date <= DATE '2023-12-31'", "p.visit_date"),
+        ({"cohort": "new", "date_type": "registration", "start": "2023-12-01"}, "CAST(p.created_at AS DATE) >= DATE '2023-12-01'", "CAST(p.created_at AS DATE)"),
+        ({"cohort": "existing", "date_type": "visit"}, "r.n > 0", "p.visit_date"),
+        ({"cohort": "all", "term": "t-00000"}, "r.n > 0 AND lower(p.anketa_number) LIKE '%t-00000%'", "r.last"),
+    ]
+    for how, where, day in cases:
+        got = [r.id for r in pt.patient_cohort(patients, services, limit=None, **how).collect()]
+        assert got == [r[0] for r in con.execute(sql.format(where, day)).fetchall()], how
+        assert got
+
+
+def test_one_doctors_patients_by_term(spark, sf001):
+    tables = [read_table(spark, sf001, n) for n in ("patients", "appointments", "service_orders")]
+    everyone = pt.doctor_patients(*tables, limit=None).collect()
+    doctor = everyone[0].doctor
+    own = [r for r in everyone if r.doctor == doctor]
+    assert sorted(pt.doctor_patients(*tables, limit=None, doctor=doctor).collect()) == sorted(own)
+    wanted = own[-1].anketa_number
+    assert [r.anketa_number for r in pt.doctor_patients(*tables, doctor=doctor, term=wanted.lower()).collect()] == [wanted]

@@ -7,6 +7,7 @@ from clinicforge.plans import upkeep
 from clinicforge.schemas import TABLE_SCHEMAS
 from clinicforge.sources import bundle as bundle_io
 from clinicforge.sources import export as export_io
+from clinicforge.sources.tables import read_table
 
 NOW = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -91,6 +92,13 @@ def test_snapshots_rerun_and_expiry(spark, sf001, scratch):
     assert {r["expired"] for r in rows if r["snapshot_ts"] == dt.datetime(2024, 1, 1)} == {True}
 
 
+def test_half_written_snapshot_is_neither_read_nor_in_the_way(spark, sf001, scratch):
+    left = f"{scratch}/s/patients/snapshot=20240101T000000Z/try=dead"
+    read_table(spark, sf001, "patients").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    rows = {r.table_name: r.rows for r in upkeep.snapshot_tables(spark, sf001, f"{scratch}/s", dt.datetime(2024, 1, 1)).collect()}
+    assert rows["patients"] == read_table(spark, sf001, "patients").count()
+
+
 def test_bundle_file_and_conform(spark, scratch):
     # A made-up bundle file in the older export layout.
     doc = {"patients": [{"id": 5, "anketa_number": "T-5", "visit_date": "2023-1-5", "branch": "Terrace",
