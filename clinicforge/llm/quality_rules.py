@@ -1,14 +1,16 @@
 """Quality rules with thresholds that follow each language and source.
 
 Counts of words, symbols, repeated lines and repeated passages are taken from whole texts.
-Their usual range is read from quantile sketches for each language and source; the sketches
-are merged to one for each language where a source has too few texts. A text far outside the
+Their usual range is read from quantile sketches for each language and source, which are counts
+of values in narrow bins; the sketches are merged to one for each language where a source has too few texts. A text far outside the
 range of its group is rejected, next to fixed rules that hold everywhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicforge.session import stored
@@ -20,7 +22,9 @@ LEAST_TEXTS = 100
 REACH = 4.0
 #: (measure, least width of the middle half, whether low values count too).
 MEASURES = (("word_length", 0.5, True), ("symbol_share", 0.03, False),
-            ("dup_line_share", 0.05, False), ("repeat_share", 0.05, False))
+            ("dup_line_share", 0.05, False), ("repeat_share", 0.02, False))
+#: Bins of the sketches: their relative width, and the value below which they are equally wide.
+STEP, LINEAR = 0.02, 0.01
 
 
 def _pairs(left: Column, right: Column) -> Column:
@@ -71,25 +75,39 @@ def _shares(measures: DataFrame) -> DataFrame:
         "repeat_share": F.when(some, F.col("n_repeat_words") / F.col("n_words"))})
 
 
-def _fences(sketches: DataFrame) -> DataFrame:
-    """low_ and high_ bounds of each measure from its sketch."""
+def _sketches(measures: DataFrame, language: str, source: str) -> DataFrame:
+    """(language, source, measure, bin, n): how many texts of each group have a measure in each bin.
+
+    Bins are equally wide below 0.01 and 2% apart beyond, so any quantile is known that closely.
+    Sketches are merged by adding up bins, and come out the same however the rows are dealt.
+    """
+    values = F.array(*[F.struct(F.lit(m[0]).alias("measure"), F.col(m[0]).alias("value")) for m in MEASURES])
+    place = F.when(F.col("value") < LINEAR, F.floor(F.col("value") / (LINEAR * STEP)) - F.lit(int(1 / STEP))).otherwise(
+        F.floor(F.log(F.col("value") / LINEAR) / math.log1p(STEP)))
+    return (_shares(measures).where("n_words > 0").select(language, source, F.inline(values))
+            .groupBy(language, source, "measure", place.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def _fences(sketches: DataFrame, groups: list[str]) -> DataFrame:
+    """(groups, n, and low_ and high_ bounds of each measure), from merged sketches."""
+    merged = sketches.groupBy(*groups, "measure", "bin").agg(F.sum("n").alias("n"))
+    own = Window.partitionBy(*groups, "measure")
+    upto = F.sum("n").over(own.orderBy("bin"))
+    placed = merged.select(*groups, "measure", "bin", upto.alias("upto"), F.sum("n").over(own).alias("total"))
+    value = F.when(F.col("bin") < 0, (F.col("bin") + int(1 / STEP)) * LINEAR * STEP).otherwise(LINEAR * F.pow(F.lit(1 + STEP), F.col("bin")))
     bounds = []
     for name, least, both in MEASURES:
-        q1, q3 = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (F.min(F.when((F.col("measure") == name) & (F.col("upto") >= q * F.col("total")), value)) for q in (0.25, 0.75))
         reach = REACH * F.greatest(q3 - q1, F.lit(least))
         bounds += [(q1 - reach if both else F.lit(float("-inf"))).alias(f"low_{name}"), (q3 + reach).alias(f"high_{name}")]
-    return sketches.select(*[c for c in sketches.columns if c not in {m[0] for m in MEASURES}], *bounds)
+    return placed.groupBy(*groups).agg(F.max("total").alias("n"), *bounds)
 
 
 def adaptive_thresholds(measures: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """Bounds of every measure for each language and source that has a text with words."""
-    names = [m[0] for m in MEASURES]
-    sketches = (_shares(measures).where("n_words > 0").groupBy(language, source)
-                .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names]))
-    wide = _fences(sketches.groupBy(language).agg(*[F.kll_merge_agg_double(m).alias(m) for m in names]))
-    own = _fences(sketches).alias("own")
-    wide = wide.alias("wide")
-    bounds = [f"{side}_{m}" for m in names for side in ("low", "high")]
+    sketches = stored(_sketches(measures, language, source), "sketches")
+    own, wide = _fences(sketches, [language, source]).alias("own"), _fences(sketches, [language]).alias("wide")
+    bounds = [f"{side}_{m[0]}" for m in MEASURES for side in ("low", "high")]
     enough = F.col("own.n") >= LEAST_TEXTS
     return (own.join(wide, F.col(f"own.{language}").eqNullSafe(F.col(f"wide.{language}")))
             .select(F.col(f"own.{language}").alias(language), F.col(f"own.{source}").alias(source),

@@ -1,6 +1,7 @@
 """Quality rules, chat formatting and source mixing against brute force and round trips."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinicforge.llm.chat import conversation_events, digest, escape, fold_events, read_learned, read_turns, render, unescape
 from clinicforge.llm.mixing import MOST_SLOTS, cycle_size, cycle_slots, mix_sources, slot_shares, tempered_weights
-from clinicforge.llm.quality_rules import apply_quality_rules, text_measures
+from clinicforge.llm.quality_rules import adaptive_thresholds, apply_quality_rules, text_measures
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -50,6 +51,33 @@ def test_a_text_is_judged_by_its_group(spark):
     assert not kept.pop(900) and all(kept.values())
 
 
+def test_repeated_passages_are_judged_by_what_is_usual(spark):
+    # Made-up texts: nobody in "prose" repeats a passage, everybody in "songs" does, for 12 of 100 words.
+    def text(i, repeats):
+        words = [f"w{i}x{k}" for k in range(100 - 6 * repeats)]
+        return " ".join(words + words[:6] * repeats)
+
+    rows = [(i, text(i, 0), "en", "prose") for i in range(150)] + [(i + 200, text(i, 1), "en", "songs") for i in range(150)]
+    measured = text_measures(spark.createDataFrame([*rows, (900, text(900, 1), "en", "prose")], "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id: r.kept for r in apply_quality_rules(measured).collect()}
+    assert not kept.pop(900) and all(kept.values())
+
+
+def test_bounds_follow_exact_quantiles(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("source", F.lit("any"))
+    measured = text_measures(docs).where("n_words > 0")
+    bounds = {(r.lang, r.source): r for r in adaptive_thresholds(measured).collect()}
+    lengths = defaultdict(list)
+    for r in measured.collect():
+        lengths[r.lang, r.source].append(r.word_chars / r.n_words)
+    large = {g: sorted(v) for g, v in lengths.items() if len(v) >= 100}
+    assert large and bounds.keys() == lengths.keys()
+    for group, values in large.items():
+        q1, q3 = (values[math.ceil(q * len(values)) - 1] for q in (0.25, 0.75))
+        reach = 4 * max(q3 - q1, 0.5)
+        assert abs(bounds[group].low_word_length - (q1 - reach)) < 0.1 * q3 and abs(bounds[group].high_word_length - (q3 + reach)) < 0.1 * q3
+
+
 def test_events_fold_to_final_messages(spark):
     # Made-up chat log.
     events = [("c", 1, 1, "message", "user", "hi"), ("c", 2, 2, "message", "assistant", "He"), ("c", 2, 3, "delta", None, "llo"),
