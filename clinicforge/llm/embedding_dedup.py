@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -138,24 +139,8 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return label
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999,
-                    key: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """(key, n_links, component_id) for every row: other vectors at least as near as ``cosine``, and the smallest key reachable.
-
-    Null and zero vectors, those that hold null, NaN or infinity, and those of a rarer length have no links. Keys
-    are whole numbers; equal vectors are indexed once and linked with each other. Other columns are not read.
-    """
-    rows = vectors.select(vectors[key].cast("long").alias("id"), vectors[column].alias("vector"))
-    sound = F.coalesce(F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-                       & F.exists("vector", lambda v: v != 0), F.lit(False))
-    length = rows.where(sound).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.withColumn("sound", sound & (F.size("vector") == (length.size if length else -1)))
-    rows = rows.withColumn("k1", F.when(F.col("sound"), F.xxhash64("vector"))).withColumn("k2", F.when(F.col("sound"), F.xxhash64(F.lit(1), "vector")))
-    nodes = stored(rows.where("sound").groupBy("k1", "k2").agg(F.min_by(F.struct("id", "vector"), "id").alias("r"), F.count(F.lit(1)).alias("copies"))
-                   .select("k1", "k2", "r.*", "copies"), "vectors")
-    n = nodes.count()
-    if not n:
-        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+def _links(nodes: DataFrame, n: int, cosine: float, recall: float) -> DataFrame:
+    """(id, links, hub) of ``n`` different vectors of one length; ``hub`` is the smallest id that a task found connected."""
     sample = nodes.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
     sample = matrix(sample)
     index = MultiIndex.fit(sample, n)
@@ -200,8 +185,28 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.9
 
     keys = ["cell", "m_parts", "v_parts"]
     visiting = dealt(placed.select("id", "copies", "vector", F.explode("near").alias("cell")), "v_parts", "m_parts")
-    found = stored(visiting.groupBy(*keys).cogroup(dealt(placed, "m_parts", "v_parts").groupBy(*keys))
-                   .applyInArrow(compared, "id long, links long, hub long"), "links")
+    return stored(visiting.groupBy(*keys).cogroup(dealt(placed, "m_parts", "v_parts").groupBy(*keys))
+                  .applyInArrow(compared, "id long, links long, hub long"), "links")
+
+
+def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999,
+                    key: str = "vec_id", column: str = "embedding") -> DataFrame:
+    """(key, n_links, component_id) for every row: other vectors at least as near as ``cosine``, and the smallest key reachable.
+
+    Null and zero vectors and those that hold null, NaN or infinity have no links. Vectors are compared with those of
+    the same length, which share an index; a table has few lengths. Keys are whole numbers; equal vectors are indexed
+    once and linked with each other. Other columns are not read.
+    """
+    rows = vectors.select(vectors[key].cast("long").alias("id"), vectors[column].alias("vector"))
+    sound = F.coalesce(F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+                       & F.exists("vector", lambda v: v != 0), F.lit(False))
+    rows = rows.withColumn("sound", sound)
+    rows = rows.withColumn("k1", F.when(F.col("sound"), F.xxhash64("vector"))).withColumn("k2", F.when(F.col("sound"), F.xxhash64(F.lit(1), "vector")))
+    nodes = stored(rows.where("sound").groupBy("k1", "k2").agg(F.min_by(F.struct("id", "vector"), "id").alias("r"), F.count(F.lit(1)).alias("copies"))
+                   .select("k1", "k2", "r.*", "copies"), "vectors")
+    lengths = nodes.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = reduce(DataFrame.union, [_links(nodes.where(F.size("vector") == r["size"]), r["count"], cosine, recall) for r in lengths],
+                   vectors.sparkSession.createDataFrame([], "id long, links long, hub long"))
     joined = component_labels(found, "id", "hub").withColumnRenamed("node", "id")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = nodes.select("k1", "k2", "id", "copies").join(counts, "id", "left").join(joined, "id", "left").select(

@@ -68,3 +68,12 @@ def test_distant_links_are_found_beside_a_tight_group(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([tight, one, other]))]
     got = {r.vec_id: r.component_id for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert sum(got[1500 + i] == got[900 + i] for i in range(600)) >= 0.99 * 600
+
+
+def test_each_length_is_compared_with_its_own(spark):
+    # Made-up vectors of three lengths; those of length three are one pair that is near and one copy.
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
+    rows += [(300, [1.0, 0.0, 0.0]), (301, [1.0, 0.1, 0.0]), (302, [1.0, 0.0, 0.0]), (303, [0.0, 0.0, 1.0]), (304, [1.0]), (305, [2.0, 2.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(300, 306)] == [(2, 300), (2, 300), (2, 300), (0, 303), (0, 304), (0, 305)]
