@@ -7,6 +7,7 @@ substring of a slice in constant time from one prefix-sum array.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ SLICE_BYTES = 1 << 20
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
+#: Longer substrings get a cryptographic hash: sums modulo 2^64 are equal for some patterns of 1,024 bytes and more.
+LONG = 512
+
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20240131).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -86,12 +90,17 @@ class SubstringHashes:
     """64-bit hashes of the substrings of a byte array; equal substrings have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
+        self._data = data
         powers, self._inverse = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * powers[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        hashes = mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        for i in np.flatnonzero(ends - starts > LONG):
+            digest = hashlib.blake2b(self._data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = np.frombuffer(digest, np.uint64)[0]
+        return hashes
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of the window of ``length`` bytes at each position that has one."""
