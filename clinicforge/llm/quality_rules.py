@@ -22,7 +22,7 @@ LEAST_TEXTS = 100
 REACH = 4.0
 #: (measure, least width of the middle half, whether low values count too).
 MEASURES = (("word_length", 0.5, True), ("symbol_share", 0.03, False),
-            ("dup_line_share", 0.05, False), ("repeat_share", 0.02, False))
+            ("dup_line_share", 0.05, False), ("repeat_share", 0.04, False))
 #: Bins of the sketches: their relative width, and the value below which they are equally wide.
 STEP, LINEAR = 0.02, 0.01
 

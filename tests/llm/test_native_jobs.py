@@ -52,10 +52,10 @@ def test_a_text_is_judged_by_its_group(spark):
 
 
 def test_repeated_passages_are_judged_by_what_is_usual(spark):
-    # Made-up texts: nobody in "prose" repeats a passage, everybody in "songs" does, for 12 of 100 words.
+    # Made-up texts: nobody in "prose" repeats a passage, everybody in "songs" does, for 18 of 100 words.
     def text(i, repeats):
-        words = [f"w{i}x{k}" for k in range(100 - 6 * repeats)]
-        return " ".join(words + words[:6] * repeats)
+        words = [f"w{i}x{k}" for k in range(100 - 9 * repeats)]
+        return " ".join(words + words[:9] * repeats)
 
     rows = [(i, text(i, 0), "en", "prose") for i in range(150)] + [(i + 200, text(i, 1), "en", "songs") for i in range(150)]
     measured = text_measures(spark.createDataFrame([*rows, (900, text(900, 1), "en", "prose")], "doc_id long, text string, lang string, source string"))
