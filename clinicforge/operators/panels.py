@@ -13,7 +13,8 @@ from clinicforge.functions.dates import service_day
 from clinicforge.functions.text import empty_to_null, is_blank, strip
 from clinicforge.operators.patients import care_pairs
 from clinicforge.operators.requests import field, requests_of
-from clinicforge.operators.search import index_pieces, probe_pieces, rarest_pieces, term_matches
+from clinicforge.operators.search import literal_run, patients_with_runs, term_matches
+from clinicforge.session import stored
 
 _ALL = "*"
 
@@ -110,23 +111,19 @@ def search_doctor_panel(requests: DataFrame, users: DataFrame, patients: DataFra
                         limit: int = 100) -> DataFrame:
     """Every logged search by somebody acting for a doctor, over the patients that this doctor has seen.
 
-    The index is keyed by doctor and piece of text, and each term probes it with the piece that the fewest patients
-    have, so a search never meets other doctors' patients, nor more of its own than share that piece. A blank
-    term keeps all.
+    Patients are found by doctor and by the longest literal run of the term, so a search never meets other doctors'
+    patients, nor more of its own than have that whole run. A blank term keeps all.
     """
     name = F.coalesce(empty_to_null(F.col("doctor_name")), F.when(F.col("role") == "doctor", F.col("username")))
     doctors = users.where((F.col("active") == 1) & F.col("role").isin("doctor", "manager")).select(F.col("id").alias("user_id"), name.alias("doctor"))
     asked = (requests_of(requests, "search").where("body_ok").select("request_id", "user_id", F.coalesce(strip(field("term")), F.lit("")).alias("term"))
              .join(doctors.where("doctor IS NOT NULL"), "user_id"))
-    terms = asked.select("doctor", "term").distinct()
-    probes = terms.select("doctor", "term", F.explode(F.when(F.col("term") == "", F.array(F.lit(""))).otherwise(probe_pieces(F.col("term")))).alias("piece"))
-    index = index_pieces(patients, probes.select("piece").distinct()).unionByName(patients.select(F.col("id").alias("patient_id"), F.lit("").alias("piece")))
-    rarest = rarest_pieces(probes, index, ["doctor", "term"])
+    terms = stored(asked.select("doctor", "term").distinct().withColumn("run", literal_run(F.col("term"))), "terms")
     recency = F.coalesce("last_appointment", "last_service", "visit_date")
     panel = care_pairs(patients, appointments, services).select("doctor", "patient_id", recency.alias("seen"))
     panel = panel.join(terms.select("doctor").distinct(), "doctor", "left_semi")
-    own = index.join(rarest.select("piece").distinct(), "piece", "left_semi").join(panel, "patient_id")
-    found = (own.join(rarest, ["doctor", "piece"]).join(patients.select(F.col("id").alias("patient_id"), *PANEL_FIELDS), "patient_id")
+    found = (patients_with_runs(patients, terms).join(panel, "patient_id").join(terms, ["doctor", "run"])
+             .join(patients.select(F.col("id").alias("patient_id"), *PANEL_FIELDS), "patient_id")
              .where((F.col("term") == "") | term_matches(F.col("term"), PANEL_FIELDS)))
     place = Window.partitionBy("doctor", "term").orderBy(F.desc_nulls_last("seen"), F.desc("patient_id"))
     top = found.select("doctor", "term", "patient_id", F.row_number().over(place).alias("rank")).where(F.col("rank") <= limit)
