@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicforge.config import BRANCHES, SLOTS
@@ -17,13 +17,29 @@ from clinicforge.operators.identity import identity_clusters
 ALIKE = ["anketa_number", "kind", "branch", "doctor", "category", "service_name", "price"]
 
 
+def _close_together(lines: DataFrame, seconds: int) -> DataFrame:
+    """The lines that share a hash of ``alike`` with another one typed within ``seconds``, and a few more.
+
+    Times are counted in steps as long as that, so two such lines lie in the same step or in neighbouring ones. Only
+    hashes and steps are shuffled to find them; most lines are alone and need not be put in order.
+    """
+    at = F.col("created_at")
+    second = F.unix_date(F.to_date(at)).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    marked = lines.withColumns({"_hash": F.xxhash64("alike"), "_step": F.floor(second / F.lit(max(seconds, 1)))})
+    steps = marked.groupBy("_hash", "_step").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("_hash").orderBy("_step")
+    gap = F.least(F.col("_step") - F.lag("_step").over(w), F.lead("_step").over(w) - F.col("_step"))
+    close = steps.withColumn("gap", gap).where("n > 1 OR gap = 1").select("_hash", "_step")
+    return marked.join(close, ["_hash", "_step"], "left_semi").select(*lines.columns)
+
+
 def repeated_service_lines(services: DataFrame, seconds: int = 60) -> DataFrame:
     """Lines typed again within ``seconds`` of an alike one, each with the line that began the run.
 
     The time of the line before and the start of the run are carried on as running maxima from day to day, so
     lines that are typed very often never stand in one task together.
     """
-    lines = services.select(F.struct(*ALIKE).alias("alike"), "id", "created_at", "price")
+    lines = _close_together(services.select(F.struct(*ALIKE).alias("alike"), "id", "created_at", "price"), seconds)
     order, day = [F.col("created_at"), F.col("id")], F.to_date("created_at")
     lines = prefix_scan(lines, ["alike"], order, day, maxes={"before": F.col("created_at")}, before=True)
     near = F.col("created_at") <= F.col("before") + F.make_dt_interval(secs=F.lit(seconds))

@@ -37,6 +37,14 @@ def test_three_alike_lines_repeat_the_first(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(2, 9, 5), (4, 1, 5), (7, 9, 5), (8, 1, 5)]
 
 
+def test_lonely_lines_are_not_put_in_order(spark):
+    start = dt.datetime(2024, 3, 31, 1, 59, 30)
+    rows = [(i, "T-1", "lab", None, "D", "c", "s", p, None, None, start + dt.timedelta(seconds=at), start)
+            for i, p, at in ((1, 5, 0), (2, 5, 60), (3, 6, 0), (4, 5, 600), (5, 7, 0), (6, 7, 3600), (7, 8, 5), (8, 8, 5))]
+    lines = spark.createDataFrame(rows, TABLE_SCHEMAS["service_orders"]).select(F.struct(*review.ALIKE).alias("alike"), "id", "created_at")
+    assert sorted(r.id for r in review._close_together(lines, 60).collect()) == [1, 2, 7, 8]
+
+
 def test_refused_items_are_those_that_no_pair_allows(spark, sf01):
     con = duck(sf01)
     allowed = {(r["doctor"], r["kind"], r["category"], r["name"]) for r in rows_of(con, f"""
