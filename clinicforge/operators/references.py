@@ -23,7 +23,7 @@ def broken_references(tables: dict[str, DataFrame], patients: DataFrame, doctors
     """Every reference that equals no register value but is one, or several, of them loosely spelt.
 
     ``new_value`` is what it means if that is certain. Distinct spellings are looked up, not rows, so that
-    frequent ones cost no more than rare ones.
+    frequent ones cost no more than rare ones. Tasks hold the repairs, which are few, and let the rows pass unsorted.
     """
     found = []
     for kind, register in (("patient", patients.select(F.col("anketa_number").alias("value"))), ("doctor", doctors.select(F.col("name").alias("value")))):
@@ -31,16 +31,21 @@ def broken_references(tables: dict[str, DataFrame], patients: DataFrame, doctors
                                         for t, c in REFERENCES.items() if kind in c])
         known = register.where("value IS NOT NULL").distinct()
         meant = known.groupBy(loose(F.col("value")).alias("form")).agg(F.min("value").alias("one"), F.count(F.lit(1)).alias("candidates"))
-        spelt = rows.where(~is_blank(F.col("old_value"))).select("old_value").distinct().join(known, F.col("old_value") == F.col("value"), "left_anti")
+        rows = rows.where(~is_blank(F.col("old_value")))
+        spelt = rows.select("old_value").distinct().join(known, F.col("old_value") == F.col("value"), "left_anti")
         repairs = spelt.join(meant, loose(F.col("old_value")) == F.col("form")).select(
             "old_value", F.when(F.col("candidates") == 1, F.col("one")).alias("new_value"), "candidates")
-        found.append(rows.join(repairs, "old_value").select("table_name", "id", "reference", "old_value", "new_value", "candidates"))
+        found.append(rows.join(repairs.hint("shuffle_hash"), "old_value").select("table_name", "id", "reference", "old_value", "new_value", "candidates"))
     return found[0].union(found[1])
 
 
 def repaired(table: DataFrame, name: str, repairs: DataFrame) -> DataFrame:
-    """The fact table with every certain repair made."""
-    for kind, column in REFERENCES[name].items():
-        own = repairs.where((F.col("table_name") == name) & (F.col("reference") == kind) & F.col("new_value").isNotNull()).select("id", F.col("new_value").alias("_new"))
-        table = table.join(own, "id", "left").withColumn(column, F.coalesce("_new", column)).drop("_new").select(*table.columns)
-    return table
+    """The fact table with every certain repair made.
+
+    All repairs of a row are joined to it at once, and tasks hold only them, so whole rows are never sorted.
+    """
+    columns = REFERENCES[name]
+    own = repairs.where((F.col("table_name") == name) & F.col("new_value").isNotNull()).groupBy("id").agg(
+        *[F.max(F.when(F.col("reference") == kind, F.col("new_value"))).alias(f"_{kind}") for kind in columns])
+    return table.join(own.hint("shuffle_hash"), "id", "left").withColumns(
+        {column: F.coalesce(f"_{kind}", column) for kind, column in columns.items()}).select(*table.columns)

@@ -127,6 +127,21 @@ def test_references_are_repaired_once(spark, sf, scratch):
     assert all(tables[n].count() == read_table(spark, root, n).count() for n in tables)
 
 
+def test_repairs_do_not_sort_whole_rows(spark, sf001):
+    tables = {n: read_table(spark, sf001, n) for n in references.REFERENCES}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for repairs too many to send to every task
+    try:
+        repairs = references.broken_references(tables, read_table(spark, sf001, "patients"), read_table(spark, sf001, "doctors"))
+        stored_repairs = spark.createDataFrame([], repairs.schema)
+        for name, table in tables.items():
+            plan = references.repaired(table, name, stored_repairs.union(repairs))._jdf.queryExecution().sparkPlan().toString()
+            top = plan.split("Union")[0]
+            assert "ShuffledHashJoin" in top and "SortMergeJoin" not in top
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_loose_spelling_follows_unicode(spark):
     texts = [" T-1\t", "Ա  Բ", "a b\nC"]
     assert [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(references.loose(F.col("t"))).collect()] == ["t-1", "ա բ", "a b c"]
