@@ -28,7 +28,11 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the text column holds about ``most`` bytes; a longer text stands alone."""
+    """Cut batches so that the text column holds about ``most`` bytes; a longer text stands alone.
+
+    Arrow keeps the memory of finished batches for later ones, and workers outlive their tasks, so it is given back
+    after every batch.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -37,6 +41,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
         cuts = np.flatnonzero(np.diff(part)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
