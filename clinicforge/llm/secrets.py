@@ -63,14 +63,18 @@ class RandomStringModel:
 
     @staticmethod
     def fit(random_strings: list[str], identifiers: list[str], threshold: float = 0.5) -> RandomStringModel:
-        """Train both models; steps that a sample has rarely seen fall back to how common their second character is."""
+        """Train both models; steps that a sample has rarely seen fall back to how common their second character is.
+
+        A tenth of the weight always does, as many tokens may be made of the same few words.
+        """
         steps = []
         for tokens in (random_strings, identifiers):
             counts = np.zeros((128, 128))
             if tokens:
                 np.add.at(counts, _classes(tokens), 1)
             single = (counts.sum(0) + 0.5) / (counts.sum() + 64)
-            steps.append(np.log((counts + 10 * single) / (counts.sum(1, keepdims=True) + 10)))
+            seen = (counts + 10 * single) / (counts.sum(1, keepdims=True) + 10)
+            steps.append(np.log(0.9 * seen + 0.1 * single))
         return RandomStringModel(steps[0] - steps[1], threshold)
 
     def score(self, token: str) -> float:
