@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicforge.functions.graph import component_labels
@@ -206,14 +206,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     joined = component_labels(links)
 
     # What is left: pairs of different components that share enough of their prefixes.
-    placed = (shared.select("token", "id", "rank").join(traits, "id")
-              .join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    placed = (shared.select("token", "id", "rank").join(joined.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    placed = stored(placed.join(mixed, "token", "left_semi"), "placed")
+    # A pair that has met often enough in the shingles just before one need not meet there again.
+    order = Window.partitionBy("id").orderBy("rank", "token")
+    past = [F.lag("token", k).over(order) for k in range(1, MOST_EXTRA + 2)]
+    placed = stored(placed.join(mixed, "token", "left_semi").select("*", past[0].alias("last"), F.when(past[-1].isNotNull(), F.xxhash64(*past)).alias("past"))
+                    .join(traits, "id"), "placed")
     need = F.least("x.extra", "y.extra")
-    inside = [F.col(f"{s}.rank") <= F.col(f"{s}.n") - F.ceil(percent * F.col(f"{s}.n") / 100) + need for s in "xy"]
+    met_before = F.when(need == 0, F.col("x.last") == F.col("y.last")).otherwise(F.col("x.past") == F.col("y.past"))
+    # As the sizes of both are known here, so is how many shingles they must share, and with it how long their prefixes must be.
+    inside = [(100 + percent) * (F.col(f"{s}.n") + need - F.col(f"{s}.rank")) >= percent * (F.col("x.n") + F.col("y.n")) for s in "xy"]
     apart = (placed.alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.id") < F.col("y.id"))
-                                    & (F.col("x.component") != F.col("y.component")) & _may_link(percent) & inside[0] & inside[1])
+                                    & (F.col("x.component") != F.col("y.component")) & _may_link(percent) & inside[0] & inside[1]
+                                    & ~F.coalesce(met_before, F.lit(False)))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.first(need).alias("need"))
              .where("met > need").select("a", "b"))
     more = _verified(apart, bitmaps, rows, size, percent)

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clinicforge.llm import jaccard_join
 from clinicforge.llm.jaccard_join import similar_groups
 
 
@@ -65,3 +66,13 @@ def test_whole_documents_by_brute_force(spark, sf001):
     twice = similar_groups(docs.union(docs), 3, 90).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("component_id").alias("c"))
     assert twice.where("n <> 2 OR c <> 1").isEmpty()
     assert similar_groups(docs.limit(0)).isEmpty()
+
+
+def test_sets_too_different_for_their_sizes_are_not_paired(spark, monkeypatch):
+    # Made-up texts of 300 words; any two share 255 of them, of which 267 would be needed.
+    counts, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: (counts.append(pairs.count()), verified(pairs, *rest))[1])
+    texts = [" ".join([f"c{k}" for k in range(255)] + [f"own{i}x{k}" for k in range(45)]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in similar_groups(docs, 1, 80).collect()} == {(i, i) for i in range(40)}
+    assert counts[1] == 0
